@@ -219,3 +219,28 @@ def split_counts(assigned: DataFrame, class_col: str, splits: list[str], split_c
     """Per-class rows and rows per split, as one wide row per class."""
     aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(split_col) == s).alias(s) for s in splits]
     return assigned.groupBy(F.col(class_col).alias("class")).agg(*aggs)
+
+
+def key_positions(df: DataFrame, group_col: str, file_col: str = "source_file", line_col: str = "line_no",
+                  position_col: str = "position", lines_per_bucket: int = 1 << 20) -> DataFrame:
+    """0-based rank by (file, line) within each group, without a single-task sort.
+
+    Rows are counted per (group, file, line bucket); running offsets over that
+    small table are joined back and only a bucket's rows are ordered together,
+    so a file holding a third of the rows is still spread over many tasks.
+    """
+    b = F.floor(F.col(line_col) / F.lit(lines_per_bucket))
+    keyed = df.withColumn("_lb", b)
+    counts = keyed.groupBy(group_col, file_col, "_lb").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(group_col).orderBy(file_col, "_lb")
+    offsets = counts.select(
+        F.col(group_col).alias("_og"), F.col(file_col).alias("_of"), F.col("_lb").alias("_olb"),
+        (F.sum("_c").over(running) - F.col("_c")).alias("_off"),
+    )
+    cond = (
+        F.col(group_col).eqNullSafe(F.col("_og")) & (F.col(file_col) == F.col("_of")) & (F.col("_lb") == F.col("_olb"))
+    )
+    joined = keyed.join(offsets, cond)
+    within = Window.partitionBy(group_col, file_col, "_lb").orderBy(line_col)
+    out = joined.withColumn(position_col, F.col("_off") + F.row_number().over(within) - F.lit(1))
+    return out.drop("_lb", "_og", "_of", "_olb", "_off")
