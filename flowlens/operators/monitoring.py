@@ -154,13 +154,15 @@ FROM v, r
 """
 
 
-def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, block_size: int = 65536) -> DataFrame:
+def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, block_size: int = 65536,
+                    carry: DataFrame | None = None) -> DataFrame:
     """For each event, counts, alert rate, first drift scores and risk over all events up to it.
 
     Blocked prefix sums: totals per block of ``block_size`` sequence numbers
     are accumulated over the block table, then a window inside each block
     adds the event's own running sums.  No step orders the whole log in one
-    task.
+    task.  ``carry`` (one row of ``event_totals``) adds the totals of events
+    that precede all of ``valid``, as a stream does across micro-batches.
     """
     cols = [F.col("seq"), F.col("prediction"), F.col("confidence"),
             F.floor(F.col("seq") / F.lit(block_size)).alias("_blk"),
@@ -177,6 +179,11 @@ def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, blo
         F.col("_blk").alias("_ob"),
         *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_o{m}") for m in ["_n"] + measures],
     )
+    if carry is not None:
+        carried = with_single_row(offsets, carry)
+        offsets = carried.select(
+            "_ob", *[(F.col(f"_o{m}") + F.coalesce(F.col(f"t{m}"), F.lit(0))).alias(f"_o{m}") for m in ["_n"] + measures]
+        )
     joined = ev.join(offsets, F.col("_blk") == F.col("_ob"))
     upto = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n_events = F.col("_o_n") + F.count(F.lit(1)).over(upto)
@@ -198,3 +205,13 @@ def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, blo
         rate.alias("alert_rate"), *drifts,
         risk(F.col("prediction"), F.col("confidence"), rate).alias("risk"),
     )
+
+
+def event_totals(valid: DataFrame, n_drift: int = 5) -> DataFrame:
+    """One row of running-state totals: events, alerts, and finite sums and counts of the first features."""
+    aggs = [F.count(F.lit(1)).alias("t_n"), F.sum(is_alert(F.col("prediction")).cast("long")).alias("t_a")]
+    for i in range(1, n_drift + 1):
+        v = feature_value(i)
+        aggs.append(F.sum(F.coalesce(v, F.lit(0.0))).alias(f"t_s{i}"))
+        aggs.append(F.count(v).alias(f"t_c{i}"))
+    return valid.agg(*aggs)

@@ -92,3 +92,13 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def load_dataset_split(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
     return datasets.load_dataset_split(spark, grouped_dataset_dir(spark, root), split)
+
+
+def grouped_split_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each final class in train and test of the grouped dataset built from ``root``."""
+    rows = datasets.read_rows(spark, grouped_dataset_dir(spark, root))
+    return rows.groupBy(F.col("final_label").alias("class")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("split") == "train").alias("train"),
+        F.count_if(F.col("split") == "test").alias("test"),
+    )
