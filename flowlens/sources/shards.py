@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.profiling import schema_alignment_rows
 from flowlens.schema import FEATURES, IDENTITY, TARGET
+from flowlens.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def read_csv_shards(spark: SparkSession, path: str, features=FEATURES, target: s
     read whole to number its data lines from 1; shards are bounded capture
     files, and lines are parsed in parallel across files.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"), "value"
     )
     lines = files.select("source_file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("idx", "text"))
@@ -82,12 +83,9 @@ def ingest_flow_shards(spark: SparkSession, rows: DataFrame, table_path: str, fe
     delivered (NaN and infinities included).
     """
     typed = typed_rows(rows, features, target)
-    try:
+    if any(n.startswith("source_file=") for n in storage.child_names(spark, table_path)):
         present = spark.read.parquet(table_path).select("source_file").distinct()
         typed = typed.join(present, "source_file", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
     typed.dropDuplicates(IDENTITY).write.mode("append").partitionBy("source_file").parquet(table_path)
     return read_flow_table(spark, table_path, features, target)
 
