@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.functions.frames import with_single_row
 from flowlens.operators import monitoring
 from flowlens.sources import tables
 
@@ -38,3 +39,14 @@ def risk_level(spark: SparkSession, root: str) -> DataFrame:
 
 def running_monitor(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.running_monitor(_valid(spark, root), _baseline(spark, root))
+
+
+def monitor_status(spark: SparkSession, root: str) -> DataFrame:
+    """The monitor's three statuses in one row: alert rate, attack spike and feature drift."""
+    valid = _valid(spark, root)
+    rate = monitoring.alert_rate(valid).withColumnRenamed("status", "alert_status")
+    spike = monitoring.attack_spike(valid).withColumnRenamed("status", "spike_status")
+    drift = monitoring.drift_status(monitoring.feature_drift(valid, _baseline(spark, root))).withColumnRenamed(
+        "status", "drift_status"
+    )
+    return with_single_row(with_single_row(rate, spike), drift)

@@ -58,9 +58,9 @@ def random_forest(num_trees: int = 300, max_depth: int = 30, seed: int = 42) ->
     return ModelSpec("random_forest", {"numTrees": num_trees, "maxDepth": max_depth, "seed": seed})
 
 
-def logistic_regression(max_iter: int = 3000, c: float = 1.0) -> ModelSpec:
+def logistic_regression(max_iter: int = 3000, c: float = 1.0, tol: float = 1e-4) -> ModelSpec:
     """Multinomial L2 logistic regression with C on the weighted loss."""
-    return ModelSpec("logistic_regression", {"maxIter": max_iter, "C": c}, scale=True)
+    return ModelSpec("logistic_regression", {"maxIter": max_iter, "C": c, "tol": tol}, scale=True)
 
 
 def mlp(hidden=(128, 64), max_epochs: int = 100, patience: int = 10, iters_per_epoch: int = 5,
@@ -123,6 +123,7 @@ def _estimator(spec: ModelSpec, n_classes: int, weight_sum: float | None):
         return LogisticRegression(
             featuresCol=VECTOR, labelCol="label_idx", weightCol="weight", family="multinomial",
             regParam=1.0 / (p["C"] * weight_sum), elasticNetParam=0.0, standardization=False, maxIter=p["maxIter"],
+            tol=p.get("tol", 1e-6),
         )
     raise ValueError(f"unknown family {spec.family}")
 
