@@ -42,23 +42,25 @@ def ranked(df: DataFrame, group_cols, key_cols=IDENTITY, seed: int = DEFAULT_SEE
     """Add a 0-based rank within ``group_cols`` in a seeded pseudo-random order.
 
     Ranks are exact and dense (0 .. n-1 per group).  The key columns must
-    identify rows; they also break hash ties.
+    identify rows; they also break hash ties.  Rows are numbered inside their
+    (group, hash bucket) first; bucket sizes are read off those numbers, so the
+    input is shuffled once and the small offsets table is joined back.
     """
     group_cols = list(group_cols)
     hashed = df.withColumn("_h", hash_key(seed, purpose, key_cols)).withColumn(
-        "_b", F.pmod(F.col("_h"), F.lit(n_buckets))
+        "_b", F.coalesce(F.pmod(F.col("_h"), F.lit(n_buckets)), F.lit(0))
     )
-    counts = hashed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    within = Window.partitionBy(*group_cols, "_b").orderBy("_h", *key_cols)
+    numbered = hashed.withColumn("_rn", F.row_number().over(within))
+    counts = numbered.groupBy(*group_cols, "_b").agg(F.max("_rn").alias("_c"))
     running = Window.partitionBy(*group_cols).orderBy("_b")
     renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
     offsets = counts.select(*renamed, F.col("_b").alias("_ob"), (F.sum("_c").over(running) - F.col("_c")).alias("_off"))
     cond = F.col("_b") == F.col("_ob")
     for i, g in enumerate(group_cols):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
-    joined = hashed.join(offsets, cond, "inner")
-    within = Window.partitionBy(*group_cols, "_b").orderBy("_h", *key_cols)
-    out = joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within) - F.lit(1))
-    return out.drop("_h", "_b", "_ob", "_off", *[f"_g{i}" for i in range(len(group_cols))])
+    out = numbered.join(offsets, cond, "inner").withColumn(rank_col, F.col("_off") + F.col("_rn") - F.lit(1))
+    return out.drop("_h", "_b", "_rn", "_ob", "_off", *[f"_g{i}" for i in range(len(group_cols))])
 
 
 def class_counts(df: DataFrame, class_col: str) -> dict:

@@ -9,6 +9,7 @@ from flowlens.functions import labels as L
 from flowlens.operators import sampling
 from flowlens.schema import BENIGN, IDENTITY, TARGET
 from flowlens.sources import tables
+from flowlens.plans.sql_fragments import LINES, holdout_counts, FINAL_COUNTS
 
 
 def _binary_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +62,31 @@ def stratified_kfold(spark: SparkSession, root: str, k: int = 3, seed: int = 42)
 def seeded_shuffle(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     lines = tables.flow_lines(spark, root).select(*IDENTITY)
     return sampling.seeded_shuffle(lines, seed=seed).select(*IDENTITY, "position")
+
+
+PROPORTIONAL_DOWNSAMPLE_SQL = f"""
+WITH c AS (SELECT label, COUNT(*) AS class_rows FROM {LINES} WHERE label IS NOT NULL GROUP BY label),
+t AS (SELECT SUM(class_rows) FILTER (WHERE label = 'BENIGN') AS b, SUM(class_rows) FILTER (WHERE label != 'BENIGN') AS a FROM c)
+SELECT label, class_rows,
+       CAST(CASE WHEN label = 'BENIGN' THEN class_rows
+                 ELSE greatest(1, round_even(CAST(class_rows AS DOUBLE) / a * COALESCE(b, 0), 0)) END AS BIGINT) AS quota
+FROM c, t
+"""
+
+STRATIFIED_HOLDOUT_SQL = f"""
+WITH {FINAL_COUNTS}, {holdout_counts('c', 0.2, 'h')}
+SELECT class, n AS rows, kept AS train, n - kept AS test FROM h
+"""
+
+STRATIFIED_THREE_WAY_SQL = f"""
+WITH {FINAL_COUNTS}, {holdout_counts('c', 0.2, 'h')},
+k AS (SELECT class, kept AS n FROM h), {holdout_counts('k', 0.2, 'v')}
+SELECT h.class, h.n AS rows, v.kept AS train, k.n - v.kept AS val, h.n - h.kept AS test
+FROM h JOIN k ON h.class = k.class JOIN v ON v.class = h.class
+"""
+
+STRATIFIED_KFOLD_SQL = f"""
+WITH {FINAL_COUNTS}
+SELECT class, CAST(f AS INTEGER) AS fold, CAST(n // 3 + CASE WHEN f < n % 3 THEN 1 ELSE 0 END AS BIGINT) AS rows
+FROM c, range(3) AS r(f) WHERE n // 3 + CASE WHEN f < n % 3 THEN 1 ELSE 0 END > 0
+"""

@@ -9,6 +9,7 @@ from flowlens.functions import labels as L
 from flowlens.operators import labels as ops
 from flowlens.schema import IDENTITY, TARGET
 from flowlens.sources import tables
+from flowlens.plans.sql_fragments import LINES, GROUP_SQL
 
 
 def binarize_label(spark: SparkSession, root: str) -> DataFrame:
@@ -49,3 +50,22 @@ def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     index = ops.label_index(lines)
     encoded, _ = ops.encode_labels(lines, index)
     return ops.decode_labels(encoded, index).select(*IDENTITY, "label_idx", "label_name")
+
+
+BINARIZE_LABEL_SQL = f"""
+SELECT source_file, line_no, label, CASE WHEN label = 'BENIGN' THEN 'BENIGN' ELSE 'ATTACK' END AS binary_label
+FROM {LINES}
+"""
+
+FILTER_BY_CLASS_SQL = f"""
+SELECT 'benign' AS subset, COUNT(*) FILTER (WHERE label IS NOT DISTINCT FROM 'BENIGN') AS rows,
+       COUNT(DISTINCT label) FILTER (WHERE label IS NOT DISTINCT FROM 'BENIGN') AS distinct_labels FROM {LINES}
+UNION ALL
+SELECT 'attack', COUNT(*) FILTER (WHERE label IS DISTINCT FROM 'BENIGN'),
+       COUNT(DISTINCT label) FILTER (WHERE label IS DISTINCT FROM 'BENIGN') FROM {LINES}
+"""
+
+MERGE_RARE_CLASSES_SQL = f"""
+SELECT grp AS "group", CASE WHEN grp IN ('Web', 'BruteForce') THEN 'Rare' ELSE grp END AS final, COUNT(*) AS n
+FROM (SELECT {GROUP_SQL} AS grp FROM {LINES}) GROUP BY grp
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.functions.frames import with_single_row
 from flowlens.operators import monitoring
+from flowlens.schema import FEATURES
 from flowlens.sources import tables
+from flowlens.plans.sql_fragments import VALID_EVENTS, BASELINE, element
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +52,28 @@ def monitor_status(spark: SparkSession, root: str) -> DataFrame:
         "status", "drift_status"
     )
     return with_single_row(with_single_row(rate, spike), drift)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH cur AS (SELECT COUNT(*) AS n, {", ".join(f"AVG({element(i + 1)}) AS c{i + 1}" for i in range(len(FEATURES)))} FROM {VALID_EVENTS}),
+base AS {BASELINE},
+rows AS ({" UNION ALL ".join(f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS feature, b{i + 1} AS baseline_mean, c{i + 1} AS current_mean FROM cur, base WHERE n > 0" for i, c in enumerate(FEATURES))})
+SELECT *, abs(current_mean - baseline_mean) AS drift, COALESCE(abs(current_mean - baseline_mean) > 0.2, false) AS drifted FROM rows
+"""
+
+RUNNING_MONITOR_SQL = f"""
+WITH v AS (SELECT seq, prediction, confidence, {", ".join(f"{element(i)} AS x{i}" for i in range(1, 6))} FROM {VALID_EVENTS}),
+w AS (SELECT seq, prediction, confidence,
+             COUNT(*) OVER o AS n_events,
+             COUNT(*) FILTER (WHERE prediction = 'ATTACK') OVER o AS n_alerts,
+             {", ".join(f"SUM(x{i}) OVER o AS s{i}, COUNT(x{i}) OVER o AS k{i}" for i in range(1, 6))}
+      FROM v WINDOW o AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+base AS {BASELINE}
+SELECT seq, CAST(n_events AS BIGINT) AS n_events, CAST(n_alerts AS BIGINT) AS n_alerts,
+       n_alerts / n_events AS alert_rate,
+       {", ".join(f"abs(s{i} / NULLIF(k{i}, 0) - b{i}) AS drift_{i}" for i in range(1, 6))},
+       CASE WHEN prediction = 'BENIGN' THEN 'LOW' WHEN confidence IS NULL OR isnan(confidence) THEN NULL
+            WHEN confidence >= CASE WHEN n_alerts / n_events > 0.4 THEN 0.7 ELSE 0.9 END THEN 'HIGH'
+            WHEN confidence >= 0.5 THEN 'MEDIUM' ELSE 'LOW' END AS risk
+FROM w, base
+"""

@@ -15,6 +15,7 @@ from flowlens.plans.datasets import dedup_rows as _dedup_rows
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.session import new_work_dir
 from flowlens.sources import shards, tables
+from flowlens.plans.sql_fragments import LINES
 
 
 def ingest_flow_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +85,10 @@ def sanitize_non_finite(spark: SparkSession, root: str) -> DataFrame:
 def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct (features, binary label) content, with its size and kept identity."""
     return _dedup_rows(tables.flow_lines(spark, root))
+
+
+SANITIZE_NON_FINITE_SQL = (
+    "SELECT source_file, line_no, "
+    + ", ".join(f"CASE WHEN \"{c}\" IN ('inf'::DOUBLE, '-inf'::DOUBLE) THEN NULL ELSE \"{c}\" END AS \"{c}\"" for c in FEATURES)
+    + f", label FROM {LINES}"
+)

@@ -8,6 +8,7 @@ from flowlens.operators import evaluation, serving_log
 from flowlens.sources import tables
 
 
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.log_confusion_matrix(tables.prediction_log(spark, root))
 
@@ -50,3 +51,15 @@ def model_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def class_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return serving_log.class_probabilities(tables.prediction_log(spark, root))
+
+
+CLASS_PROBABILITIES_SQL = """
+WITH e AS (SELECT entry_id, predicted, confidence, probabilities,
+                  list_filter(map_entries(probabilities), lambda x: x.value IS NOT NULL) AS kv FROM prediction_log
+           WHERE probabilities IS NOT NULL),
+t AS (SELECT *, list_sort(list_transform(kv, lambda x: {'nv': -x.value, 'k': x.key}))[1] AS top,
+             list_sum(list_transform(map_values(probabilities), lambda x: COALESCE(x, 0.0))) AS total FROM e)
+SELECT entry_id, top.k AS top_class, -top.nv AS top_probability, COALESCE(total, 0.0) AS total,
+       COALESCE(top.k = predicted AND abs(-top.nv - confidence) <= 1e-9, false) AS consistent
+FROM t
+"""

@@ -10,6 +10,7 @@ from flowlens.functions.values import inf_to_null
 from flowlens.operators import features, splits
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.sources import tables
+from flowlens.plans.sql_fragments import LINES, finite, TRAIN_ROWS
 
 
 def check_split_sanity(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +56,46 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
     train = _train_rows(spark, root).withColumn("binary_label", L.binary_label(F.col(TARGET)))
     return features.class_weights(train, "binary_label")
+
+
+CHECK_SPLIT_SANITY_SQL = """
+WITH s AS (SELECT * FROM split_assignments WHERE split IN ('train', 'val', 'test')),
+d AS (SELECT DISTINCT split, source_file, line_no FROM s),
+r AS (SELECT source_file, line_no, bool_or(split = 'train') AS t, bool_or(split = 'val') AS v,
+             bool_or(split = 'test') AS e, COUNT(*) AS k FROM d GROUP BY ALL),
+x AS (
+  SELECT 'overlap_train_val' AS "check", (SELECT COUNT(*) FROM r WHERE t AND v) AS n
+  UNION ALL SELECT 'overlap_train_test', (SELECT COUNT(*) FROM r WHERE t AND e)
+  UNION ALL SELECT 'overlap_val_test', (SELECT COUNT(*) FROM r WHERE v AND e)
+  UNION ALL SELECT 'repeated_listings', (SELECT COUNT(*) FROM s) - (SELECT COUNT(*) FROM d)
+  UNION ALL SELECT 'uncovered', (SELECT COUNT(*) FROM d) - (SELECT COUNT(*) FROM r)
+  UNION ALL SELECT 'val_equals_test', CASE WHEN (SELECT COUNT(*) FROM r WHERE v != e) = 0 THEN 1 ELSE 0 END)
+SELECT "check", CAST(n AS BIGINT) AS n, n = 0 AS ok FROM x
+"""
+
+APPLY_FROZEN_SPLIT_SQL = f"""
+SELECT s.split, f.* FROM (SELECT DISTINCT split, source_file, line_no FROM split_assignments) s
+JOIN {LINES} f ON s.source_file = f.source_file AND s.line_no = f.line_no
+"""
+
+MEDIAN_IMPUTE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS feature, COALESCE(median({finite(c)}), 0.0) AS median, "
+    f"COUNT(*) - COUNT({finite(c)}) AS filled FROM {TRAIN_ROWS}"
+    for i, c in enumerate(FEATURES)
+) + ")"
+
+STANDARD_SCALE_SQL = "WITH m AS (" + " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS feature, COALESCE(median({finite(c)}), 0.0) AS med FROM {TRAIN_ROWS}"
+    for i, c in enumerate(FEATURES)
+) + ") SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS feature, AVG(COALESCE({finite(c)}, (SELECT med FROM m WHERE position = {i + 1}))) AS mean, "
+    f"CASE WHEN COALESCE(stddev_pop(COALESCE({finite(c)}, (SELECT med FROM m WHERE position = {i + 1}))), 0) = 0 THEN 1.0 "
+    f"ELSE stddev_pop(COALESCE({finite(c)}, (SELECT med FROM m WHERE position = {i + 1}))) END AS scale FROM {TRAIN_ROWS}"
+    for i, c in enumerate(FEATURES)
+) + ")"
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT CASE WHEN label = 'BENIGN' THEN 'BENIGN' ELSE 'ATTACK' END AS class, COUNT(*) AS rows
+           FROM {TRAIN_ROWS} GROUP BY 1)
+SELECT class, rows, SUM(rows) OVER () / (COUNT(*) OVER () * rows) AS weight FROM c
+"""

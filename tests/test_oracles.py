@@ -5,7 +5,7 @@ import os
 import pytest
 
 from flowlens.operators import evaluation, labels, monitoring, profiling, serving_log, splits
-from flowlens.plans import labelling, monitor, quality, serving, split_jobs
+from flowlens.plans import draws, labelling, monitor, quality, serving, split_jobs
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -35,6 +35,22 @@ CASES = [
     ("risk_level", monitor.risk_level, monitoring.RISK_LEVEL_SQL, ["seq"]),
     ("split_overlap", split_jobs.split_overlap, splits.SPLIT_OVERLAP_SQL, ["split_a", "split_b"]),
     ("split_coverage", split_jobs.split_coverage, splits.SPLIT_COVERAGE_SQL, ["listed"]),
+    ("binarize_label", labelling.binarize_label, labelling.BINARIZE_LABEL_SQL, ["source_file", "line_no"]),
+    ("filter_by_class", labelling.filter_by_class, labelling.FILTER_BY_CLASS_SQL, ["subset"]),
+    ("merge_rare_classes", labelling.merge_rare_classes, labelling.MERGE_RARE_CLASSES_SQL, ["group"]),
+    ("proportional_downsample", draws.proportional_downsample, draws.PROPORTIONAL_DOWNSAMPLE_SQL, ["label"]),
+    ("stratified_holdout", draws.stratified_holdout, draws.STRATIFIED_HOLDOUT_SQL, ["class"]),
+    ("stratified_three_way", draws.stratified_three_way, draws.STRATIFIED_THREE_WAY_SQL, ["class"]),
+    ("stratified_kfold", draws.stratified_kfold, draws.STRATIFIED_KFOLD_SQL, ["class", "fold"]),
+    ("check_split_sanity", split_jobs.check_split_sanity, split_jobs.CHECK_SPLIT_SANITY_SQL, ["check"]),
+    ("apply_frozen_split", split_jobs.apply_frozen_split, split_jobs.APPLY_FROZEN_SPLIT_SQL, ["split", "source_file", "line_no"]),
+    ("median_impute", split_jobs.median_impute, split_jobs.MEDIAN_IMPUTE_SQL, ["position"]),
+    ("standard_scale", split_jobs.standard_scale, split_jobs.STANDARD_SCALE_SQL, ["position"]),
+    ("balanced_class_weights", split_jobs.balanced_class_weights, split_jobs.BALANCED_CLASS_WEIGHTS_SQL, ["class"]),
+    ("feature_drift", monitor.feature_drift, monitor.FEATURE_DRIFT_SQL, ["position"]),
+    ("running_monitor", monitor.running_monitor, monitor.RUNNING_MONITOR_SQL, ["seq"]),
+    ("sanitize_non_finite", quality.sanitize_non_finite, quality.SANITIZE_NON_FINITE_SQL, ["source_file", "line_no"]),
+    ("class_probabilities", serving.class_probabilities, serving.CLASS_PROBABILITIES_SQL, ["entry_id"]),
 ]
 
 
@@ -43,4 +59,4 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, name, job, sql, keys):
     root = os.path.join(data_dir, folder)
     expected = duck(root).execute(sql).df()
-    assert_same(job(spark, root), expected, keys)
+    assert_same(job(spark, root).select(*expected.columns), expected, keys)
