@@ -253,16 +253,18 @@ def train_and_record(spark: SparkSession, data: DataFrame, spec: ModelSpec, task
     started = dt.datetime.now(dt.timezone.utc)
     run_name = f"{run_prefix}_{run_stamp(started)}"
     run_dir = os.path.join(runs_root, run_name)
+    data = data.select(*IDENTITY, *features, label_col, "split").persist()
     train = data.where(F.col("split") == "train")
     model, notes = fit_model(train, spec, label_col, classes, features)
     model.write().save(os.path.join(run_dir, "model"))
-    pred = predict(model, data.select(*IDENTITY, *features, label_col, "split"), classes)
+    pred = predict(model, data, classes)
     pred = pred.select(*IDENTITY, label_col, "split", "predicted", "confidence", "probabilities").persist()
     scores, confusion, report = evaluate_splits(pred, label_col, classes)
     confusion.write.parquet(os.path.join(run_dir, "confusion_matrix"))
     report.write.parquet(os.path.join(run_dir, "class_report"))
     pred.where(F.col("split") == "test").select(*IDENTITY, label_col).write.parquet(os.path.join(run_dir, "test_rows"))
     pred.unpersist()
+    data.unpersist()
     extra = {}
     if spec.family == "random_forest":
         imp = importances(model, features)
