@@ -186,6 +186,32 @@ def score_flow_table(spark: SparkSession, root: str, task: str = "multiclass") -
     return score_table(spark, tables.flow_lines(spark, root), run_dir, task)
 
 
+def compare_models(spark: SparkSession, lines: DataFrame, first_dir: str, second_dir: str) -> DataFrame:
+    """Score rows with two bundles side by side and flag whether they agree.
+
+    Both models run as chained transforms over the same rows, so no join is
+    needed to line their predictions up.
+    """
+    a = training.load_bundle(spark, first_dir)
+    b = training.load_bundle(spark, second_dir)
+    scored = training.predict(a.model, lines.select(*IDENTITY, *a.features), a.classes).select(
+        *IDENTITY, *a.features, F.col("predicted").alias("predicted_first"), F.col("confidence").alias("confidence_first")
+    )
+    both = training.predict(b.model, scored, b.classes)
+    return both.select(
+        *IDENTITY, "predicted_first", F.col("predicted").alias("predicted_second"), "confidence_first",
+        F.col("confidence").alias("confidence_second"),
+        F.coalesce(F.col("predicted_first") == F.col("predicted"), F.lit(False)).alias("same_prediction"),
+    )
+
+
+def compare_grouped_models(spark: SparkSession, root: str) -> DataFrame:
+    """The seven-class champion and the network side by side on every flow row."""
+    _, champion = promoted_run_dir(spark, root, "multiclass")
+    network = trained_run(spark, root, "mlp", "multiclass").run_dir
+    return compare_models(spark, tables.flow_lines(spark, root), champion, network)
+
+
 def evaluate_promoted_model(spark: SparkSession, root: str, task: str = "multiclass") -> DataFrame:
     """Check the promoted bundle against the data, then report it on its run's test rows."""
     run_name, run_dir = promoted_run_dir(spark, root, task)

@@ -52,27 +52,36 @@ def read_csv_shards(spark: SparkSession, path: str, features=FEATURES, target: s
     Cells are read as text and converted with ``try_cast`` so that 'inf',
     '-inf' and 'nan' survive as values instead of becoming null.  Each file is
     read whole to number its data lines from 1; shards are bounded capture
-    files, and lines are parsed in parallel across files.
+    files, and lines are parsed in parallel across files.  Shards whose
+    headers differ are parsed per header and appended by column name, a
+    column missing from a shard becoming null; the declared columns must be
+    present in the result.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"), "value"
     )
     lines = files.select("source_file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("idx", "text"))
-    header_rows = lines.where(F.col("idx") == 0).select("source_file", F.col("text").alias("header")).distinct()
-    headers = [r["header"] for r in header_rows.limit(1000).collect()]
+    headers = [r["text"] for r in lines.where(F.col("idx") == 0).select("text").distinct().limit(1001).collect()]
     if not headers:
         raise SchemaError(f"no CSV shard under {path}")
-    columns = [c.strip() for c in headers[0].split(",")]
-    for h in headers[1:]:
-        if [c.strip() for c in h.split(",")] != columns:
-            raise SchemaError("shards have different headers")
-    check_schema(columns, features, target)
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    data = lines.where((F.col("idx") > 0) & (F.length("text") > 0)).select(
-        "source_file", F.col("idx").cast("long").alias("line_no"), F.from_csv("text", schema).alias("r")
-    )
-    cast = [F.col(f"r.`{c}`").try_cast("double").alias(c) for c in features]
-    return data.select("source_file", "line_no", *cast, F.col(f"r.`{target}`").alias(target))
+    if len(headers) > 1000:
+        raise SchemaError("more than 1000 distinct shard headers")
+    header_of = lines.where(F.col("idx") == 0).select("source_file", F.col("text").alias("_header"))
+    data = lines.where((F.col("idx") > 0) & (F.length("text") > 0)).join(header_of, "source_file")
+    parts = []
+    for header in headers:
+        columns = [c.strip() for c in header.split(",")]
+        schema = ", ".join(f"`{c}` string" for c in columns)
+        parsed = data.where(F.col("_header") == header).select(
+            "source_file", F.col("idx").cast("long").alias("line_no"), F.from_csv("text", schema).alias("r")
+        )
+        parts.append(parsed.select("source_file", "line_no", *[F.col(f"r.`{c}`").alias(c) for c in columns]))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    check_schema(union.columns, features, target)
+    cast = [F.col(f"`{c}`").try_cast("double").alias(c) for c in features]
+    return union.select("source_file", "line_no", *cast, F.col(f"`{target}`").alias(target))
 
 
 def ingest_flow_shards(spark: SparkSession, rows: DataFrame, table_path: str, features=FEATURES,
