@@ -16,27 +16,57 @@ from flowlens.operators.profiling import _rows_of
 from flowlens.schema import FEATURES
 
 
+MANTISSA_BUCKETS = 1024
+
+
+def order_bucket(v: F.Column) -> F.Column:
+    """A long that never decreases as the value grows: sign, binary exponent and top mantissa bits.
+
+    Zero maps to 0, positives above it and negatives below it.  The exponent
+    is corrected for rounding in ``log2`` so the key stays monotone.
+    """
+    a = F.abs(v)
+    e0 = F.floor(F.log2(a))
+    e = (
+        e0
+        + F.when(a >= F.pow(F.lit(2.0), e0 + 1), F.lit(1)).when(a < F.pow(F.lit(2.0), e0), F.lit(-1)).otherwise(F.lit(0))
+    )
+    m = F.least(F.greatest(F.floor((a / F.pow(F.lit(2.0), e) - 1) * MANTISSA_BUCKETS), F.lit(0)), F.lit(MANTISSA_BUCKETS - 1))
+    magnitude = (e + 1100) * MANTISSA_BUCKETS + m + 1
+    return (F.when(v == 0, F.lit(0)).when(v > 0, magnitude).otherwise(-magnitude)).cast("long")
+
+
 def exact_medians(train: DataFrame, features=FEATURES) -> DataFrame:
     """Median of the finite values of each feature (mean of the two middle ones); 0 if none.
 
-    Values are counted per (feature, value) with map-side combining, then a
-    running count over each feature's distinct values locates the middle;
-    only distinct values, never raw rows, are ordered.
+    Values are counted per (feature, value) with map-side combining.  Distinct
+    values fall into monotone magnitude buckets; running counts over each
+    feature's buckets locate the one or two buckets holding the middle ranks,
+    and only those buckets' values are ordered.  No task sorts a whole column.
     """
     spark = train.sparkSession
     long = train.select(_rows_of(list(features), finite_or_null).alias("e")).select(
         F.col("e.position").alias("position"), F.col("e.value").alias("value")
     )
-    counts = long.where(F.col("value").isNotNull()).groupBy("position", "value").agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy("position").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = long.where(F.col("value").isNotNull()).groupBy("position", "value").agg(F.count(F.lit(1)).alias("c"))
+    values = values.withColumn("k", order_bucket(F.col("value")))
+    buckets = values.groupBy("position", "k").agg(F.sum("c").alias("bc"))
+    upto = Window.partitionBy("position").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("position")
-    cum = counts.select(
-        "position", "value", "c",
-        F.sum("c").over(upto).alias("hi"), F.sum("c").over(whole).alias("n"),
-    ).withColumn("lo", F.col("hi") - F.col("c"))
+    cum = buckets.select(
+        "position", "k", "bc", F.sum("bc").over(upto).alias("hi"), F.sum("bc").over(whole).alias("n")
+    ).withColumn("lo", F.col("hi") - F.col("bc"))
     k1 = F.floor((F.col("n") - 1) / 2)
     k2 = F.floor(F.col("n") / 2)
-    middle = cum.where(((F.col("lo") <= k1) & (k1 < F.col("hi"))) | ((F.col("lo") <= k2) & (k2 < F.col("hi"))))
+    holding = cum.where(((F.col("lo") <= k1) & (k1 < F.col("hi"))) | ((F.col("lo") <= k2) & (k2 < F.col("hi")))).select(
+        F.col("position").alias("_p"), F.col("k").alias("_k"), "lo", k1.alias("k1"), k2.alias("k2")
+    )
+    inside = values.join(F.broadcast(holding), (F.col("position") == F.col("_p")) & (F.col("k") == F.col("_k")))
+    within = Window.partitionBy("position", "k").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("vhi", F.col("lo") + F.sum("c").over(within)).withColumn("vlo", F.col("vhi") - F.col("c"))
+    middle = ranked.where(
+        ((F.col("vlo") <= F.col("k1")) & (F.col("k1") < F.col("vhi"))) | ((F.col("vlo") <= F.col("k2")) & (F.col("k2") < F.col("vhi")))
+    )
     medians = middle.groupBy("position").agg(F.avg("value").alias("median"))
     names = spark.createDataFrame([(i + 1, c) for i, c in enumerate(features)], "position int, feature string")
     return names.join(medians, "position", "left").select(
