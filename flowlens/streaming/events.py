@@ -76,37 +76,58 @@ def rejected_events(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame, work: str, checkpoint: str,
-                          n_features: int = len(FEATURES), max_files_per_trigger: int = 1) -> DataFrame:
-    """Keep the running monitor, totals and statuses current while events stream in."""
+                          n_features: int = len(FEATURES), max_files_per_trigger: int = 1,
+                          block_size: int = 65536) -> DataFrame:
+    """Keep the running monitor, totals and statuses current while events stream in.
+
+    Per batch: the batch's valid events are stored partitioned by sequence
+    block, with the batch's totals per block (event and alert counts, finite
+    sums and counts of every feature).  The carry-in for the batch's smallest
+    ``seq`` is the stored totals of earlier blocks plus the earlier events of
+    its own block; only events from that ``seq`` on are re-read and emitted.
+    Statuses come from the totals table alone.
+    """
     store = os.path.join(work, "events")
+    totals_root = os.path.join(work, "block_totals")
     out = os.path.join(work, "monitor")
     status = os.path.join(work, "status")
     base = baseline.persist()
+    n_all = len(FEATURES)
+    stored_schema = event_schema().add("block", T.LongType())
+    all_batches_schema = event_schema().add("block", T.LongType()).add("batch_id", T.LongType())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         events_dir = os.path.join(store, f"batch_id={batch_id}")
+        totals_dir = os.path.join(totals_root, f"batch_id={batch_id}")
+        block = F.floor(F.col("seq") / F.lit(block_size)).cast("long")
         if not committed(spark_, events_dir):
-            batch.where(F.size("features") == n_features).write.mode("errorifexists").parquet(events_dir)
-        mine = spark_.read.parquet(events_dir)
+            batch.where(F.size("features") == n_features).withColumn("block", block).write.partitionBy("block").mode(
+                "errorifexists"
+            ).parquet(events_dir)
+        mine = spark_.read.schema(stored_schema).parquet(events_dir)
+        if not committed(spark_, totals_dir):
+            per_block = mine.groupBy("block").agg(*_total_aggs(n_all))
+            per_block.write.mode("errorifexists").parquet(totals_dir)
         lo = mine.agg(F.min("seq")).first()[0]
         if lo is None:
             return
-        everything = spark_.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        earlier = everything.where(F.col("seq") < lo)
-        affected = everything.where(F.col("seq") >= lo)
-        carry = monitoring.event_totals(earlier)
+        lo_block = lo // block_size
+        stored = spark_.read.schema(all_batches_schema).parquet(store).where(
+            F.col("batch_id") <= batch_id
+        )
+        totals = spark_.read.parquet(totals_root).where(F.col("batch_id") <= batch_id)
+        before = totals.where(F.col("block") < lo_block).agg(*[F.sum(c).alias(c) for c in _total_names(n_all)])
+        same_block = stored.where((F.col("block") == lo_block) & (F.col("seq") < lo)).agg(*_total_aggs(n_all))
+        carry = before.unionByName(same_block).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _total_names(n_all)])
+        affected = stored.where((F.col("block") >= lo_block) & (F.col("seq") >= lo)).drop("batch_id", "block")
         rows_dir = os.path.join(out, f"batch_id={batch_id}")
         if not committed(spark_, rows_dir):
-            monitoring.running_monitor(affected, base, carry=carry).write.parquet(rows_dir)
+            monitoring.running_monitor(affected, base, carry=carry, block_size=block_size).write.parquet(rows_dir)
         status_dir = os.path.join(status, f"batch_id={batch_id}")
         if not committed(spark_, status_dir):
-            rate = monitoring.alert_rate(everything)
-            spike = monitoring.attack_spike(everything).select(F.col("status").alias("spike_status"), "attack_share")
-            drift = monitoring.drift_status(monitoring.feature_drift(everything, base)).select(
-                F.col("status").alias("drift_status")
-            )
-            with_single_row(with_single_row(rate, spike), drift).write.parquet(status_dir)
+            all_totals = totals.agg(*[F.sum(c).alias(c) for c in _total_names(n_all)])
+            _status_from_totals(all_totals, base, n_all).write.parquet(status_dir)
 
     query = (
         event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(process)
@@ -118,6 +139,36 @@ def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame
     return latest_monitor_rows(spark, out)
 
 
+def _total_names(n: int) -> list[str]:
+    return ["t_n", "t_a"] + [f"t_s{i}" for i in range(1, n + 1)] + [f"t_c{i}" for i in range(1, n + 1)]
+
+
+def _total_aggs(n: int) -> list:
+    aggs = [F.count(F.lit(1)).alias("t_n"), F.sum(monitoring.is_alert(F.col("prediction")).cast("long")).alias("t_a")]
+    aggs += [F.sum(F.coalesce(monitoring.feature_value(i), F.lit(0.0))).alias(f"t_s{i}") for i in range(1, n + 1)]
+    aggs += [F.count(monitoring.feature_value(i)).alias(f"t_c{i}") for i in range(1, n + 1)]
+    return aggs
+
+
+def _status_from_totals(totals: DataFrame, baseline: DataFrame, n: int) -> DataFrame:
+    """Alert, spike and drift statuses of the whole log from its running totals."""
+    events = F.coalesce(F.col("t_n"), F.lit(0))
+    rate = F.coalesce(F.try_divide(F.col("t_a").cast("double"), events), F.lit(0.0))
+    share = F.try_divide(F.col("t_a").cast("double"), F.when(events > 0, events))
+    drifts = [
+        F.abs(F.try_divide(F.col(f"t_s{i}"), F.col(f"t_c{i}")) - F.col(f"b{i}")) > monitoring.DRIFT_THRESHOLD
+        for i in range(1, n + 1)
+    ]
+    any_drift = F.coalesce(F.greatest(*[F.coalesce(d, F.lit(False)) for d in drifts]), F.lit(False)) & (events > 0)
+    return with_single_row(totals, baseline).select(
+        events.alias("events"), F.coalesce(F.col("t_a"), F.lit(0)).alias("alerts"), rate.alias("alert_rate"),
+        F.when(rate > monitoring.ALERT_RATE_THRESHOLD, "HIGH_ALERT_RATE").otherwise("NORMAL").alias("alert_status"),
+        share.alias("attack_share"),
+        F.when(events == 0, "NO_DATA").when(share > monitoring.SPIKE_THRESHOLD, "SPIKE").otherwise("NORMAL").alias("spike_status"),
+        any_drift.alias("any_drift"), F.when(any_drift, "DRIFT").otherwise("NO_DRIFT").alias("drift_status"),
+    )
+
+
 def latest_monitor_rows(spark: SparkSession, out: str) -> DataFrame:
     """The newest emitted row of every event."""
     rows = spark.read.parquet(out)

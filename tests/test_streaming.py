@@ -58,3 +58,21 @@ def test_flow_replay_keeps_each_line_once(spark, data_dir):
     out = flows.replay_flows(spark, landing, os.path.join(work, "t"), os.path.join(work, "c"))
     assert out.count() == rows.dropDuplicates(["source_file", "line_no"]).count()
     assert out.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
+
+
+def test_monitor_status_from_totals_matches_batch(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="status-")
+    ev = tables.monitor_events(spark, root)
+    landing = os.path.join(work, "landing")
+    ev.coalesce(1).write.parquet(landing)
+    base = monitoring.baseline_means(tables.flow_lines(spark, root))
+    events.monitor_events_stream(spark, landing, base, os.path.join(work, "w"), os.path.join(work, "c"))
+    got = events.latest_status(spark, os.path.join(work, "w")).first()
+    valid = monitoring.valid_events(ev)
+    rate = monitoring.alert_rate(valid).first()
+    spike = monitoring.attack_spike(valid).first()
+    drift = monitoring.drift_status(monitoring.feature_drift(valid, base)).first()
+    assert (got["events"], got["alerts"], got["alert_status"]) == (rate["events"], rate["alerts"], rate["status"])
+    assert got["alert_rate"] == rate["alert_rate"]
+    assert got["spike_status"] == spike["status"] and got["drift_status"] == drift["status"]
