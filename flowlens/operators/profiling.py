@@ -133,15 +133,17 @@ def low_cardinality_columns(flows: DataFrame, k: int = 10, features=FEATURES, la
     spark = flows.sparkSession
     values = (
         flows.select(_rows_of(list(features), normalized).alias("e"))
-        .select(F.col("e.column").alias("column"), F.col("e.value").alias("v"))
+        .select(F.col("e.position").alias("position"), F.col("e.value").alias("v"))
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
     )
-    per_feature = values.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
+    per_feature = values.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("n_distinct"))
     per_label = flows.agg(F.count_distinct(label_col).alias("n_distinct")).select(
-        F.lit(label_col).alias("column"), "n_distinct"
+        F.lit(len(features) + 1).alias("position"), "n_distinct"
     )
-    names = spark.createDataFrame([(c,) for c in list(features) + [label_col]], "column string")
-    counts = names.join(per_feature.unionByName(per_label), "column", "left").select(
+    names = spark.createDataFrame(
+        [(i + 1, c) for i, c in enumerate(list(features) + [label_col])], "position int, column string"
+    )
+    counts = names.join(per_feature.unionByName(per_label), "position", "left").select(
         "column", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")
     )
     order = Window.orderBy(F.asc("n_distinct"), F.asc("column"))

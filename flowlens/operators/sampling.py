@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from flowlens.schema import IDENTITY
 
 DEFAULT_SEED = 42
-DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 64
 MAX_CLASSES = 100_000
 
 
@@ -37,16 +38,26 @@ def hash_key(seed: int, purpose: str, key_cols) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[F.col(c) for c in key_cols])
 
 
+def buckets_for(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash buckets so that one (group, bucket) holds about ``rows_per_bucket`` rows at most."""
+    return max(MIN_BUCKETS, -(-int(largest_group) // rows_per_bucket))
+
+
 def ranked(df: DataFrame, group_cols, key_cols=IDENTITY, seed: int = DEFAULT_SEED, purpose: str = "rank",
-           n_buckets: int = DEFAULT_BUCKETS, rank_col: str = "_rank") -> DataFrame:
+           n_buckets: int | None = None, rank_col: str = "_rank") -> DataFrame:
     """Add a 0-based rank within ``group_cols`` in a seeded pseudo-random order.
 
     Ranks are exact and dense (0 .. n-1 per group).  The key columns must
     identify rows; they also break hash ties.  Rows are numbered inside their
     (group, hash bucket) first; bucket sizes are read off those numbers, so the
     input is shuffled once and the small offsets table is joined back.
+    Without ``n_buckets`` the largest group is counted first and buckets are
+    sized to hold about a million rows each.
     """
     group_cols = list(group_cols)
+    if n_buckets is None:
+        largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        n_buckets = buckets_for(largest)
     hashed = df.withColumn("_h", hash_key(seed, purpose, key_cols)).withColumn(
         "_b", F.coalesce(F.pmod(F.col("_h"), F.lit(n_buckets)), F.lit(0))
     )
@@ -123,24 +134,26 @@ def holdout_keep_counts(counts: dict, n_holdout: int) -> dict:
 # --- operators ---------------------------------------------------------------
 
 def draw_quota(df: DataFrame, class_col: str, quotas: dict, key_cols=IDENTITY, seed: int = DEFAULT_SEED,
-               purpose: str = "sample", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               purpose: str = "sample", n_buckets: int | None = None, counts: dict | None = None) -> DataFrame:
     """Keep exactly quotas[c] rows of each class c, chosen by seeded hash rank."""
+    if n_buckets is None and counts is not None:
+        n_buckets = buckets_for(max(counts.values(), default=0))
     r = ranked(df, [class_col], key_cols, seed, purpose, n_buckets)
     return r.where(F.col("_rank") < literal_lookup(quotas, F.col(class_col), 0)).drop("_rank")
 
 
 def balanced_sample(df: DataFrame, class_col: str, n: int, key_cols=IDENTITY, seed: int = DEFAULT_SEED,
-                    n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    n_buckets: int | None = None) -> DataFrame:
     """Exactly n rows of every class without replacement; a smaller class fails."""
     counts = class_counts(df, class_col)
     short = {c: k for c, k in counts.items() if k < n}
     if short:
         raise QuotaError(f"classes with fewer than {n} rows: {short}")
-    return draw_quota(df, class_col, {c: n for c in counts}, key_cols, seed, "balanced", n_buckets)
+    return draw_quota(df, class_col, {c: n for c in counts}, key_cols, seed, "balanced", n_buckets, counts)
 
 
 def proportional_downsample(df: DataFrame, class_col: str, benign: str = "BENIGN", key_cols=IDENTITY,
-                            seed: int = DEFAULT_SEED, n_buckets: int = DEFAULT_BUCKETS,
+                            seed: int = DEFAULT_SEED, n_buckets: int | None = None,
                             cap: bool = False) -> tuple[DataFrame, dict, dict]:
     """Keep all benign rows and a proportional quota of every other class.
 
@@ -153,7 +166,7 @@ def proportional_downsample(df: DataFrame, class_col: str, benign: str = "BENIGN
     if over and not cap:
         raise QuotaError(f"quota above class size (quota, rows): {over}")
     quotas = {c: min(q, counts[c]) for c, q in quotas.items()}
-    return draw_quota(df, class_col, quotas, key_cols, seed, "downsample", n_buckets), counts, quotas
+    return draw_quota(df, class_col, quotas, key_cols, seed, "downsample", n_buckets, counts), counts, quotas
 
 
 def quota_table(spark, counts: dict, quotas: dict, class_name: str = "label") -> DataFrame:
@@ -165,7 +178,7 @@ def quota_table(spark, counts: dict, quotas: dict, class_name: str = "label") ->
 def stratified_holdout(df: DataFrame, class_col: str, fraction: float | None = None, n_holdout: int | None = None,
                        key_cols=IDENTITY, seed: int = DEFAULT_SEED, purpose: str = "holdout",
                        kept: str = "train", held: str = "test", split_col: str = "split",
-                       counts: dict | None = None, n_buckets: int = DEFAULT_BUCKETS) -> tuple[DataFrame, dict, dict]:
+                       counts: dict | None = None, n_buckets: int | None = None) -> tuple[DataFrame, dict, dict]:
     """Assign every row to ``kept`` or ``held`` with exact per-class counts.
 
     Give either a fraction (held out = ceil(f * N)) or a held-out row count.
@@ -177,6 +190,8 @@ def stratified_holdout(df: DataFrame, class_col: str, fraction: float | None = N
     if n_holdout is None:
         n_holdout = holdout_size(total, fraction)
     keep = holdout_keep_counts(counts, n_holdout)
+    if n_buckets is None:
+        n_buckets = buckets_for(max(counts.values(), default=0))
     r = ranked(df, [class_col], key_cols, seed, purpose, n_buckets)
     assigned = r.withColumn(
         split_col,
@@ -187,7 +202,7 @@ def stratified_holdout(df: DataFrame, class_col: str, fraction: float | None = N
 
 def stratified_three_way(df: DataFrame, class_col: str, test_fraction: float = 0.2, val_fraction: float = 0.2,
                          key_cols=IDENTITY, seed: int = DEFAULT_SEED, split_col: str = "split",
-                         n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         n_buckets: int | None = None) -> DataFrame:
     """Two holdouts in a row: test from all rows, then val from the kept rows."""
     first, counts, keep = stratified_holdout(df, class_col, test_fraction, key_cols=key_cols, seed=seed,
                                              purpose="test", kept="train", held="test", split_col="_s1",
@@ -195,6 +210,8 @@ def stratified_three_way(df: DataFrame, class_col: str, test_fraction: float = 0
     kept_counts = {c: k for c, k in keep.items()}
     n_val = holdout_size(sum(kept_counts.values()), val_fraction)
     keep2 = holdout_keep_counts(kept_counts, n_val)
+    if n_buckets is None:
+        n_buckets = buckets_for(max(kept_counts.values(), default=0))
     r = ranked(first.where(F.col("_s1") == "train"), [class_col], key_cols, seed, "val", n_buckets)
     second = r.withColumn(
         split_col,
@@ -205,14 +222,16 @@ def stratified_three_way(df: DataFrame, class_col: str, test_fraction: float = 0
 
 
 def stratified_kfold(df: DataFrame, class_col: str, k: int = 3, key_cols=IDENTITY, seed: int = DEFAULT_SEED,
-                     fold_col: str = "fold", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     fold_col: str = "fold", n_buckets: int | None = None) -> DataFrame:
     """Fold ids 0..k-1; fold sizes within a class differ by at most one."""
+    if n_buckets is None:
+        n_buckets = buckets_for(max(class_counts(df, class_col).values(), default=0))
     r = ranked(df, [class_col], key_cols, seed, "kfold", n_buckets)
     return r.withColumn(fold_col, F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank")
 
 
 def seeded_shuffle(df: DataFrame, key_cols=IDENTITY, seed: int = DEFAULT_SEED, position_col: str = "position",
-                   n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   n_buckets: int | None = None) -> DataFrame:
     """A reproducible permutation: positions 0..N-1, each once."""
     return ranked(df, [], key_cols, seed, "shuffle", n_buckets, rank_col=position_col)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from flowlens.functions import labels as L
 from flowlens.operators import sampling
 from flowlens.plans import datasets
-from flowlens.plans.draws import default_balanced_n
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.session import new_work_dir
 from flowlens.sources import tables
@@ -30,9 +29,6 @@ def binary_dataset_dir(spark: SparkSession, root: str, n: int | None = None) ->
     key = _key(spark, root, f"binary-{n}")
     if key not in _BUILT:
         lines = tables.flow_lines(spark, root)
-        if n is None:
-            distinct_rows = datasets.dedup_rows(lines)
-            n = default_balanced_n(sampling.class_counts(distinct_rows, TARGET))
         out = new_work_dir(spark, "binary_v1")
         datasets.build_binary_dataset(spark, lines, out, n=n)
         _BUILT[key] = out

@@ -85,25 +85,45 @@ def dedup_rows(lines: DataFrame, features=FEATURES, label_col: str = TARGET) ->
     )
 
 
-def build_binary_dataset(spark: SparkSession, lines: DataFrame, out_dir: str, n: int = 10000, seed: int = 42,
+def default_balanced_n(counts: dict, cap: int = 10000) -> int:
+    """Sample size when none is given: 10000, or half the smallest class if that is less."""
+    return max(1, min(cap, min(counts.values()) // 2))
+
+
+def build_binary_dataset(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = 10000, seed: int = 42,
                          features=FEATURES, label_col: str = TARGET) -> DataFrame:
     """Binarize, profile, deduplicate, draw n rows per class, shuffle and save.
 
-    The written rows keep their identity (the kept row of each duplicate
-    group) and a seeded shuffle position.  A class with fewer than n distinct
-    rows fails the job before anything is sampled.
+    The distinct-content table is written once (``distinct_rows``) and the
+    duplicate profile, class counts and the draw all read it.  The written
+    rows keep their identity (the kept row of each duplicate group) and a
+    seeded shuffle position.  A class with fewer than n distinct rows fails
+    the job before anything is sampled; ``n=None`` picks
+    ``default_balanced_n`` from the distinct class sizes.
     """
     binary = lines.withColumn(label_col, L.binary_label(F.col(label_col)))
     profiling.missing_value_profile(binary, features, label_col).write.parquet(_path(out_dir, "profile_missing"))
-    profiling.duplicate_profile(binary, features, label_col).write.parquet(_path(out_dir, "profile_duplicates"))
-    distinct_rows = dedup_rows(lines, features, label_col).select(
+    dedup_rows(lines, features, label_col).write.parquet(_path(out_dir, "distinct_rows"))
+    groups = spark.read.parquet(_path(out_dir, "distinct_rows"))
+    groups.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
+        F.col("rows").cast("long").alias("rows"), (F.col("rows") - F.col("distinct_rows")).cast("long").alias("duplicates"),
+        F.try_divide(F.lit(100.0) * (F.col("rows") - F.col("distinct_rows")), F.col("rows")).alias("pct"),
+    ).write.parquet(_path(out_dir, "profile_duplicates"))
+    distinct_rows = groups.select(
         F.col("keep_file").alias("source_file"), F.col("keep_line").alias("line_no"), *features, label_col
     )
-    drawn = sampling.balanced_sample(distinct_rows, label_col, n, seed=seed)
+    counts = sampling.class_counts(distinct_rows, label_col)
+    if n is None:
+        n = default_balanced_n(counts)
+    short = {c: k for c, k in counts.items() if k < n}
+    if short:
+        raise sampling.QuotaError(f"classes with fewer than {n} distinct rows: {short}")
+    drawn = sampling.draw_quota(distinct_rows, label_col, {c: n for c in counts}, seed=seed, purpose="balanced",
+                                counts=counts)
     shuffled = sampling.seeded_shuffle(drawn, seed=seed)
     shuffled.orderBy("position").write.parquet(_path(out_dir, "rows"))
     write_label_index(spark, out_dir, sorted({BENIGN, "ATTACK"}))
-    write_manifest(spark, out_dir, "binary_v1", label_col, {"ATTACK": n, BENIGN: n}, features)
+    write_manifest(spark, out_dir, "binary_v1", label_col, {c: n for c in counts}, features)
     return read_rows(spark, out_dir)
 
 

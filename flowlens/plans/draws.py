@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import labels as L
 from flowlens.operators import sampling
+from flowlens.plans.datasets import default_balanced_n
+from flowlens.plans.sql_fragments import LINES, holdout_counts, FINAL_COUNTS
 from flowlens.schema import BENIGN, IDENTITY, TARGET
 from flowlens.sources import tables
-from flowlens.plans.sql_fragments import LINES, holdout_counts, FINAL_COUNTS
 
 
 def _binary_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -22,9 +23,6 @@ def _final_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.withColumn("class", L.final_label(F.col(TARGET))).where(F.col("class").isNotNull())
 
 
-def default_balanced_n(counts: dict, cap: int = 10000) -> int:
-    """The sample size used when none is given: 10000, or half the smallest class if that is less."""
-    return max(1, min(cap, min(counts.values()) // 2))
 
 
 def balanced_sample(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:

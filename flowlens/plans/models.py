@@ -219,8 +219,8 @@ def evaluate_promoted_model(spark: SparkSession, root: str, task: str = "multicl
     data, classes, label_col = task_data(spark, root, task)
     if list(FEATURES) != list(bundle.features):
         raise training.BundleError("feature order differs from the bundle")
-    if sorted(bundle.classes) != list(bundle.classes):
-        raise training.BundleError("bundle classes are not in label-index order")
+    if sorted(bundle.classes) != list(bundle.classes) or training.model_classes(bundle) != len(bundle.classes):
+        raise training.BundleError("the model's classes differ from the bundle's label index")
     test_ids = spark.read.parquet(os.path.join(run_dir, "test_rows")).select(*IDENTITY)
     test = data.join(test_ids, IDENTITY, "left_semi")
     pred = training.predict(bundle.model, test, bundle.classes).withColumn("_g", F.lit("test"))

@@ -8,7 +8,6 @@ from flowlens.operators import evaluation, serving_log
 from flowlens.sources import tables
 
 
-
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.log_confusion_matrix(tables.prediction_log(spark, root))
 

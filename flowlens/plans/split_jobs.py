@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from flowlens.functions import labels as L
 from flowlens.functions.values import inf_to_null
 from flowlens.operators import features, splits
+from flowlens.plans.sql_fragments import LINES, finite, TRAIN_ROWS
 from flowlens.schema import FEATURES, IDENTITY, TARGET
+from flowlens.session import materialize
 from flowlens.sources import tables
-from flowlens.plans.sql_fragments import LINES, finite, TRAIN_ROWS
 
 
 def check_split_sanity(spark: SparkSession, root: str) -> DataFrame:
@@ -44,11 +45,11 @@ def _train_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_impute(spark: SparkSession, root: str) -> DataFrame:
-    return features.median_impute(_train_rows(spark, root))
+    return features.median_impute(materialize(_train_rows(spark, root)))
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
-    train = _train_rows(spark, root)
+    train = materialize(_train_rows(spark, root))
     medians = {r["feature"]: r["median"] for r in features.exact_medians(train).collect()}
     return features.standard_scale(train, medians)
 

@@ -132,6 +132,10 @@ def _mlp_fit(train_vec: DataFrame, spec: ModelSpec, n_classes: int, d: int):
     """Early-stopped network: epochs of warm-started L-BFGS, scored on a held-out slice."""
     p = spec.params
     layers = [d, *p["hidden"], n_classes]
+    if p["max_epochs"] <= 1:
+        est = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol="label_idx", layers=layers,
+                                             maxIter=p["iters_per_epoch"], seed=p["seed"], solver="l-bfgs")
+        return est.fit(train_vec), {"epochs_run": 1, "best_holdout_accuracy": None}
     train_vec = train_vec.withColumn("_strat", F.col("label_idx"))
     assigned, _, _ = sampling.stratified_holdout(train_vec, "_strat", p["holdout"], key_cols=IDENTITY, seed=p["seed"],
                                                  purpose="early_stop", kept="fit", held="stop", split_col="_es")
@@ -286,9 +290,7 @@ def train_and_record(spark: SparkSession, data: DataFrame, spec: ModelSpec, task
         os.path.join(run_dir, "params")
     )
     save_bundle_parts(spark, run_dir, features, classes)
-    written = spark.read.parquet(os.path.join(run_dir, "metrics"))
     scores_out = spark.createDataFrame(score_rows, scores.schema)
-    del written
     return Run(run_name, run_dir, task, list(classes), label_col, scores_out)
 
 
@@ -334,3 +336,8 @@ def load_bundle(spark: SparkSession, run_dir: str) -> Bundle:
     feature_list = parts["feature_order"].first()["features"]
     classes = [r["label_name"] for r in parts["label_index"].orderBy("label_idx").collect()]
     return Bundle(os.path.basename(run_dir.rstrip("/")), parts["model"], list(feature_list), classes)
+
+
+def model_classes(bundle: Bundle) -> int:
+    """Number of classes the fitted classifier predicts."""
+    return int(bundle.model.stages[-1].numClasses)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +53,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write a frame as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage of inputs that several aggregates read: they are computed
+    once, read back columnar, and survive the loss of an executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
