@@ -53,8 +53,12 @@ def stratified_three_way(spark: SparkSession, root: str, seed: int = 42) -> Data
 
 
 def stratified_kfold(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
-    folds = sampling.stratified_kfold(_final_lines(spark, root), "class", k, seed=seed)
-    return folds.groupBy("class", "fold").agg(F.count(F.lit(1)).alias("rows"))
+    lines = _final_lines(spark, root)
+    counts = sampling.class_counts(lines, "class")
+    folds = sampling.stratified_kfold(lines, "class", k, seed=seed, n_buckets=sampling.buckets_for(max(counts.values(), default=0)))
+    sizes = folds.groupBy("class", "fold").agg(F.count(F.lit(1)).alias("rows"))
+    grid = spark.createDataFrame([(c, f) for c in counts for f in range(k)], "class string, fold int")
+    return grid.join(sizes, ["class", "fold"], "left").select("class", "fold", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
 def seeded_shuffle(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -86,5 +90,5 @@ FROM h JOIN k ON h.class = k.class JOIN v ON v.class = h.class
 STRATIFIED_KFOLD_SQL = f"""
 WITH {FINAL_COUNTS}
 SELECT class, CAST(f AS INTEGER) AS fold, CAST(n // 3 + CASE WHEN f < n % 3 THEN 1 ELSE 0 END AS BIGINT) AS rows
-FROM c, range(3) AS r(f) WHERE n // 3 + CASE WHEN f < n % 3 THEN 1 ELSE 0 END > 0
+FROM c, range(3) AS r(f)
 """

@@ -6,7 +6,7 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.values import inf_to_null
@@ -92,3 +92,33 @@ SANITIZE_NON_FINITE_SQL = (
     + ", ".join(f"CASE WHEN \"{c}\" IN ('inf'::DOUBLE, '-inf'::DOUBLE) THEN NULL ELSE \"{c}\" END AS \"{c}\"" for c in FEATURES)
     + f", label FROM {LINES}"
 )
+
+
+def shard_label_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each label within each capture shard against its share of the whole table.
+
+    A shard whose mix departs from the table's (large share_gap) points at a
+    capture that over- or under-represents a class.
+    """
+    lines = tables.flow_lines(spark, root).select("source_file", TARGET)
+    counts = lines.groupBy("source_file", TARGET).agg(F.count(F.lit(1)).alias("n"))
+    everything = Window.partitionBy()
+    table_share = (
+        counts.groupBy(TARGET).agg(F.sum("n").alias("label_rows"))
+        .select(F.col(TARGET).alias("_label"), (F.col("label_rows") / F.sum("label_rows").over(everything)).alias("table_share"))
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("source_file"))
+    mixed = counts.withColumn("share", share).join(F.broadcast(table_share), F.col(TARGET).eqNullSafe(F.col("_label")))
+    return mixed.select(
+        "source_file", F.col(TARGET).alias("label"), "n", "share", "table_share",
+        (F.col("share") - F.col("table_share")).alias("share_gap"),
+    )
+
+
+SHARD_LABEL_MIX_SQL = f"""
+WITH c AS (SELECT source_file, label, COUNT(*) AS n FROM {LINES} GROUP BY ALL),
+t AS (SELECT label, SUM(n) / SUM(SUM(n)) OVER () AS table_share FROM c GROUP BY label)
+SELECT c.source_file, c.label, c.n, c.n / SUM(c.n) OVER (PARTITION BY c.source_file) AS share, t.table_share,
+       c.n / SUM(c.n) OVER (PARTITION BY c.source_file) - t.table_share AS share_gap
+FROM c JOIN t ON c.label IS NOT DISTINCT FROM t.label
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlens.operators import evaluation, serving_log
 from flowlens.sources import tables
@@ -62,3 +63,29 @@ SELECT entry_id, top.k AS top_class, -top.nv AS top_probability, COALESCE(total,
        COALESCE(top.k = predicted AND abs(-top.nv - confidence) <= 1e-9, false) AS consistent
 FROM t
 """
+
+
+def model_calibration(spark: SparkSession, root: str, bands: int = 10) -> DataFrame:
+    """Per serving model and confidence band: entries, mean confidence and observed accuracy.
+
+    Entries need a known truth and a confidence; a well-calibrated model has
+    accuracy close to its mean confidence in every band.
+    """
+    log = tables.prediction_log(spark, root).where(
+        F.col("actual").isNotNull() & F.col("confidence").isNotNull() & ~F.isnan("confidence")
+    )
+    band = F.least(F.floor(F.col("confidence") * bands), F.lit(bands - 1)).cast("int")
+    correct = (F.col("actual") == F.col("predicted")).cast("double")
+    out = log.groupBy("model", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("entries"), F.avg("confidence").alias("mean_confidence"), F.avg(correct).alias("accuracy")
+    )
+    return out.withColumn("gap", F.col("mean_confidence") - F.col("accuracy"))
+
+
+MODEL_CALIBRATION_SQL = """
+SELECT model, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS band, COUNT(*) AS entries,
+       AVG(confidence) AS mean_confidence, AVG(CAST(actual = predicted AS DOUBLE)) AS accuracy,
+       AVG(confidence) - AVG(CAST(actual = predicted AS DOUBLE)) AS gap
+FROM prediction_log WHERE actual IS NOT NULL AND confidence IS NOT NULL AND NOT isnan(confidence)
+GROUP BY ALL
+"""

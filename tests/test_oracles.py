@@ -51,6 +51,8 @@ CASES = [
     ("running_monitor", monitor.running_monitor, monitor.RUNNING_MONITOR_SQL, ["seq"]),
     ("sanitize_non_finite", quality.sanitize_non_finite, quality.SANITIZE_NON_FINITE_SQL, ["source_file", "line_no"]),
     ("class_probabilities", serving.class_probabilities, serving.CLASS_PROBABILITIES_SQL, ["entry_id"]),
+    ("shard_label_mix", quality.shard_label_mix, quality.SHARD_LABEL_MIX_SQL, ["source_file", "label"]),
+    ("model_calibration", serving.model_calibration, serving.MODEL_CALIBRATION_SQL, ["model", "band"]),
 ]
 
 

@@ -77,3 +77,8 @@ def test_key_positions_follow_file_then_line(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, split string")
     got = {(r["source_file"], r["line_no"]): r["position"] for r in sampling.key_positions(df, "split", lines_per_bucket=2).collect()}
     assert got == {("a", 1): 0, ("a", 9): 1, ("b", 2): 2, ("b", 1): 0}
+
+
+def test_bucket_count_grows_with_the_largest_class():
+    assert sampling.buckets_for(10) == sampling.MIN_BUCKETS
+    assert sampling.buckets_for(3_000_000_000) == 3000
