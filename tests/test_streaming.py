@@ -76,3 +76,30 @@ def test_monitor_status_from_totals_matches_batch(spark, data_dir):
     assert (got["events"], got["alerts"], got["alert_status"]) == (rate["events"], rate["alerts"], rate["status"])
     assert got["alert_rate"] == rate["alert_rate"]
     assert got["spike_status"] == spike["status"] and got["drift_status"] == drift["status"]
+
+
+def test_fanout_slots_of_one_feed_score_the_same_rows(spark, data_dir):
+    from flowlens.plans import datasets, training
+
+    root = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="fanout-")
+    lines = tables.flow_lines(spark, root)
+    ds = datasets.build_grouped_dataset(spark, lines, os.path.join(work, "ds"))
+    classes = [r["label_name"] for r in datasets.read_label_index(spark, os.path.join(work, "ds")).orderBy("label_idx").collect()]
+    run = training.train_and_record(spark, ds, training.logistic_regression(max_iter=30), "multiclass", "multiclass_v1",
+                                    "final_label", classes, os.path.join(work, "runs"), "logistic_regression_multiclass")
+    rows = tables.flow_rows(spark, root)
+    landing = os.path.join(work, "landing")
+    first = sorted(r[0] for r in rows.select("source_file").distinct().collect())[0]
+    _land(rows, landing, [F.col("source_file") == first])
+    bundles = {"multiclass_best": run.run_dir, "multiclass_nn": run.run_dir}
+    args = (os.path.join(work, "log"), os.path.join(work, "errors"), os.path.join(work, "ckpt"))
+    flows.score_fanout(spark, landing, bundles, *args)
+    _land(rows, landing, [F.lit(True)])
+    log = flows.score_fanout(spark, landing, bundles, *args)
+    keys = {}
+    for slot in bundles:
+        keys[slot] = {(r[0], r[1]) for r in log.where(F.col("model") == slot).select("source_file", "line_no").collect()}
+    assert keys["multiclass_best"] == keys["multiclass_nn"]
+    assert len(keys["multiclass_best"]) == lines.count()
+    assert log.count() == 2 * lines.count()
