@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators import registry
@@ -72,3 +72,17 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def leaderboard_unpivot(spark: SparkSession, root: str) -> DataFrame:
     return registry.leaderboard_unpivot(model_leaderboard(spark, root))
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validation macro-F1 of every stamped run per family over time, with the change from the previous run."""
+    metrics = tables.run_metrics(spark, root)
+    scanned = registry.scan_run_metrics(metrics).where(F.col("run_time").isNotNull() & (F.col("file_name") == "metrics.json"))
+    scores = registry.metric_fallback(metrics).select("run_name", "macro_f1", "macro_f1_key")
+    history = scanned.join(scores, "run_name").select("family", "run_name", "run_time", "macro_f1", "macro_f1_key")
+    order = Window.partitionBy("family").orderBy("run_time", "run_name")
+    return history.select(
+        "family", "run_name", "run_time", "macro_f1", "macro_f1_key",
+        F.row_number().over(order).cast("int").alias("run_number"),
+        (F.col("macro_f1") - F.lag("macro_f1").over(order)).alias("change"),
+    )

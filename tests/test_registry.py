@@ -60,3 +60,22 @@ def test_latest_run_needs_readable_metrics(spark):
     got = {r["prefix"]: r for r in R.latest_run_per_family(runs).collect()}
     assert got["random_forest_binary_"]["run_name"] == "random_forest_binary_20260101_000000"
     assert got["logistic_regression_binary_"]["n_runs"] == 0
+
+
+def test_run_history_orders_runs_and_measures_change(spark, data_dir):
+    import os
+
+    from flowlens.plans import runs
+
+    rows = runs.run_history(spark, os.path.join(data_dir, "sf0.01")).collect()
+    by_family = {}
+    for r in rows:
+        by_family.setdefault(r["family"], []).append(r)
+    for family, items in by_family.items():
+        items.sort(key=lambda r: r["run_number"])
+        assert [r["run_number"] for r in items] == list(range(1, len(items) + 1))
+        assert items[0]["change"] is None
+        for prev, cur in zip(items, items[1:]):
+            assert cur["run_time"] >= prev["run_time"]
+            if cur["macro_f1"] is not None and prev["macro_f1"] is not None:
+                assert cur["change"] == pytest.approx(cur["macro_f1"] - prev["macro_f1"])
