@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.serving_log import RECENT_ENTRIES, recent_predictions, recent_summary
+from flowlens.session import new_work_dir
 from flowlens.sources.storage import child_names, committed
 
 STATE_COLUMNS = ["model", "entry_id", "logged_at", "row_index", "actual", "predicted", "confidence"]
@@ -71,3 +72,13 @@ def current_recent(spark: SparkSession, state_root: str, k: int = RECENT_ENTRIES
 
 def current_summary(spark: SparkSession, state_root: str) -> DataFrame:
     return recent_summary(current_recent(spark, state_root))
+
+
+def reset(spark: SparkSession, name: str = "recent_log") -> tuple[str, str]:
+    """Start over: a fresh, empty state folder and checkpoint under the shared folder.
+
+    Point the restarted stream at a landing folder that receives the entries
+    arriving after the reset; nothing from before the reset is kept.
+    """
+    work = new_work_dir(spark, name)
+    return os.path.join(work, "state"), os.path.join(work, "checkpoint")

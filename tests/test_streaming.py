@@ -103,3 +103,21 @@ def test_fanout_slots_of_one_feed_score_the_same_rows(spark, data_dir):
     assert keys["multiclass_best"] == keys["multiclass_nn"]
     assert len(keys["multiclass_best"]) == lines.count()
     assert log.count() == 2 * lines.count()
+
+
+def test_recent_log_reset_keeps_only_later_entries(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    log = tables.prediction_log(spark, root)
+    work = tempfile.mkdtemp(prefix="reset-")
+    before, after = os.path.join(work, "before"), os.path.join(work, "after")
+    cut = log.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY entry_id)")).first()[0]
+    _land(log, before, [F.col("entry_id") <= cut])
+    state, ckpt = recent.reset(spark)
+    recent.keep_recent(spark, before, log.schema, state, ckpt)
+    state, ckpt = recent.reset(spark)
+    assert recent.current_recent(spark, state).count() == 0
+    _land(log, after, [F.col("entry_id") > cut])
+    got = recent.keep_recent(spark, after, log.schema, state, ckpt)
+    assert got.where(F.col("entry_id") <= cut).count() == 0
+    want = serving_log.recent_predictions(log.where(F.col("entry_id") > cut))
+    assert got.count() == want.count()
