@@ -69,3 +69,17 @@ MERGE_RARE_CLASSES_SQL = f"""
 SELECT grp AS "group", CASE WHEN grp IN ('Web', 'BruteForce') THEN 'Rare' ELSE grp END AS final, COUNT(*) AS n
 FROM (SELECT {GROUP_SQL} AS grp FROM {LINES}) GROUP BY grp
 """
+
+
+_INDEX_SQL = (
+    "(SELECT label_name, CAST(ROW_NUMBER() OVER (ORDER BY label_name) - 1 AS INTEGER) AS label_idx "
+    f"FROM (SELECT DISTINCT label AS label_name FROM {LINES} WHERE label IS NOT NULL))"
+)
+
+ENCODE_LABELS_SQL = f"""
+SELECT f.source_file, f.line_no, i.label_idx FROM {LINES} f JOIN {_INDEX_SQL} i ON f.label = i.label_name
+"""
+
+DECODE_LABELS_SQL = f"""
+SELECT f.source_file, f.line_no, i.label_idx, i.label_name FROM {LINES} f JOIN {_INDEX_SQL} i ON f.label = i.label_name
+"""

@@ -53,6 +53,8 @@ CASES = [
     ("class_probabilities", serving.class_probabilities, serving.CLASS_PROBABILITIES_SQL, ["entry_id"]),
     ("shard_label_mix", quality.shard_label_mix, quality.SHARD_LABEL_MIX_SQL, ["source_file", "label"]),
     ("model_calibration", serving.model_calibration, serving.MODEL_CALIBRATION_SQL, ["model", "band"]),
+    ("encode_labels", labelling.encode_labels, labelling.ENCODE_LABELS_SQL, ["source_file", "line_no"]),
+    ("decode_labels", labelling.decode_labels, labelling.DECODE_LABELS_SQL, ["source_file", "line_no"]),
 ]
 
 
