@@ -22,10 +22,11 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 SIMILARITY = 0.98
-TABLES = 8
-PROBED = 3  # neighbouring lattice points looked up in each table
+TABLES = 6
+PROBED = 2  # neighbouring lattice points looked up in each table
 SCALE = 5.0  # lattice units per unit of the vectors' space, for 8 of about 64 dimensions
-TILE = 1500  # vectors compared with as many others in one task
+TILE = 1500  # vectors of a crowded cell compared with as many others in one task
+BUNDLE = 20_000  # filed vectors of small cells compared in one task
 
 
 @lru_cache(maxsize=1)
@@ -111,6 +112,27 @@ def _least_linked(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tup
         rows, columns = new_rows, new_columns
 
 
+def _tile_links(ids: np.ndarray, units: np.ndarray, cells: np.ndarray, left: np.ndarray, right: np.ndarray, cell: int,
+                similarity: float) -> list[np.ndarray]:
+    """(vec_id, links, least id linked) of the rows of a tile that link and did not meet in an earlier cell."""
+    same = left[0] == right[0]
+    first = np.frombuffer(b"".join(units[left])).reshape(len(left), -1)
+    second = first if same else np.frombuffer(b"".join(units[right])).reshape(len(right), -1)
+    links = first @ second.T >= similarity
+    if same:
+        np.fill_diagonal(links, False)
+    rows, columns = links.any(axis=1), links.any(axis=0)
+    if not rows.any():
+        return []
+    links, left, right = links[np.ix_(rows, columns)], left[rows], right[columns]
+    links &= _first_meeting(np.stack(cells[left]), np.stack(cells[right]), cell)
+    least = _least_linked(links, ids[left], ids[right])
+    found = [np.stack([ids[left], links.sum(axis=1), least[0]], axis=1)]
+    if not same:
+        found.append(np.stack([ids[right], links.sum(axis=0), least[1]], axis=1))
+    return [f[f[:, 1] > 0] for f in found]
+
+
 def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, tile: int = TILE) -> DataFrame:
     """``vec_id, n_links, component_id`` for each row of ``vec_id, embedding, label``.
 
@@ -136,38 +158,34 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, tile: in
                         .mapInPandas(prepare, "vec_id long, label long, size int, unit binary, cells array<long>"), "units")
     place = ["label", "size", "cell"]
     filed = units.select("vec_id", "label", "size", F.explode("cells").alias("cell"))
-    crowded = filed.groupBy(place).count().where("count > 1").select(*place, F.ceil(F.col("count") / tile).cast("int").alias("parts"))
-    # Each vector of a cell is in one of its parts; every two parts meet in one tile.
-    parts = filed.join(crowded, place).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+    crowded = materialize(filed.groupBy(*place).count().where("count > 1"), "cells")
+    bundles = int((crowded.agg(F.sum("count")).first()[0] or 0) // BUNDLE + 1)
+    parts = filed.join(crowded.select(*place, F.ceil(F.col("count") / tile).cast("int").alias("parts")), place)
+    # Each vector of a cell is in one of its parts; every two parts meet in one tile.  Small cells are one tile.
+    parts = parts.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     tiles = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "vec_id", *place, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part")
+        "vec_id", *place, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
+        F.when(F.col("parts") == 1, F.pmod(F.xxhash64(*place), F.lit(bundles)))
+        .otherwise(F.xxhash64(*place, F.least("part", "other"), F.greatest("part", "other"))).alias("bundle"))
     tiles = tiles.join(units.select("vec_id", "unit", "cells"), "vec_id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id")
-        cell, same = int(group["cell"].iloc[0]), bool(group["low"].iloc[0] == group["high"].iloc[0])
-        first = group if same else group[group["part"] == group["low"]]
-        second = group if same else group[group["part"] == group["high"]]
-        if not len(first) or not len(second):
-            return pd.DataFrame({"vec_id": [], "n": [], "least": []}).astype("int64")
-        left, right = (np.frombuffer(b"".join(g["unit"])).reshape(len(g), -1) for g in (first, second))
-        links = left @ right.T >= similarity
-        if same:
-            np.fill_diagonal(links, False)
-        if not links.any():
-            return pd.DataFrame({"vec_id": [], "n": [], "least": []}).astype("int64")
-        rows, columns = links.any(axis=1), links.any(axis=0)
-        links, first, second = links[np.ix_(rows, columns)], first[rows], second[columns]
-        links &= _first_meeting(np.stack(first["cells"]), np.stack(second["cells"]), cell)
-        low_ids, high_ids = first["vec_id"].to_numpy(np.int64), second["vec_id"].to_numpy(np.int64)
-        least = _least_linked(links, low_ids, high_ids)
-        found = [pd.DataFrame({"vec_id": low_ids, "n": links.sum(axis=1), "least": least[0]})]
-        if not same:
-            found.append(pd.DataFrame({"vec_id": high_ids, "n": links.sum(axis=0), "least": least[1]}))
-        found = pd.concat(found)
-        return found[found["n"] > 0].astype("int64")
-
-    found = materialize(tiles.groupBy(*place, "low", "high").applyInPandas(compare, "vec_id long, n long, least long"), "links")
+        keys = [*place, "low", "high"]
+        group = group.sort_values([*keys, "vec_id"], ignore_index=True)
+        ids, cells, part = group["vec_id"].to_numpy(np.int64), group["cells"].to_numpy(), group["part"].to_numpy()
+        units = group["unit"].to_numpy()
+        table = group[keys].to_numpy(np.int64)
+        cuts = np.flatnonzero((table[1:] != table[:-1]).any(axis=1)) + 1
+        found = []
+        for begin, end in zip([0, *cuts], [*cuts, len(group)], strict=True):
+            cell, low, high = table[begin][2:]
+            rows = np.arange(begin, end)
+            left, right = rows[part[begin:end] == low], rows[part[begin:end] == high]
+            if len(left) and len(right):
+                found += _tile_links(ids, units, cells, left, right, cell, similarity)
+        return pd.DataFrame(np.concatenate([*found, np.empty((0, 3), np.int64)]), columns=["vec_id", "n", "least"])
+
+    found = materialize(tiles.groupBy("bundle").applyInPandas(compare, "vec_id long, n long, least long"), "links")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links")).withColumnRenamed("vec_id", "of")
     groups = connected_components(found.select("vec_id", "least"))
     return (every.select("vec_id").join(counts, F.col("vec_id") == F.col("of"), "left")

@@ -87,7 +87,8 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_char
             yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "key": found})
 
     held = materialize(docs.mapInPandas(suspects, "doc_id long, key binary").distinct(), "repeated-lines")
-    common = held.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
+    # Written, so that the join below can split the rows of a very common line.
+    common = materialize(held.groupBy("key").count().where(F.col("count") >= min_documents).select("key"), "common-lines")
     return held.join(common, "key", "left_semi")
 
 
