@@ -66,9 +66,16 @@ def signature(values: np.ndarray, weights: np.ndarray, draws: int = BANDS * ROWS
     log_w = np.log(weights)
     for begin in range(0, len(values), 1024):  # bounds memory for very long texts
         part = values[begin:begin + 1024]
-        at = ((part[None, :] * salts[:, None]) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        step = np.floor(log_w[None, begin:begin + 1024] * inverse[at] + shift[at])
-        rank = log_c[at] - r[at] * (step - shift[at] + 1)
+        at = ((part[None, :] * salts[:, None]) >> np.uint64(64 - TABLE_BITS)).view(np.int64)
+        moved = shift.take(at)
+        step = inverse.take(at)
+        step *= log_w[begin:begin + 1024]
+        step += moved
+        np.floor(step, out=step)
+        rank = step - moved
+        rank += 1
+        rank *= r.take(at)
+        np.subtract(log_c.take(at), rank, out=rank)
         least = rank.argmin(axis=1)
         rows = np.arange(draws)
         better = rank[rows, least] < best
@@ -90,7 +97,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
         counts, n = np.zeros(IDF_BUCKETS, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found = np.unique(_bucket(shingles(text)))
+                found = np.unique(_bucket(shingles(text)).astype(np.int32))
                 counts[found] += 1
                 n += len(found) > 0
         for part, values in enumerate(np.split(counts, 64)):

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.filters import filter_of, maybe_in
 from flowlens.llm.words import WindowHashes, raw_words, word_hashes
-from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 WINDOW = 50
@@ -82,7 +81,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
         return _in_chunks(around())
 
-    found = materialize(docs.mapInPandas(windows, "run long, doc_id long, start long"), "windows")
+    # Computed once to find the first documents and once to compare with them: cheaper on disk than keeping all windows.
+    found = docs.mapInPandas(windows, "run long, doc_id long, start long")
     first = found.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     return found.join(first, "run").where("doc_id > first").select("doc_id", "start")
 
