@@ -34,6 +34,7 @@ SPELLINGS = {
     "per cent": "percent",
     "recognised": "recognized",
     "sub license": "sublicense",
+    "sublicence": "sublicense",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
