@@ -181,8 +181,7 @@ def log_split_scores(log: DataFrame, declared: dict = SLOT_CLASSES) -> DataFrame
 
 def log_classification_report(log: DataFrame, declared: dict = SLOT_CLASSES) -> DataFrame:
     stats = log_class_stats(log, declared)
-    scored_models = summary_scores(stats, ["model"]).where(F.col("rows") > 0).select("model")
-    rep = report_rows(stats.join(scored_models, "model", "left_semi"), ["model"])
+    rep = report_rows(stats, ["model"])
     return rep.select("model", "row", "precision", "recall", "f1", F.col("support").cast("long").alias("support"))
 
 

@@ -62,7 +62,7 @@ def unmapped_labels(flows: DataFrame, label_col: str = TARGET) -> DataFrame:
 
 
 UNMAPPED_LABELS_SQL = (
-    "SELECT label, COUNT(*) AS n FROM (SELECT DISTINCT ON (source_file, line_no) * FROM flow_records) "
+    "SELECT label, COUNT(*) AS n FROM flow_records "
     "WHERE label IS NULL OR label NOT IN ("
     + ", ".join(f"'{k}'" for k in TAXONOMY)
     + ") GROUP BY label"
@@ -118,11 +118,6 @@ FROM (SELECT DISTINCT label AS label_name FROM flow_records WHERE label IS NOT N
 """
 
 
-def class_index(classes: list[str], spark) -> DataFrame:
-    """A label index over a declared class list."""
-    return spark.createDataFrame([(c, i) for i, c in enumerate(sorted(classes))], "label_name string, label_idx int")
-
-
 def encode_labels(flows: DataFrame, index: DataFrame, label_col: str = TARGET, keep=IDENTITY,
                   max_listed: int = 50) -> tuple[DataFrame, DataFrame]:
     """Replace labels by their index ids.

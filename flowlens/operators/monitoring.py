@@ -161,7 +161,7 @@ def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, blo
     Blocked prefix sums: totals per block of ``block_size`` sequence numbers
     are accumulated over the block table, then a window inside each block
     adds the event's own running sums.  No step orders the whole log in one
-    task.  ``carry`` (one row of ``event_totals``) adds the totals of events
+    task.  ``carry`` (one row of totals) adds the totals of events
     that precede all of ``valid``, as a stream does across micro-batches.
     """
     cols = [F.col("seq"), F.col("prediction"), F.col("confidence"),
@@ -205,13 +205,3 @@ def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, blo
         rate.alias("alert_rate"), *drifts,
         risk(F.col("prediction"), F.col("confidence"), rate).alias("risk"),
     )
-
-
-def event_totals(valid: DataFrame, n_drift: int = 5) -> DataFrame:
-    """One row of running-state totals: events, alerts, and finite sums and counts of the first features."""
-    aggs = [F.count(F.lit(1)).alias("t_n"), F.sum(is_alert(F.col("prediction")).cast("long")).alias("t_a")]
-    for i in range(1, n_drift + 1):
-        v = feature_value(i)
-        aggs.append(F.sum(F.coalesce(v, F.lit(0.0))).alias(f"t_s{i}"))
-        aggs.append(F.count(v).alias(f"t_c{i}"))
-    return valid.agg(*aggs)

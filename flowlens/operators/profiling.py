@@ -350,7 +350,7 @@ def approx_feature_quantiles(flows: DataFrame, features=FEATURES, accuracy: int
 
 
 def approx_distinct_per_column(flows: DataFrame, features=FEATURES, label_col: str = TARGET,
-                               rsd: float = 0.02) -> DataFrame:
+                               rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts of non-missing values, one row per column."""
     aggs = [
         F.approx_count_distinct(F.when(~is_missing(c), normalized(c)), rsd).alias(c) for c in features

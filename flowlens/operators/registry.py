@@ -50,13 +50,15 @@ class PromotionError(ValueError):
 
 
 def parsed(body: Column) -> Column:
-    """The body as a map of top-level keys to JSON text; null unless a JSON object."""
-    return F.from_json(body, "map<string,string>")
+    """The body as a map of top-level keys to JSON text; null unless a JSON object and nothing else."""
+    # As the only element of a list, text after the object makes the whole unreadable.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.try_element_at(listed, F.lit(1)))
 
 
 def number(text: Column) -> Column:
     """A finite double from JSON text (a number or numeric text), else null."""
-    v = text.try_cast("double")
+    v = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
     return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

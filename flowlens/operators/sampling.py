@@ -52,14 +52,15 @@ def ranked(df: DataFrame, group_cols, key_cols=IDENTITY, seed: int = DEFAULT_SEE
     (group, hash bucket) first; bucket sizes are read off those numbers, so the
     input is shuffled once and the small offsets table is joined back.
     Without ``n_buckets`` the largest group is counted first and buckets are
-    sized to hold about a million rows each.
+    sized to hold about a million rows each.  Buckets are ranges of the hash, so
+    the ranks do not depend on their number.
     """
     group_cols = list(group_cols)
     if n_buckets is None:
         largest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
         n_buckets = buckets_for(largest)
     hashed = df.withColumn("_h", hash_key(seed, purpose, key_cols)).withColumn(
-        "_b", F.coalesce(F.pmod(F.col("_h"), F.lit(n_buckets)), F.lit(0))
+        "_b", F.least(F.floor((F.col("_h") / F.lit(2.0**64) + 0.5) * n_buckets), F.lit(n_buckets - 1))
     )
     within = Window.partitionBy(*group_cols, "_b").orderBy("_h", *key_cols)
     numbered = hashed.withColumn("_rn", F.row_number().over(within))

@@ -108,7 +108,7 @@ def class_probabilities(log: DataFrame) -> DataFrame:
     """Top class of each probability map, its probability, the map total and consistency."""
     entries = F.filter(F.map_entries("probabilities"), lambda e: e["value"].isNotNull())
     ordered = F.array_sort(F.transform(entries, lambda e: F.struct((-e["value"]).alias("nv"), e["key"].alias("k"))))
-    top = F.element_at(ordered, 1)
+    top = F.try_element_at(ordered, F.lit(1))
     total = F.aggregate(F.map_values("probabilities"), F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     rows = log.where(F.col("probabilities").isNotNull()).select(
         "entry_id", "predicted", "confidence",

@@ -85,11 +85,6 @@ def dedup_rows(lines: DataFrame, features=FEATURES, label_col: str = TARGET) ->
     )
 
 
-def default_balanced_n(counts: dict, cap: int = 10000) -> int:
-    """Sample size when none is given: 10000, or half the smallest class if that is less."""
-    return max(1, min(cap, min(counts.values()) // 2))
-
-
 def build_binary_dataset(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = 10000, seed: int = 42,
                          features=FEATURES, label_col: str = TARGET) -> DataFrame:
     """Binarize, profile, deduplicate, draw n rows per class, shuffle and save.
@@ -98,8 +93,8 @@ def build_binary_dataset(spark: SparkSession, lines: DataFrame, out_dir: str, n:
     duplicate profile, class counts and the draw all read it.  The written
     rows keep their identity (the kept row of each duplicate group) and a
     seeded shuffle position.  A class with fewer than n distinct rows fails
-    the job before anything is sampled; ``n=None`` picks
-    ``default_balanced_n`` from the distinct class sizes.
+    the job before anything is sampled; ``n=None`` takes
+    all distinct rows of the smaller class.
     """
     binary = lines.withColumn(label_col, L.binary_label(F.col(label_col)))
     profiling.missing_value_profile(binary, features, label_col).write.parquet(_path(out_dir, "profile_missing"))
@@ -114,7 +109,7 @@ def build_binary_dataset(spark: SparkSession, lines: DataFrame, out_dir: str, n:
     )
     counts = sampling.class_counts(distinct_rows, label_col)
     if n is None:
-        n = default_balanced_n(counts)
+        n = min(counts.values())
     short = {c: k for c, k in counts.items() if k < n}
     if short:
         raise sampling.QuotaError(f"classes with fewer than {n} distinct rows: {short}")

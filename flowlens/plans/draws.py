@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import labels as L
 from flowlens.operators import sampling
-from flowlens.plans.datasets import default_balanced_n
 from flowlens.plans.sql_fragments import LINES, holdout_counts, FINAL_COUNTS
 from flowlens.schema import BENIGN, IDENTITY, TARGET
 from flowlens.sources import tables
@@ -26,10 +25,10 @@ def _final_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balanced_sample(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """Exactly n rows of each binary class, reproducibly."""
+    """Exactly n rows of each binary class, reproducibly; by default all rows of the smaller class."""
     lines = _binary_lines(spark, root)
     if n is None:
-        n = default_balanced_n(sampling.class_counts(lines, "binary_label"))
+        n = min(sampling.class_counts(lines, "binary_label").values())
     return sampling.balanced_sample(lines, "binary_label", n, seed=seed).select(*IDENTITY, "binary_label")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from flowlens.functions import labels as L
 from flowlens.operators import labels as ops
 from flowlens.plans.sql_fragments import LINES, GROUP_SQL
 from flowlens.schema import IDENTITY, TARGET
+from flowlens.session import new_work_dir
 from flowlens.sources import tables
 
 
@@ -18,8 +21,10 @@ def binarize_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_label_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Family and final class of every labelled row; rows without a label go to a quarantine table."""
     lines = tables.flow_lines(spark, root).select(*IDENTITY, TARGET)
-    return ops.map_label_taxonomy(lines).select(*IDENTITY, TARGET, "grouped_label", "final_label")
+    lines.where(F.col(TARGET).isNull()).write.parquet(os.path.join(new_work_dir(spark, "taxonomy"), "quarantine"))
+    return ops.map_label_taxonomy(lines.where(F.col(TARGET).isNotNull())).select(*IDENTITY, TARGET, "grouped_label", "final_label")
 
 
 def merge_rare_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +36,7 @@ def filter_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_labels(spark: SparkSession, root: str) -> DataFrame:
-    return ops.unmapped_labels(tables.flow_lines(spark, root))
+    return ops.unmapped_labels(tables.flow_rows(spark, root))
 
 
 def label_index(spark: SparkSession, root: str) -> DataFrame:

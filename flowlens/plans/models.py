@@ -217,16 +217,18 @@ def evaluate_promoted_model(spark: SparkSession, root: str, task: str = "multicl
     run_name, run_dir = promoted_run_dir(spark, root, task)
     bundle = training.load_bundle(spark, run_dir)
     data, classes, label_col = task_data(spark, root, task)
-    if list(FEATURES) != list(bundle.features):
+    known = {*FEATURES, *bundle.features}
+    if [c for c in data.columns if c in known] != list(bundle.features):
         raise training.BundleError("feature order differs from the bundle")
     if sorted(bundle.classes) != list(bundle.classes) or training.model_classes(bundle) != len(bundle.classes):
         raise training.BundleError("the model's classes differ from the bundle's label index")
+    report_dir = new_work_dir(spark, f"evaluation-{run_name}")
     test_ids = spark.read.parquet(os.path.join(run_dir, "test_rows")).select(*IDENTITY)
     test = data.join(test_ids, IDENTITY, "left_semi")
     pred = training.predict(bundle.model, test, bundle.classes).withColumn("_g", F.lit("test"))
     declared = evaluation.declared_table(spark, {"test": bundle.classes}, "_g")
     counts = evaluation.confusion_counts(pred, ["_g"], label_col, "predicted")
-    evaluation.dense_confusion(counts, declared, ["_g"]).write.parquet(os.path.join(run_dir, "promoted_test_confusion"))
+    evaluation.dense_confusion(counts, declared, ["_g"]).write.parquet(os.path.join(report_dir, "confusion"))
     stats = evaluation.class_stats(counts, declared, ["_g"])
     report = evaluation.report_rows(stats, ["_g"], observed_only=True)
     fpr = evaluation.benign_fpr(stats, ["_g"]).select(
@@ -240,8 +242,8 @@ def evaluate_promoted_model(spark: SparkSession, root: str, task: str = "multicl
         F.lit(None).cast("long").alias("support"),
     )
     out = report.select("row", "precision", "recall", "f1", F.col("support").cast("long").alias("support")).unionByName(fpr).unionByName(attack)
-    out.write.parquet(os.path.join(run_dir, "promoted_test_report"))
-    return spark.read.parquet(os.path.join(run_dir, "promoted_test_report"))
+    out.write.parquet(os.path.join(report_dir, "report"))
+    return spark.read.parquet(os.path.join(report_dir, "report"))
 
 
 # --- tuning ------------------------------------------------------------------------

@@ -19,13 +19,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "flowlens",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "flowlens",
                   driver_memory: str = "8g") -> SparkSession:
-    """A session with the settings the jobs expect (UTC, adaptive execution)."""
+    """A session with the settings the jobs expect (UTC, adaptive execution).
+
+    The number of shuffle partitions is left to the cluster unless it is given.
+    """
     builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -35,12 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     When the session names none (a local run or a test), a fresh local folder
-    is made and registered, so that later calls and checkpoints agree.
+    is made and registered, so that later calls and checkpoints agree.  On a
+    cluster a local folder would be lost to the other machines, so that fails.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         conf_dir = tempfile.mkdtemp(prefix="flowlens-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
     spark.sparkContext.setCheckpointDir(conf_dir)

@@ -86,15 +86,18 @@ def read_csv_shards(spark: SparkSession, path: str, features=FEATURES, target: s
 
 def ingest_flow_shards(spark: SparkSession, rows: DataFrame, table_path: str, features=FEATURES,
                        target: str = TARGET) -> DataFrame:
-    """Append shards not yet in the flow table, one row per (source_file, line_no).
+    """Append lines not yet in the flow table, one row per (source_file, line_no).
+
+    Lines are compared one by one, so a run that stopped halfway through a shard
+    is completed by the next.
 
     The schema is checked before anything is written.  Values are kept as
     delivered (NaN and infinities included).
     """
     typed = typed_rows(rows, features, target)
     if any(n.startswith("source_file=") for n in storage.child_names(spark, table_path)):
-        present = spark.read.parquet(table_path).select("source_file").distinct()
-        typed = typed.join(present, "source_file", "left_anti")
+        present = spark.read.parquet(table_path).select(*IDENTITY)
+        typed = typed.join(present, IDENTITY, "left_anti")
     typed.dropDuplicates(IDENTITY).write.mode("append").partitionBy("source_file").parquet(table_path)
     return read_flow_table(spark, table_path, features, target)
 

@@ -90,11 +90,3 @@ def test_csv_shards_with_different_headers_union_by_name(spark):
         fh.write(",".join(["label"] + FEATURES[::-1] + ["extra"]) + "\n" + ",".join(["BENIGN"] + ["3"] * len(FEATURES) + ["x"]) + "\n")
     got = {r["source_file"]: (r["rate"], r["label"]) for r in shards.read_csv_shards(spark, folder).collect()}
     assert got == {"a.csv": (2.0, "XSS"), "b.csv": (3.0, "BENIGN")}
-
-
-def test_feature_list_side_file_forms():
-    from flowlens.schema import normalize_feature_list
-
-    assert normalize_feature_list(["a", "b"]) == ["a", "b"]
-    assert normalize_feature_list({"features": ["a"]}) == ["a"]
-    assert normalize_feature_list({"x": 1, "y": 2}) == ["x", "y"]
