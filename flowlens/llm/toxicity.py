@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.words import plain_words
 from flowlens.sources.tables import read_table
 
-FEATURE_BITS = 24
+FEATURE_BITS = 22
 PREFIXES = (4, 5, 6, 7, 8)
 MAX_TRAINING_ROWS = 20_000  # labelled rows used to fit, drawn by a hash of their id
 PRIOR_TEXTS = 10.0  # texts of the usual mix that each feature's evidence starts from
@@ -96,11 +96,12 @@ class _Rows:
     """The chosen features of many texts, one after another."""
 
     def __init__(self, lists: list[np.ndarray], chosen: np.ndarray):
-        every = np.concatenate([*lists, np.empty(0, np.int32)])
-        row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        at = np.minimum(np.searchsorted(chosen, every), max(0, len(chosen) - 1))
-        known = chosen[at] == every if len(chosen) else np.zeros(len(every), bool)
-        self.feature, self.row, self.n, self.buckets = at[known], row[known], len(lists), len(chosen)
+        place = np.full(1 << FEATURE_BITS, -1, np.int32)
+        place[chosen] = np.arange(len(chosen))
+        known = [at[at >= 0] for at in (place[x] for x in lists)]  # one text at a time: most features are not chosen
+        self.feature = np.concatenate([*known, np.empty(0, np.int32)])
+        self.row = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in known])
+        self.n, self.buckets = len(lists), len(chosen)
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.feature], self.n)
