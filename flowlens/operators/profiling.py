@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowlens.functions.values import (
     finite_or_null,
-    is_finite,
     is_missing,
     normalized,
 )

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions import labels as L
-from flowlens.operators import sampling
 from flowlens.plans import datasets
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.session import new_work_dir

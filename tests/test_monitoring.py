@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import monitoring as M
-from flowlens.schema import FEATURES
 
 SCHEMA = "seq long, features array<double>, prediction string, confidence double"
 

@@ -1,7 +1,6 @@
 """Quota rules, exact draws and repeatable ranks."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowlens.operators import sampling
 
