@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
         seen = state
+
+
+def least_linked(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and column reaches through the links of a tile."""
+    top = np.iinfo(np.int64).max
+    rows, columns = left.copy(), right.copy()
+    while True:
+        new_rows = np.minimum(rows, np.where(links, columns[None, :], top).min(axis=1, initial=top))
+        new_columns = np.minimum(columns, np.where(links, new_rows[:, None], top).min(axis=0, initial=top))
+        if (new_rows == rows).all() and (new_columns == columns).all():
+            return rows, columns
+        rows, columns = new_rows, new_columns

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.components import connected_components
+from flowlens.llm.components import connected_components, least_linked
 from flowlens.llm.words import mix
 from flowlens.session import materialize
 from flowlens.sources.tables import read_table
@@ -100,18 +100,6 @@ def _first_meeting(left: np.ndarray, right: np.ndarray, cell: int) -> np.ndarray
     return held[0] @ held[1].T == 0
 
 
-def _least_linked(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each row and column reaches through the links of a tile."""
-    top = np.iinfo(np.int64).max
-    rows, columns = left.copy(), right.copy()
-    while True:
-        new_rows = np.minimum(rows, np.where(links, columns[None, :], top).min(axis=1, initial=top))
-        new_columns = np.minimum(columns, np.where(links, new_rows[:, None], top).min(axis=0, initial=top))
-        if (new_rows == rows).all() and (new_columns == columns).all():
-            return rows, columns
-        rows, columns = new_rows, new_columns
-
-
 def _tile_links(ids: np.ndarray, units: np.ndarray, cells: np.ndarray, left: np.ndarray, right: np.ndarray, cell: int,
                 similarity: float) -> list[np.ndarray]:
     """(vec_id, links, least id linked) of the rows of a tile that link and did not meet in an earlier cell."""
@@ -126,7 +114,7 @@ def _tile_links(ids: np.ndarray, units: np.ndarray, cells: np.ndarray, left: np.
         return []
     links, left, right = links[np.ix_(rows, columns)], left[rows], right[columns]
     links &= _first_meeting(np.stack(cells[left]), np.stack(cells[right]), cell)
-    least = _least_linked(links, ids[left], ids[right])
+    least = least_linked(links, ids[left], ids[right])
     found = [np.stack([ids[left], links.sum(axis=1), least[0]], axis=1)]
     if not same:
         found.append(np.stack([ids[right], links.sum(axis=0), least[1]], axis=1))

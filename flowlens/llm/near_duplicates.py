@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.components import connected_components
+from flowlens.llm.components import connected_components, least_linked
 from flowlens.llm.filters import filter_of, maybe_in
 from flowlens.llm.words import WindowHashes, mix, plain_words, word_hashes
 from flowlens.session import materialize
@@ -31,6 +31,10 @@ ROWS = 4  # draws per band: two texts of similarity 0.8 share no band once in 5,
 IDF_BITS = 18
 IDF_BUCKETS = 1 << IDF_BITS
 TABLE_BITS = 16
+TILE = 512  # texts of a crowded group compared with as many others in one task
+TILE_WORDS = 2000  # mean length above which a tile takes fewer texts
+BUNDLE_WORDS = 300_000  # words of small groups compared in one task
+ROUNDING = 1e-9
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -126,39 +130,133 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log(max(n, 1) / np.maximum(frequency.ravel(), 1)) / np.log(max(n, 2))).astype(np.float32)
 
 
-def _distances(pairs: DataFrame, docs: DataFrame, idf: Broadcast) -> DataFrame:
-    """(a, b, distance) of candidate pairs; only texts of candidates are shuffled."""
-    wanted = filter_of(pairs.selectExpr("explode(array(a, b)) as id").distinct().select(F.xxhash64("id").alias("id")))
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, text) of the documents named in the frame's one column, and of few others."""
+    wanted = filter_of(ids.toDF("id").distinct().select(F.xxhash64("id").alias("id")))
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.loc[maybe_in(wanted.value, batch["hash"].to_numpy(np.int64).view(np.uint64)), ["id", "text"]]
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("hash")).where("id is not null").mapInPandas(
+    return docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id").alias("hash")).where("id is not null").mapInPandas(
         candidates, "id long, text string")
 
+
+def _linked_pairs(pairs: DataFrame, docs: DataFrame, idf: Broadcast, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough; only texts of candidates are shuffled."""
+    texts = _texts_of(pairs.selectExpr("explode(array(a, b))"), docs)
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, bag = None, None
         for batch in batches:
-            distances = []
+            linked = []
             for a, left, right in zip(batch["a"], batch["left"], batch["right"], strict=True):
                 if a != last:
                     last, bag = a, weighted_bag(left, idf.value)
-                distances.append(1 - weighted_jaccard(bag, weighted_bag(right, idf.value)))
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "distance": distances})
+                linked.append(weighted_jaccard(bag, weighted_bag(right, idf.value)) >= similarity - ROUNDING)
+            yield batch.loc[np.array(linked, bool), ["a", "b"]]
 
     with_right = pairs.join(texts.selectExpr("id as b", "text as right"), "b")
     both = with_right.join(texts.selectExpr("id as a", "text as left"), "a").select("a", "b", "left", "right")
-    return both.mapInPandas(compare, "a long, b long, distance double")
-
-
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    return both.mapInPandas(compare, "a long, b long")
+
+
+def _flat_bags(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, element, weight) of all shingles of some texts; the second of two equal shingles is another element."""
+    rows, elements = [], []
+    for row, text in enumerate(texts):
+        values = np.sort(shingles(text))
+        place = np.arange(len(values))
+        rows.append(np.full(len(values), row))
+        elements.append((values, place - np.searchsorted(values, values)))
+    values = np.concatenate([e[0] for e in elements])
+    repeat = np.concatenate([e[1] for e in elements]).astype(np.uint64)
+    return np.concatenate(rows), values + repeat * np.uint64(0x9E3779B97F4A7C15), idf[_bucket(values)].astype(float)
+
+
+def linked_texts(left: list[str], right: list[str] | None, idf: np.ndarray, similarity: float) -> np.ndarray:
+    """Which texts of two lists are similar enough, for all pairs at once; a list is compared with itself if ``right`` is None."""
+    sides = [_flat_bags(left, idf)]
+    if right is None:
+        elements, counts = np.unique(sides[0][1], return_counts=True)
+        common = elements[counts > 1]
+        sides, sizes = sides * 2, (len(left), len(left))
+    else:
+        sides.append(_flat_bags(right, idf))
+        common = np.intersect1d(sides[0][1], sides[1][1])
+        sizes = (len(left), len(right))
+    totals = [np.bincount(rows, weights, size) for (rows, _, weights), size in zip(sides, sizes, strict=True)]
+    placed = []
+    for rows, elements, weights in sides:
+        order = np.argsort(elements)
+        order = order[np.isin(elements[order], common)]
+        placed.append((np.searchsorted(common, elements[order]), rows[order], weights[order]))
+    shared = np.zeros(sizes)
+    for begin in range(0, len(common), 4096):  # bounds memory for very long texts
+        blocks = []
+        for (at, rows, weights), size in zip(placed, sizes, strict=True):
+            part = slice(*np.searchsorted(at, [begin, begin + 4096]))
+            block = np.zeros((size, min(4096, len(common) - begin)))
+            block[rows[part], at[part] - begin] = np.sqrt(weights[part])
+            blocks.append(block)
+        shared += blocks[0] @ blocks[1].T
+    links = shared >= (similarity - ROUNDING) * (totals[0][:, None] + totals[1][None, :] - shared)
+    if right is None:
+        np.fill_diagonal(links, False)
+    return links
+
+
+def _links_in_tiles(stars: DataFrame, docs: DataFrame, idf: Broadcast, similarity: float, tile: int) -> DataFrame:
+    """Links (a, b) that join texts of a star; ``stars`` holds (leader, id, n_words, apart).
+
+    Texts of which neither is ``apart`` are linked already.  A large star is cut
+    into parts, and every two parts that may hold a new link meet in one tile.
+    """
+    limit = tile * TILE_WORDS
+    sizes = stars.groupBy("leader").agg(
+        F.count("*").alias("n"), F.sum("n_words").alias("all_words"), F.count_if("apart").alias("n_apart"),
+        F.sum(F.when(F.col("apart"), F.col("n_words")).otherwise(0)).alias("apart_words")).where("n > 1 and n_apart > 0")
+    small = (F.col("n") <= tile) & (F.col("all_words") <= limit)
+    parts = [F.ceil(F.greatest(F.col(n) / tile, F.col(words) / limit)).cast("int") for n, words in (
+        ("n_apart", "apart_words"), ("n_near", "near_words"))]
+    sizes = materialize(sizes.selectExpr("*", "n - n_apart as n_near", "all_words - apart_words as near_words").select(
+        "leader", small.alias("small"), "all_words", F.when(small, 1).otherwise(parts[0]).alias("apart_parts"),
+        F.when(small, 0).otherwise(parts[1]).alias("near_parts")), "stars")
+    bundles = int((sizes.where("small").agg(F.sum("all_words")).first()[0] or 0) // BUNDLE_WORDS + 1)
+
+    open_stars = stars.join(sizes, "leader").withColumn("apart", F.col("apart") | F.col("small"))
+    turn = F.xxhash64("id", "leader")
+    met = F.when(F.col("apart"), F.col("apart_parts") + F.col("near_parts")).otherwise(F.col("apart_parts"))
+    part = F.when(F.col("apart"), F.pmod(turn, "apart_parts")).otherwise(F.col("apart_parts") + F.pmod(turn, F.greatest("near_parts", F.lit(1))))
+    tiles = (open_stars.withColumn("part", part.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+             .select("id", "leader", "small", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+             .withColumn("bundle", F.when(F.col("small"), F.pmod(F.xxhash64("leader"), F.lit(bundles))).otherwise(F.xxhash64("leader", "low", "high"))))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), np.int64)]
+        for (_, low, high), rows in group.groupby(["leader", "low", "high"], sort=False):
+            sides = [rows[rows["part"] == part] for part in ((low,) if low == high else (low, high))]
+            if min(map(len, sides)) and len(rows) > 1:
+                ids = [side["id"].to_numpy(np.int64) for side in sides]
+                texts = [side["text"].tolist() for side in sides]
+                links = linked_texts(texts[0], texts[1] if low != high else None, idf.value, similarity)
+                least = least_linked(links, ids[0], ids[-1])
+                found += [np.stack([i, to], axis=1)[i != to] for i, to in zip(ids, least, strict=False)]
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    texts = _texts_of(open_stars.select("id"), docs)
+    return tiles.join(texts, "id").select("id", "leader", "part", "low", "high", "bundle", "text").groupBy("bundle").applyInPandas(
+        compare, "a long, b long")
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, tile: int = TILE) -> DataFrame:
     """``doc_id, class_id``: documents linked by a similarity of ``similarity`` or more share a class.
 
     The class is named for its smallest doc_id.  Texts with the same words are
     copies and are compared once.  A null text or one without words is a class of
     its own.  Rows with equal ids count as one document each time they are listed;
     rows with a null id are returned with a null class.  Other columns are not read.
+    Crowded groups are compared in tiles of ``tile`` by ``tile`` texts, spread over tasks.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -166,9 +264,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            digests, bands = [], []
+            digests, bands, sizes = [], [], []
             for text in batch["text"]:
                 words = plain_words(text)
+                sizes.append(len(words))
                 digests.append(xxhash.xxh3_128_digest(" ".join(words)) if words else None)
                 if words:
                     drawn = signature(*weighted_bag(text, idf.value)).reshape(BANDS, ROWS)
@@ -176,34 +275,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                     bands.append(mix((drawn * factors).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 else:
                     bands.append(None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": digests, "bands": bands})
-
-    signed = materialize(docs.mapInPandas(sign, "doc_id long, digest binary, bands array<long>"), "signatures")
-    texts = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    texts = texts.select("digest", F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands"))
-    members = texts.select("id", F.explode("bands").alias("band"))
-    order = F.struct(F.xxhash64("id", "band").alias("turn"), "id")
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": digests, "bands": bands, "n_words": sizes})
+
+    signed = materialize(docs.mapInPandas(sign, "doc_id long, digest binary, bands array<long>, n_words long"), "signatures")
+    texts = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(
+        F.min(F.struct("doc_id", "bands", "n_words")).alias("first"))
+    texts = texts.select("digest", F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands"), F.col("first.n_words").alias("n_words"))
+    members = texts.select("id", "n_words", F.explode("bands").alias("band"))
+    # A bucket's leader comes first in an order that all buckets share, so buckets of much the same texts form one star.
+    order = F.struct(F.xxhash64("id").alias("turn"), "id")
     buckets = members.groupBy("band").agg(F.min(order)["id"].alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(members.join(buckets, "band"), "candidates")
+    stars = materialize(members.join(buckets, "band").where("id != leader").select("leader", "id", "n_words").distinct(), "candidates")
 
-    # First each text is compared with the leader of each of its buckets, which links most groups ...
-    pairs = shared.where("id != leader").selectExpr("leader as a", "id as b").distinct()
-    compared = materialize(_distances(pairs, docs, idf), "compared")
-    links = compared.where(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
-    groups = connected_components(links)
+    # First each text is compared with the leaders of its stars, which links most groups ...
+    groups = connected_components(_linked_pairs(stars.selectExpr("leader as a", "id as b"), docs, idf, similarity))
 
-    # ... then texts that a bucket still holds in different groups, unless their distances from the leader rule a link out.
-    placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    # ... then with the texts of its stars that are in another group.
+    placed = (stars.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .join(groups.selectExpr("node as leader", "component as leading"), "leader", "left")
-              .join(compared.selectExpr("a as leader", "b as id", "distance"), ["leader", "id"], "left")
-              .selectExpr("band", "id", "coalesce(component, id) as part", "coalesce(leading, leader) as leading",
-                          "coalesce(distance, 0) as distance"))
-    apart = placed.where("part != leading").selectExpr("band", "id as a", "part as part_a", "distance as distance_a")
-    rest = (apart.join(placed, "band").where("part != part_a and distance > 0 and (part = leading or id > a)")
-            .where(F.abs(F.col("distance") - F.col("distance_a")) <= 1 - similarity + 1e-9)
-            .selectExpr("least(a, id) as a", "greatest(a, id) as b").distinct())
-    rest = materialize(rest.join(compared.select("a", "b"), ["a", "b"], "left_anti"), "rest")
-    more = _distances(rest, docs, idf).where(F.col("distance") <= 1 - similarity + 1e-9).select("a", "b")
+              .select("leader", "id", "n_words", F.coalesce(F.col("component") != F.col("leading"), F.lit(True)).alias("apart")))
+    more = _links_in_tiles(placed, docs, idf, similarity, tile)
     groups = connected_components(groups.select("node", "component").union(more))
 
     classes = texts.select("digest", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").selectExpr("digest", "coalesce(component, id) as class_id")

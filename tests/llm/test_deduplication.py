@@ -63,6 +63,29 @@ def test_near_duplicates_share_a_class(documents, words):
     assert got == Counter([(7, 3), (3, 3), (9, 3), (4, 4), (4, 4), (5, 5), (6, 6), (8, 2), (2, 2), (None, None), (10, 10)])
 
 
+def test_crowded_near_duplicates_equal_brute_force(documents, words):
+    draw, base = random.Random(3), words(120)
+    texts = []
+    for _ in range(70):  # edits at two places in three: neighbours link, most pairs do not
+        tokens = list(base)
+        for at in draw.sample([5, 30, 55, 80, 100], draw.randrange(4)):
+            tokens[at:at + 4] = words(4)
+        texts.append(" ".join(tokens + tokens[:draw.choice([0, 12])]))
+    table = documents(list(enumerate(texts)))
+    idf = near_duplicates.document_frequencies(table)
+    bags = [near_duplicates.weighted_bag(t, idf) for t in texts]
+    links = np.array([[a is not b and near_duplicates.weighted_jaccard(a, b) >= 0.8 for b in bags] for a in bags])
+    assert (near_duplicates.linked_texts(texts, None, idf, 0.8) == links).all()
+    assert (near_duplicates.linked_texts(texts[:30], texts[30:], idf, 0.8) == links[:30, 30:]).all()
+    group = np.arange(70)
+    for _ in range(70):
+        group = np.minimum(group, np.where(links, group, 999).min(axis=1))
+    assert 3 < len(set(group)) < 60
+    for tile in (512, 7):
+        got = near_duplicates.near_duplicate_classes(table, tile=tile).collect()
+        assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(group))
+
+
 def test_signatures_agree_as_often_as_texts_are_similar(words):
     tokens, idf = words(400), np.ones(near_duplicates.IDF_BUCKETS, np.float32)
     a = near_duplicates.weighted_bag(" ".join(tokens), idf)
