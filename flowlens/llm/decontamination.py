@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.words import mix, plain_words, word_hashes
+from flowlens.llm.words import mix, plain_word_hashes
 from flowlens.sources.tables import read_table
 
 # Together they hit every run of 13 words with two replaced, and nearly all runs of 15 with three.
@@ -48,7 +48,7 @@ class _Items:
 
     def __init__(self, rows: list[tuple[int | None, str]]):
         self.ids = [r[0] for r in rows]
-        self.words = [word_hashes(plain_words(r[1])) for r in rows]
+        self.words = [plain_word_hashes(r[1]) for r in rows]
         keys, items, places = [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)]
         for k, words in enumerate(self.words):
             for mask in range(len(_OFFSETS)):
@@ -88,7 +88,7 @@ def best_overlap(document: np.ndarray, item: np.ndarray, begin: int) -> tuple[in
 
 
 def _overlaps(items: _Items, text: str | None, min_overlap: int, min_identity: float) -> list[tuple]:
-    words = word_hashes(plain_words(text))
+    words = plain_word_hashes(text)
     best: dict[int, tuple] = {}
     for item, begin in sorted(items.hits(words)):
         first, length, matched = best_overlap(words, items.words[item], begin)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.components import connected_components, least_linked
 from flowlens.llm.filters import filter_of, maybe_in
-from flowlens.llm.words import WindowHashes, mix, plain_words, word_hashes
+from flowlens.llm.words import WindowHashes, mix, plain_word_hashes
 from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
@@ -37,18 +37,21 @@ BUNDLE_WORDS = 300_000  # words of small groups compared in one task
 ROUNDING = 1e-9
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Hashes of every run of five words, or of the whole text if it is shorter; none without words."""
-    words = plain_words(text)
-    return WindowHashes(word_hashes(words)).all(min(SHINGLE, len(words))) if words else np.empty(0, np.uint64)
+def shingles(words: np.ndarray) -> np.ndarray:
+    """Hashes of every run of five words, or of all words if they are fewer; none without words."""
+    return WindowHashes(words).all(min(SHINGLE, len(words))) if len(words) else words
 
 
-def weighted_bag(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def weigh(found: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles, ascending, and their TF-IDF weights."""
-    values, counts = np.unique(shingles(text), return_counts=True)
+    values, counts = np.unique(found, return_counts=True)
     return values, (counts * idf[_bucket(values)]).astype(np.float32)
 
 
+def weighted_bag(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return weigh(shingles(plain_word_hashes(text)), idf)
+
+
 def _bucket(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - IDF_BITS)).astype(np.int64)
 
@@ -101,8 +104,8 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
         counts, n = np.zeros(IDF_BUCKETS, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found = np.unique(_bucket(shingles(text)).astype(np.int32))
-                counts[found] += 1
+                found = _bucket(shingles(plain_word_hashes(text)))
+                counts[found] += 1  # once for each bucket, however often it occurs in the text
                 n += len(found) > 0
         for part, values in enumerate(np.split(counts, 64)):
             used = np.flatnonzero(values)
@@ -165,7 +168,7 @@ def _flat_bags(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """(row, element, weight) of all shingles of some texts; the second of two equal shingles is another element."""
     rows, elements = [], []
     for row, text in enumerate(texts):
-        values = np.sort(shingles(text))
+        values = np.sort(shingles(plain_word_hashes(text)))
         place = np.arange(len(values))
         rows.append(np.full(len(values), row))
         elements.append((values, place - np.searchsorted(values, values)))
@@ -266,11 +269,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, tile
         for batch in batches:
             digests, bands, sizes = [], [], []
             for text in batch["text"]:
-                words = plain_words(text)
+                words = plain_word_hashes(text)
                 sizes.append(len(words))
-                digests.append(xxhash.xxh3_128_digest(" ".join(words)) if words else None)
-                if words:
-                    drawn = signature(*weighted_bag(text, idf.value)).reshape(BANDS, ROWS)
+                digests.append(xxhash.xxh3_128_digest(words.tobytes()) if len(words) else None)
+                if len(words):
+                    drawn = signature(*weigh(shingles(words), idf.value)).reshape(BANDS, ROWS)
                     factors = mix(np.arange(11, 11 + ROWS, dtype=np.uint64)) | np.uint64(1)
                     bands.append(mix((drawn * factors).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 else:

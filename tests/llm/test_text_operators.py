@@ -10,6 +10,7 @@ import corpus_pipeline
 from flowlens.llm import decontamination, html_text, license_scan, mixing, toxicity, warc
 from flowlens.llm.license_texts import LICENSE_TEXTS
 from flowlens.sources.tables import read_table
+from flowlens.llm.words import plain_word_hashes, plain_words
 
 
 def test_benchmark_passages_are_found_despite_replaced_words(spark, documents, words):
@@ -103,3 +104,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, word
         docs = corpus_pipeline.materialize(stage(spark, docs, root), "stage")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_lines", "keys"]
     assert docs.count() == 32
+
+
+def test_word_hashes_follow_the_words():
+    texts = [None, "", " ", "One, two_2 ONE", "Ünï—x one \ud800two_2 日本 İ", "one " * 30000 + "x" * 90000 + "\tone", "é " * 70000]
+    hashes = {}
+    for text in texts:
+        found, words = plain_word_hashes(text).tolist(), plain_words(text)
+        assert len(found) == len(words)
+        assert all(hashes.setdefault(w, h) == h for w, h in zip(words, found, strict=True))
+    assert len(set(hashes.values())) == len(hashes) > 5
