@@ -1,8 +1,8 @@
 """Label operators: binary collapse, taxonomy mapping, label index and coding.
 
-The taxonomy and the label index are small lookup tables bounded by the label
-vocabulary, so lookups are literal map expressions or broadcast joins and the
-flow rows are never shuffled for them.
+The taxonomy is a small fixed table, so its lookups are literal map expressions.
+The label index is joined; adaptive execution broadcasts it once it has measured
+that it is small.
 """
 
 from __future__ import annotations
@@ -124,9 +124,8 @@ def encode_labels(flows: DataFrame, index: DataFrame, label_col: str = TARGET, k
 
     Returns the encoded rows (null labels left out) and a one-row report of the
     null labels.  Labels absent from the index fail the job, listed by name.
-    The index is bounded by the label vocabulary and is broadcast.
     """
-    idx = F.broadcast(index.select(F.col("label_name").alias("_l"), "label_idx"))
+    idx = index.select(F.col("label_name").alias("_l"), "label_idx")
     labelled = flows.where(F.col(label_col).isNotNull())
     missing = (
         labelled.select(label_col).distinct().join(idx, F.col(label_col) == F.col("_l"), "left_anti").limit(max_listed).collect()
@@ -140,7 +139,7 @@ def encode_labels(flows: DataFrame, index: DataFrame, label_col: str = TARGET, k
 
 def decode_labels(ids: DataFrame, index: DataFrame, id_col: str = "label_idx") -> DataFrame:
     """Add label_name from the index; an unknown id becomes its decimal text."""
-    idx = F.broadcast(index.select(F.col("label_idx").alias("_i"), F.col("label_name").alias("_n")))
+    idx = index.select(F.col("label_idx").alias("_i"), F.col("label_name").alias("_n"))
     return ids.join(idx, F.col(id_col) == F.col("_i"), "left").select(
         *ids.columns, F.coalesce(F.col("_n"), F.col(id_col).cast("string")).alias("label_name")
     )

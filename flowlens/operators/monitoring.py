@@ -22,8 +22,11 @@ DRIFT_THRESHOLD = 0.2
 
 
 def valid_events(events: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
-    """Each seq once, and only events with exactly ``n_features`` values."""
-    return events.dropDuplicates(["seq"]).where(F.size("features") == n_features)
+    """Each seq once, and only events with exactly ``n_features`` values.
+
+    The length is checked before the shuffle, which then leaves the values out unless they are used.
+    """
+    return events.where(F.size("features") == n_features).dropDuplicates(["seq"])
 
 
 def is_alert(prediction: Column, alert_label: str = ATTACK) -> Column:

@@ -10,10 +10,12 @@ All of this works on a table of (run_name, file_name, body, written_at) rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.session import shared_dir
 from flowlens.sources.run_files import registry_schema
 
 METRICS_FILE = "metrics.json"
@@ -223,6 +225,11 @@ def pin_run(runs: DataFrame, slot: str, run_name: str, model_name: str = TUNED_P
     return _registry_row(scored, slot, promoted_at)
 
 
+def registry_folder(spark: SparkSession) -> str:
+    """The one registry that all promotions of a shared folder append to."""
+    return os.path.join(shared_dir(spark), "serving_registry")
+
+
 def append_registry(row: DataFrame, registry_path: str) -> None:
     """Append promotion rows to the registry table (append-only history)."""
     row.select(*[f.name for f in registry_schema().fields]).write.mode("append").parquet(registry_path)

@@ -11,7 +11,7 @@ from flowlens.functions import labels as L
 from flowlens.operators import labels as ops
 from flowlens.plans.sql_fragments import LINES, GROUP_SQL
 from flowlens.schema import IDENTITY, TARGET
-from flowlens.session import new_work_dir
+from flowlens.session import materialize, new_work_dir
 from flowlens.sources import tables
 
 
@@ -44,14 +44,16 @@ def label_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
-    lines = tables.flow_lines(spark, root)
-    encoded, _ = ops.encode_labels(lines, ops.label_index(lines))
+    """Index id of every labelled row; the number of rows without a label goes to a report table."""
+    lines = materialize(tables.flow_lines(spark, root).select(*IDENTITY, TARGET), "labels")
+    encoded, report = ops.encode_labels(lines, ops.label_index(lines))
+    report.write.parquet(os.path.join(new_work_dir(spark, "encode_labels"), "null_labels"))
     return encoded
 
 
 def decode_labels(spark: SparkSession, root: str) -> DataFrame:
     """Decode the encoded labels back to names; this must give back each label."""
-    lines = tables.flow_lines(spark, root)
+    lines = materialize(tables.flow_lines(spark, root).select(*IDENTITY, TARGET), "labels")
     index = ops.label_index(lines)
     encoded, _ = ops.encode_labels(lines, index)
     return ops.decode_labels(encoded, index).select(*IDENTITY, "label_idx", "label_name")

@@ -158,7 +158,7 @@ def promoted_run_dir(spark: SparkSession, root: str, task: str) -> tuple[str, st
         winner = row.select("run_name").first()["run_name"]
         run_dir = os.path.join(_work(spark, "runs"), winner)
         training.load_bundle(spark, run_dir)
-        registry.append_registry(row, _work(spark, "registry"))
+        registry.append_registry(row, registry.registry_folder(spark))
         _RUNS[key] = (winner, run_dir)
     return _RUNS[key]
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators import registry
-from flowlens.session import new_work_dir
+from flowlens.plans import training
 from flowlens.sources import tables
 
 BINARY_CANDIDATES = ["logistic_regression_binary", "random_forest_binary"]
@@ -30,15 +32,16 @@ def best_tuned_run(spark: SparkSession, root: str) -> DataFrame:
     return registry.best_tuned_run(tables.run_metrics(spark, root)).select("run_name", "file_name", "macro_f1")
 
 
-def _record(spark: SparkSession, row: DataFrame) -> DataFrame:
-    path = new_work_dir(spark, "registry")
+def _record(spark: SparkSession, slot: str, row: DataFrame) -> DataFrame:
+    """Append the promotion to the registry and return the row that now serves the slot."""
+    path = registry.registry_folder(spark)
     registry.append_registry(row, path)
-    return registry.current_registry(spark, path)
+    return registry.current_registry(spark, path).where(F.col("slot") == slot)
 
 
 def promote_binary_champion(spark: SparkSession, root: str) -> DataFrame:
     row = registry.select_champion(tables.run_metrics(spark, root), "binary", BINARY_CANDIDATES, exact_names=False)
-    return _record(spark, row)
+    return _record(spark, "binary", row)
 
 
 def promote_grouped_champion(spark: SparkSession, root: str) -> DataFrame:
@@ -47,23 +50,28 @@ def promote_grouped_champion(spark: SparkSession, root: str) -> DataFrame:
         f1_keys=registry.PROMOTION_F1_KEYS + ["best_val_macro_f1"],
         acc_keys=registry.PROMOTION_ACC_KEYS + ["best_val_accuracy"],
     )
-    return _record(spark, row)
+    return _record(spark, "multiclass_best", row)
 
 
 def promote_fine_champion(spark: SparkSession, root: str) -> DataFrame:
     row = registry.select_champion(tables.run_metrics(spark, root), "class33", FINE_CANDIDATES, exact_names=True)
-    return _record(spark, row)
+    return _record(spark, "class33", row)
+
 
+def pin_grouped_mlp(spark: SparkSession, root: str, run_name: str | None = None, runs_dir: str | None = None) -> DataFrame:
+    """Pin a tuned network run to the neural slot; by default the best tuned run.
 
-def pin_grouped_mlp(spark: SparkSession, root: str, run_name: str | None = None) -> DataFrame:
-    """Pin a tuned network run to the neural slot; by default the best tuned run."""
+    ``runs_dir`` names the folder of runs trained here; the run must then have its whole bundle there.
+    """
     runs = tables.run_metrics(spark, root)
     if run_name is None:
         best = registry.best_tuned_run(runs).select("run_name").first()
         if best is None:
             raise registry.PromotionError("no tuned run to pin")
         run_name = best["run_name"]
-    return _record(spark, registry.pin_run(runs, "multiclass_nn", run_name))
+    if runs_dir is not None:
+        training.load_bundle(spark, os.path.join(runs_dir, run_name))
+    return _record(spark, "multiclass_nn", registry.pin_run(runs, "multiclass_nn", run_name))
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:

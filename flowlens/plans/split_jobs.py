@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from flowlens.functions.values import inf_to_null
 from flowlens.operators import features, splits
 from flowlens.plans.sql_fragments import LINES, finite, TRAIN_ROWS
 from flowlens.schema import FEATURES, IDENTITY, TARGET
-from flowlens.session import materialize
+from flowlens.session import materialize, new_work_dir
 from flowlens.sources import tables
 
 
@@ -35,12 +37,14 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_frozen_split(spark: SparkSession, root: str) -> DataFrame:
-    matched, _ = splits.apply_frozen_split(tables.split_assignments(spark, root), tables.flow_lines(spark, root))
+    """Flow rows of each split; the number of listings without a flow row goes to a report table."""
+    matched, unmatched = splits.apply_frozen_split(tables.split_assignments(spark, root), tables.flow_lines(spark, root))
+    unmatched.write.parquet(os.path.join(new_work_dir(spark, "apply_frozen_split"), "unmatched_listings"))
     return matched
 
 
 def _train_rows(spark: SparkSession, root: str) -> DataFrame:
-    matched = apply_frozen_split(spark, root)
+    matched, _ = splits.apply_frozen_split(tables.split_assignments(spark, root), tables.flow_lines(spark, root))
     return matched.where(F.col("split") == "train").select(*IDENTITY, *[inf_to_null(c).alias(c) for c in FEATURES], TARGET)
 
 

@@ -6,7 +6,7 @@ per-batch output folders: a batch appends its valid events to the event
 store, carries in the totals of all earlier events, and emits rows for every
 event from its smallest ``seq`` on.  The newest version of each event's row is
 the result, so late events re-emit only what they change and nothing is ever
-deleted.  A retried batch finds its folders complete and skips them.
+deleted.  A retried batch keeps what it had finished and writes the rest anew.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import types as T
 
 from flowlens.functions.frames import with_single_row
 from flowlens.operators import monitoring
-from flowlens.sources.storage import committed
 from flowlens.schema import FEATURES
+from flowlens.streaming import batches
+
+ROLL_UP = 50  # batches after which the totals of all earlier ones are summed up
 
 
 def event_schema() -> T.StructType:
@@ -93,41 +95,34 @@ def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame
     status = os.path.join(work, "status")
     base = baseline.persist()
     n_all = len(FEATURES)
-    stored_schema = event_schema().add("block", T.LongType())
-    all_batches_schema = event_schema().add("block", T.LongType()).add("batch_id", T.LongType())
+    sums = [F.sum(c).alias(c) for c in _total_names(n_all)]
+    stored_schema = event_schema().add("block", T.LongType()).add("batch_id", T.LongType())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        events_dir = os.path.join(store, f"batch_id={batch_id}")
-        totals_dir = os.path.join(totals_root, f"batch_id={batch_id}")
         block = F.floor(F.col("seq") / F.lit(block_size)).cast("long")
-        if not committed(spark_, events_dir):
-            batch.where(F.size("features") == n_features).withColumn("block", block).write.partitionBy("block").mode(
-                "errorifexists"
-            ).parquet(events_dir)
-        mine = spark_.read.schema(stored_schema).parquet(events_dir)
-        if not committed(spark_, totals_dir):
-            per_block = mine.groupBy("block").agg(*_total_aggs(n_all))
-            per_block.write.mode("errorifexists").parquet(totals_dir)
+        batches.write(batch.where(F.size("features") == n_features).withColumn("block", block), store, batch_id, "block")
+        mine = batches.read(spark_, store, batch_id, batch_id, stored_schema)
+        own_totals = mine.groupBy("block").agg(*_total_aggs(n_all))
+        since = batch_id - batch_id % ROLL_UP
+        if since == batch_id > 0:
+            earlier = batches.read(spark_, totals_root, batch_id - ROLL_UP, batch_id - 1).drop("batch_id")
+            own_totals = own_totals.unionByName(earlier).groupBy("block").agg(*sums)
+        batches.write(own_totals, totals_root, batch_id)
+        totals = batches.read(spark_, totals_root, since, batch_id)
         lo = mine.agg(F.min("seq")).first()[0]
         if lo is None:
-            return
-        lo_block = lo // block_size
-        stored = spark_.read.schema(all_batches_schema).parquet(store).where(
-            F.col("batch_id") <= batch_id
-        )
-        totals = spark_.read.parquet(totals_root).where(F.col("batch_id") <= batch_id)
-        before = totals.where(F.col("block") < lo_block).agg(*[F.sum(c).alias(c) for c in _total_names(n_all)])
-        same_block = stored.where((F.col("block") == lo_block) & (F.col("seq") < lo)).agg(*_total_aggs(n_all))
-        carry = before.unionByName(same_block).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _total_names(n_all)])
-        affected = stored.where((F.col("block") >= lo_block) & (F.col("seq") >= lo)).drop("batch_id", "block")
-        rows_dir = os.path.join(out, f"batch_id={batch_id}")
-        if not committed(spark_, rows_dir):
-            monitoring.running_monitor(affected, base, carry=carry, block_size=block_size).write.parquet(rows_dir)
-        status_dir = os.path.join(status, f"batch_id={batch_id}")
-        if not committed(spark_, status_dir):
-            all_totals = totals.agg(*[F.sum(c).alias(c) for c in _total_names(n_all)])
-            _status_from_totals(all_totals, base, n_all).write.parquet(status_dir)
+            rows = monitoring.running_monitor(mine, base)
+        else:
+            lo_block = lo // block_size
+            stored = batches.read(spark_, store, last=batch_id, schema=stored_schema)
+            before = totals.where(F.col("block") < lo_block).agg(*sums)
+            same_block = stored.where((F.col("block") == lo_block) & (F.col("seq") < lo)).agg(*_total_aggs(n_all))
+            carry = before.unionByName(same_block).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _total_names(n_all)])
+            affected = stored.where((F.col("block") >= lo_block) & (F.col("seq") >= lo))
+            rows = monitoring.running_monitor(affected, base, carry=carry, block_size=block_size)
+        batches.write(rows, out, batch_id)
+        batches.write(_status_from_totals(totals.agg(*sums), base, n_all), status, batch_id)
 
     query = (
         event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(process)
@@ -171,11 +166,12 @@ def _status_from_totals(totals: DataFrame, baseline: DataFrame, n: int) -> DataF
 
 def latest_monitor_rows(spark: SparkSession, out: str) -> DataFrame:
     """The newest emitted row of every event."""
-    rows = spark.read.parquet(out)
+    rows = batches.read(spark, out)
     newest = Window.partitionBy("seq").orderBy(F.desc("batch_id"))
     return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
 def latest_status(spark: SparkSession, work: str) -> DataFrame:
-    status = spark.read.parquet(os.path.join(work, "status"))
-    return status.where(F.col("batch_id") == status.agg(F.max("batch_id")).first()[0])
+    """Alert, spike and drift statuses after the newest finished batch."""
+    status = os.path.join(work, "status")
+    return batches.read(spark, status, first=max(batches.finished(spark, status)))

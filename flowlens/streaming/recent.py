@@ -16,19 +16,11 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.serving_log import RECENT_ENTRIES, recent_predictions, recent_summary
 from flowlens.session import new_work_dir
-from flowlens.sources.storage import child_names, committed
+from flowlens.streaming import batches
 
 STATE_COLUMNS = ["model", "entry_id", "logged_at", "row_index", "actual", "predicted", "confidence"]
 
 
-def _state_dirs(spark: SparkSession, state_root: str) -> list[int]:
-    ids = []
-    for name in child_names(spark, state_root):
-        if name.startswith("batch_id=") and committed(spark, os.path.join(state_root, name)):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def newest_per_model(entries: DataFrame, k: int = RECENT_ENTRIES) -> DataFrame:
     """At most k newest entries per model (by logged_at, then entry_id)."""
     newest = Window.partitionBy("model").orderBy(F.desc("logged_at"), F.desc("entry_id"))
@@ -41,14 +33,12 @@ def keep_recent(spark: SparkSession, landing: str, schema, state_root: str, chec
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        target = os.path.join(state_root, f"batch_id={batch_id}")
-        if committed(spark_, target):
-            return
         merged = batch.select(*STATE_COLUMNS)
-        previous = [b for b in _state_dirs(spark_, state_root) if b < batch_id]
+        previous = [b for b in batches.finished(spark_, state_root) if b < batch_id]
         if previous:
-            merged = merged.unionByName(spark_.read.parquet(os.path.join(state_root, f"batch_id={previous[-1]}")))
-        newest_per_model(merged, k).select(*STATE_COLUMNS).write.parquet(target)
+            state = batches.read(spark_, state_root, max(previous), batch_id - 1)
+            merged = merged.unionByName(state.select(*STATE_COLUMNS))
+        batches.write(newest_per_model(merged, k).select(*STATE_COLUMNS), state_root, batch_id)
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     query = (
@@ -62,12 +52,12 @@ def keep_recent(spark: SparkSession, landing: str, schema, state_root: str, chec
 
 
 def current_recent(spark: SparkSession, state_root: str, k: int = RECENT_ENTRIES) -> DataFrame:
-    """The newest k entries per model from the latest committed state."""
-    ids = _state_dirs(spark, state_root)
-    if not ids:
+    """The newest k entries per model from the latest finished state."""
+    done = batches.finished(spark, state_root)
+    if not done:
         schema = "model string, recency int, entry_id bigint, row_index bigint, actual string, predicted string, correct boolean, confidence double"
         return spark.createDataFrame([], schema)
-    return recent_predictions(spark.read.parquet(os.path.join(state_root, f"batch_id={ids[-1]}")), k)
+    return recent_predictions(batches.read(spark, state_root, first=max(done)), k)
 
 
 def current_summary(spark: SparkSession, state_root: str) -> DataFrame:

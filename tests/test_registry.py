@@ -44,6 +44,24 @@ def test_champion_ties_go_to_accuracy_then_declared_order(spark):
     assert [c["model_name"] for c in row["candidates"]] == ["lr", "rf"]
 
 
+def test_newest_promotion_serves_the_slot(spark, tmp_path):
+    path = str(tmp_path / "registry")
+    runs = _runs(spark, [("lr", "metrics.json", '{"val_macro_f1": 0.5}'), ("rf", "metrics.json", '{"val_macro_f1": 0.4}')])
+    for day, slot, name in [(1, "a", "lr"), (2, "a", "rf"), (1, "b", "lr")]:
+        row = R.select_champion(runs, slot, [name], exact_names=True, promoted_at=dt.datetime(2026, 1, day))
+        R.append_registry(row, path)
+    assert {(r["slot"], r["run_name"]) for r in R.current_registry(spark, path).collect()} == {("a", "rf"), ("b", "lr")}
+
+
+def test_pinned_run_needs_its_whole_bundle(spark, data_dir, tmp_path):
+    import os
+
+    from flowlens.plans import runs, training
+
+    with pytest.raises(training.BundleError):
+        runs.pin_grouped_mlp(spark, os.path.join(data_dir, "sf0.001"), runs_dir=str(tmp_path))
+
+
 def test_champion_fails_without_score_or_readable_file(spark):
     runs = _runs(spark, [("lr", "metrics.json", '{"val_accuracy": 0.8}'), ("rf", "metrics.json", "{")])
     with pytest.raises(R.PromotionError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import monitoring, serving_log
 from flowlens.sources import tables
-from flowlens.streaming import events, flows, recent
+from flowlens.streaming import batches, events, flows, recent
 
 
 def _land(df, folder, parts):
@@ -46,6 +46,36 @@ def test_recent_log_and_monitor_match_batch_after_restart(spark, data_dir):
     pd.testing.assert_frame_equal(g[w.columns], w)
 
 
+def test_batch_results_ignore_unfinished_attempts(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    stopped = os.path.join(root, "batch_id=0", "attempt=stopped")
+    spark.range(5).write.parquet(stopped)
+    os.rename(os.path.join(stopped, "_SUCCESS"), os.path.join(stopped, "_left"))  # as if the write had been stopped
+    assert batches.finished(spark, root) == {}
+    batches.write(spark.range(3), root, 0)
+    batches.write(spark.range(100), root, 0)  # a retry of a finished batch changes nothing
+    batches.write(spark.range(7), root, 1)
+    assert sorted(r["id"] for r in batches.read(spark, root, last=0).collect()) == [0, 1, 2]
+    assert batches.read(spark, root).groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 7)]
+
+
+def test_monitor_rolls_up_totals_and_takes_batches_without_valid_events(spark, monkeypatch):
+    monkeypatch.setattr(events, "ROLL_UP", 2)
+    work = tempfile.mkdtemp(prefix="rollup-")
+    landing = os.path.join(work, "landing")
+    base = spark.range(1).select(*[F.lit(0.0).alias(f"b{i}") for i in range(1, 40)])
+    # made-up events for the test: the first batch holds only a short feature list
+    waves = [[(9, 3)], [(4, 39), (5, 39)], [(1, 39)], [(7, 39), (4, 39)], [(2, 39)], [(8, 39)]]
+    for wave in waves:
+        rows = [(seq, None, [1.0] * n, "ATTACK" if seq % 2 else "BENIGN", 0.9) for seq, n in wave]
+        spark.createDataFrame(rows, events.event_schema()).coalesce(1).write.mode("append").parquet(landing)
+        got = events.monitor_events_stream(spark, landing, base, os.path.join(work, "m"), os.path.join(work, "c"), block_size=4)
+    rows = [(r["seq"], r["n_events"], r["n_alerts"]) for r in got.orderBy("seq").collect()]
+    assert rows == [(1, 1, 1), (2, 2, 1), (4, 3, 1), (5, 4, 2), (7, 5, 3), (8, 6, 3)]
+    status = events.latest_status(spark, os.path.join(work, "m")).first()
+    assert (status["events"], status["alerts"]) == (6, 3)
+
+
 def test_flow_replay_keeps_each_line_once(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     work = tempfile.mkdtemp(prefix="replay-")
