@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.words import plain_words
+from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 FEATURE_BITS = 22
@@ -88,7 +89,7 @@ def _training_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         for doc_id, text, toxic in zip(batch["doc_id"], batch["text"], batch["toxic"], strict=True):
             words = set(plain_words(text))
             other = swap_identities(words, xxhash.xxh3_64_intdigest(str(doc_id)))
-            rows.append((int(toxic), _encoded(words).tobytes(), None if other is None else _encoded(other).tobytes()))
+            rows.append((int(toxic), _encoded(words), None if other is None else _encoded(other)))
         yield pd.DataFrame(rows, columns=["toxic", "features", "swapped"])
 
 
@@ -114,6 +115,21 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def _odds_ratio(toxic, other, share: float):
+    """How much likelier a feature makes the toxic label, from the texts of each label that it occurs in."""
+    return (toxic + PRIOR_TEXTS * share) / (other + PRIOR_TEXTS * (1 - share)) * (1 - share) / share
+
+
+def _telling_features(texts: DataFrame) -> np.ndarray:
+    """Features with enough evidence to enter the model, counted over all training texts."""
+    n, toxic = texts.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.count("toxic").alias("texts"))
+    odds = F.ln(_odds_ratio(F.col("toxic"), F.col("texts") - F.col("toxic"), (toxic + 1) / (n + 2)))
+    telling = counts.where((F.col("texts") >= LEAST_TEXTS) & (F.abs(odds) >= LEAST_EVIDENCE))
+    return telling.select("feature").toArrow()["feature"].to_numpy()
+
+
 def _evidence(lists: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Features that tell the labels apart, and the log odds of each."""
     size = 1 << FEATURE_BITS
@@ -122,7 +138,7 @@ def _evidence(lists: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, n
         counts[int(label)][features] += 1
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     seen = np.flatnonzero(counts[0] + counts[1] >= LEAST_TEXTS)
-    odds = np.log((counts[1][seen] + PRIOR_TEXTS * share) / (counts[0][seen] + PRIOR_TEXTS * (1 - share)) * (1 - share) / share)
+    odds = np.log(_odds_ratio(counts[1][seen], counts[0][seen], share))
     kept = np.abs(odds) >= LEAST_EVIDENCE
     return seen[kept].astype(np.int32), odds[kept]
 
@@ -165,7 +181,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     drawn = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
     drawn = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # max_rows bounds what is broadcast
-    rows = drawn.mapInPandas(_training_features, "toxic int, features binary, swapped binary").collect()
+    texts = materialize(drawn.mapInPandas(_training_features, "toxic int, features array<int>, swapped array<int>"), "toxicity")
+    telling = docs.sparkSession.sparkContext.broadcast(_telling_features(texts))  # at most 2^FEATURE_BITS numbers
+
+    def keep_telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = np.zeros(1 << FEATURE_BITS, bool)
+        kept[telling.value] = True
+        for batch in batches:
+            for side in ("features", "swapped"):
+                batch[side] = [None if x is None else x[kept[x]].tobytes() for x in batch[side]]
+            yield batch
+
+    rows = texts.mapInPandas(keep_telling, "toxic int, features binary, swapped binary").collect()
     features = [np.frombuffer(r["features"], np.int32) for r in rows]
     swapped = [None if r["swapped"] is None else np.frombuffer(r["swapped"], np.int32) for r in rows]
     return fit(features, swapped, np.array([r["toxic"] for r in rows], float))
