@@ -247,70 +247,48 @@ def evaluate_promoted_model(spark: SparkSession, root: str, task: str = "multicl
 
 # --- tuning ------------------------------------------------------------------------
 
-GRID = {
-    "hidden_layers": [[64], [128], [128, 64], [256, 128]],
-    "activation": ["relu", "tanh"],
-    "alpha": [0.0001, 0.001, 0.01],
-    "learning_rate": [0.0005, 0.001, 0.01],
-    "batch_size": [128, 256],
-}
-
-
-def grid_settings() -> list[dict]:
-    keys = list(GRID)
-    return [dict(zip(keys, values)) for values in itertools.product(*[GRID[k] for k in keys])]
+HIDDEN_LAYERS = [[64], [128], [128, 64], [256, 128]]
+SOLVERS = [("l-bfgs", None), ("gd", 0.3)]  # with the step size, where the solver has one
 
 
-def mllib_config(setting: dict) -> tuple:
-    """The part of a setting that MLlib's network can express: the hidden layout."""
-    return tuple(setting["hidden_layers"])
+def _network(hidden: list[int], solver: str, step_size: float | None, iterations: int, **notes) -> training.ModelSpec:
+    """A network fitted in one go, without early stopping."""
+    return training.ModelSpec("mlp", {"hidden": hidden, "solver": solver, "step_size": step_size, "max_epochs": 1,
+                                      "iters_per_epoch": iterations, "seed": 42, **notes},
+                              class_weights=False, scale=True)
 
 
-def tune_mlp_grouped(spark: SparkSession, root: str, folds: int = 3, max_epochs: int = 150,
-                     parallelism: int = 4) -> DataFrame:
-    """Grid-search the network with stratified folds; refit the best on all train rows and record it.
+def search_mlp_grouped(spark: SparkSession, root: str, folds: int = 3, iterations: int = 150, parallelism: int = 4,
+                       layouts: list[list[int]] = HIDDEN_LAYERS, solvers: list[tuple] = SOLVERS) -> DataFrame:
+    """Score each network layout and solver on stratified folds; refit the best on all train rows and record it.
 
-    Settings that map to the same MLlib configuration share one fit per fold.
+    Every score is the mean over the setting's own fits, one per fold.
     """
     data, classes, label_col = task_data(spark, root, "multiclass")
     train = data.where(F.col("split") != "test").drop("split")
-    folded = sampling.stratified_kfold(train, label_col, folds)
-    folded = folded.persist()
-    settings = grid_settings()
-    configs = sorted({mllib_config(s) for s in settings})
-    jobs = [(cfg, f) for cfg in configs for f in range(folds)]
-
-    def run(job):
-        cfg, f = job
-        fit_rows = folded.where(F.col("fold") != f).drop("fold").withColumn("split", F.lit("train"))
-        held = folded.where(F.col("fold") == f).drop("fold")
-        spec = training.ModelSpec("mlp", {"hidden": list(cfg), "max_epochs": 1, "patience": 1,
-                                          "iters_per_epoch": max_epochs, "holdout": 0.1, "seed": 42},
-                                  class_weights=False, scale=True)
-        model, _ = training.fit_model(fit_rows, spec, label_col, classes)
+    folded = sampling.stratified_kfold(train, label_col, folds).persist()
+    settings = [(hidden, *solver) for hidden, solver in itertools.product(layouts, solvers)]
+
+    def fold_score(job) -> float:
+        setting, fold = job
+        fit_rows = folded.where(F.col("fold") != fold).drop("fold")
+        held = folded.where(F.col("fold") == fold).drop("fold")
+        model, _ = training.fit_model(fit_rows, _network(*setting, iterations), label_col, classes)
         pred = training.predict(model, held, classes).withColumn("_g", F.lit("fold"))
         declared = evaluation.declared_table(spark, {"fold": classes}, "_g")
         stats = evaluation.class_stats(evaluation.confusion_counts(pred, ["_g"], label_col, "predicted"), declared, ["_g"])
-        return cfg, f, evaluation.summary_scores(stats, ["_g"]).first()["macro_f1"] or 0.0
+        return evaluation.summary_scores(stats, ["_g"]).first()["macro_f1"] or 0.0
 
     with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
+        scores = list(pool.map(fold_score, itertools.product(settings, range(folds))))
     folded.unpersist()
-    mean = {cfg: sum(s for c, _, s in results if c == cfg) / folds for cfg in configs}
-    rows = [(s["hidden_layers"], s["activation"], s["alpha"], s["learning_rate"], s["batch_size"], mean[mllib_config(s)], i)
-            for i, s in enumerate(settings)]
-    ranked = sorted(rows, key=lambda r: (-r[5], r[6]))
-    rank = {r[6]: k + 1 for k, r in enumerate(ranked)}
+    means = [sum(scores[k * folds:(k + 1) * folds]) / folds for k in range(len(settings))]
+    order = sorted(range(len(settings)), key=lambda k: (-means[k], k))
     table = spark.createDataFrame(
-        [r[:6] + (rank[r[6]],) for r in rows],
-        "hidden_layers array<int>, activation string, alpha double, learning_rate double, batch_size int, "
-        "mean_macro_f1 double, rank int",
+        [(*settings[k], means[k], rank) for rank, k in enumerate(order, 1)],
+        "hidden_layers array<int>, solver string, step_size double, mean_macro_f1 double, rank int",
     )
-    best = settings[ranked[0][6]]
-    spec = training.ModelSpec("mlp", {"hidden": best["hidden_layers"], "max_epochs": 1, "patience": 1,
-                                      "iters_per_epoch": max_epochs, "holdout": 0.1, "seed": 42,
-                                      "grid_choice": best, "cv_macro_f1": ranked[0][5]},
-                              class_weights=False, scale=True)
+    spec = _network(*settings[order[0]], iterations, cv_macro_f1=means[order[0]])
     run = training.train_and_record(spark, data, spec, "multiclass", "multiclass_v1", label_col, classes,
                                     _work(spark, "runs"), RUN_PREFIXES[("mlp_tuned", "multiclass")])
     table.write.parquet(os.path.join(run.run_dir, "grid_results"))

@@ -134,7 +134,9 @@ def _mlp_fit(train_vec: DataFrame, spec: ModelSpec, n_classes: int, d: int):
     layers = [d, *p["hidden"], n_classes]
     if p["max_epochs"] <= 1:
         est = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol="label_idx", layers=layers,
-                                             maxIter=p["iters_per_epoch"], seed=p["seed"], solver="l-bfgs")
+                                             maxIter=p["iters_per_epoch"], seed=p["seed"], solver=p.get("solver", "l-bfgs"))
+        if p.get("step_size") is not None:
+            est = est.setStepSize(p["step_size"])
         return est.fit(train_vec), {"epochs_run": 1, "best_holdout_accuracy": None}
     train_vec = train_vec.withColumn("_strat", F.col("label_idx"))
     assigned, _, _ = sampling.stratified_holdout(train_vec, "_strat", p["holdout"], key_cols=IDENTITY, seed=p["seed"],

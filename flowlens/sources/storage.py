@@ -16,11 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a pattern with ``*`` wildcards."""
     fs, p = _fs_path(spark, pattern)

@@ -65,7 +65,7 @@ def test_monitor_rolls_up_totals_and_takes_batches_without_valid_events(spark, m
     landing = os.path.join(work, "landing")
     base = spark.range(1).select(*[F.lit(0.0).alias(f"b{i}") for i in range(1, 40)])
     # made-up events for the test: the first batch holds only a short feature list
-    waves = [[(9, 3)], [(4, 39), (5, 39)], [(1, 39)], [(7, 39), (4, 39)], [(2, 39)], [(8, 39)]]
+    waves = [[(9, 3)], [(4, 39), (5, 39), (8, 39)], [(1, 39)], [(7, 39), (4, 39), (2, 39)]]
     for wave in waves:
         rows = [(seq, None, [1.0] * n, "ATTACK" if seq % 2 else "BENIGN", 0.9) for seq, n in wave]
         spark.createDataFrame(rows, events.event_schema()).coalesce(1).write.mode("append").parquet(landing)
