@@ -1,6 +1,6 @@
 """Find benchmark passages in documents, even with some words replaced.
 
-Spaced seeds: a fixed mask of six word positions slides over both sides and skips
+Spaced seeds: a fixed mask of a few word positions slides over both sides and skips
 the positions between, so a replaced word there does not hide a match.  Equal
 hashes place a benchmark item beside the document; the words around are then
 compared one by one.
@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 from flowlens.llm.words import mix, plain_word_hashes
 from flowlens.sources.tables import read_table
 
-# Together they hit every run of 13 words with two replaced, and nearly all runs of 15 with three.
-MASKS = ("1010001111", "111001101", "101110101", "1011111")
-SHORT_MASK = "11111"  # only for items with fewer words than the longest mask
-LONGEST_MASK = 10
+# Together they hit every run of 13 or more words in which four of five match, wherever the others are.
+MASKS = ("1010001111", "111001101", "101110101", "1011111", "1001100111")
+SHORT_MASKS = ("1111", "10111", "11011", "11101")  # the same for items of 5 to 12 words
+SHORTEST_ITEM, SHORT_ITEM = 5, 13
 MIN_OVERLAP = 13
 MIN_IDENTITY = 0.8
 BLOCK_WORDS = 400_000  # benchmark words compared in one pass over the documents
 FILTER_BITS = 22
+ROUNDING = 1e-9
 
-_OFFSETS = [np.flatnonzero([c == "1" for c in m]) for m in (*MASKS, SHORT_MASK)]
+_OFFSETS = [np.flatnonzero([c == "1" for c in m]) for m in (*MASKS, *SHORT_MASKS)]
 _FACTORS = [mix(np.arange(1, len(o) + 1, dtype=np.uint64) * np.uint64(k + 3)) | np.uint64(1) for k, o in enumerate(_OFFSETS)]
 
 
@@ -49,11 +50,13 @@ class _Items:
     def __init__(self, rows: list[tuple[int | None, str]]):
         self.ids = [r[0] for r in rows]
         self.words = [plain_word_hashes(r[1]) for r in rows]
+        self.masks: set[int] = set()
         keys, items, places = [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)]
         for k, words in enumerate(self.words):
-            for mask in range(len(_OFFSETS)):
-                if mask == len(MASKS) and len(words) >= LONGEST_MASK:
-                    continue
+            if len(words) < SHORTEST_ITEM:
+                continue
+            for mask in range(len(MASKS)) if len(words) >= SHORT_ITEM else range(len(MASKS), len(_OFFSETS)):
+                self.masks.add(mask)
                 found = seed_hashes(words, mask)
                 keys.append(found)
                 items.append(np.full(len(found), k))
@@ -67,7 +70,7 @@ class _Items:
     def hits(self, words: np.ndarray) -> set[tuple[int, int]]:
         """(item, position in the document at which it would begin)."""
         found = set()
-        for mask in range(len(_OFFSETS)):
+        for mask in self.masks:
             seeds = seed_hashes(words, mask)
             at = np.flatnonzero(self.maybe[seeds >> np.uint64(64 - FILTER_BITS)])
             left, right = np.searchsorted(self.keys, seeds[at], "left"), np.searchsorted(self.keys, seeds[at], "right")
@@ -76,24 +79,32 @@ class _Items:
         return found
 
 
-def best_overlap(document: np.ndarray, item: np.ndarray, begin: int) -> tuple[int, int, int]:
-    """(first word, words, matching words) of the best run in which four of five words match, with the item at ``begin``."""
+def best_overlap(document: np.ndarray, item: np.ndarray, begin: int, min_identity: float = MIN_IDENTITY) -> tuple[int, int, int]:
+    """(first word, words, matching words) of the run with the most matching words, with the item at ``begin``.
+
+    At least ``min_identity`` of the run's words match, its first and last among them.
+    """
     low, high = max(0, begin), min(len(document), begin + len(item))
     same = document[low:high] == item[low - begin:high - begin]
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    start = int(np.argmin(total[:end + 1]))
-    return low + start, end - start, int(same[start:end].sum())
+    matched = np.concatenate([[0], np.cumsum(same)])
+    surplus = matched - min_identity * np.arange(len(matched))
+    # From each start, the last end at which the surplus is no lower.
+    highest_after = np.maximum.accumulate(surplus[::-1])[::-1]
+    ends = np.searchsorted(-highest_after, ROUNDING - surplus, "right") - 1
+    start = int(np.argmax(matched[ends] - matched[:len(ends)]))
+    inside = start + np.flatnonzero(same[start:ends[start]])
+    if not len(inside):
+        return low, 0, 0
+    return low + int(inside[0]), int(inside[-1] - inside[0]) + 1, len(inside)
 
 
 def _overlaps(items: _Items, text: str | None, min_overlap: int, min_identity: float) -> list[tuple]:
     words = plain_word_hashes(text)
     best: dict[int, tuple] = {}
     for item, begin in sorted(items.hits(words)):
-        first, length, matched = best_overlap(words, items.words[item], begin)
-        enough = min(min_overlap, int(np.ceil(min_identity * len(items.words[item]))))
-        if matched >= enough and matched >= min_identity * length and matched > best.get(item, (0, 0, 0))[2]:
+        first, length, matched = best_overlap(words, items.words[item], begin, min_identity)
+        enough = min(min_overlap, int(np.ceil(min_identity * len(items.words[item]) - ROUNDING)))
+        if matched >= enough and matched > best.get(item, (0, 0, 0))[2]:
             best[item] = (first, length, matched)
     return [(items.ids[k], *v) for k, v in best.items()]
 
@@ -104,7 +115,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_overlap:
 
     An overlap counts from ``min_overlap`` matching words, or from
     ``min_identity`` of an item shorter than that; ``min_identity`` of its words
-    must match.  Case and punctuation do not matter.  Items under five words are
+    must match.  All overlaps are found from a ``min_identity`` of 0.8; below it,
+    those without a seed in common are missed.  Case and punctuation do not matter.  Items under five words are
     too short to tell and are never found; nor are null or empty texts.  Repeated
     rows are compared one by one, null ids are kept, other columns are not read.
 

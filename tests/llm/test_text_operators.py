@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -24,6 +25,16 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, documents, w
         assert {(r["doc_id"], r["item_id"], r["first_word"], r["matched"]) for r in got} == {(1, 1, 50, 30), (2, 1, 9, 27), (6, 2, 3, 6), (None, 1, 0, 30)}
 
 
+@pytest.mark.parametrize("size,replaced", [(5, 1), (8, 1), (12, 2), (15, 1), (15, 2), (15, 3), (20, 3)])
+def test_replaced_words_hide_no_item_wherever_they_are(words, size, replaced):
+    item, around = words(size), words(8)
+    items = decontamination._Items([(1, " ".join(item))])
+    for places in combinations(range(size), replaced):
+        text = " ".join(around + ["new" if k in places else w for k, w in enumerate(item)] + around)
+        (_, first, length, matched), = decontamination._overlaps(items, text, decontamination.MIN_OVERLAP, decontamination.MIN_IDENTITY)
+        assert matched == size - replaced and 8 <= first and first + length <= 8 + size
+
+
 def test_licences_match_in_any_layout(spark, documents):
     mit = LICENSE_TEXTS["MIT"][0]
     loose = "Copyright (c) 2020 A. Person\n\n" + mit.upper().replace(" ", "  ").replace("LICENSE", "licence")
