@@ -39,14 +39,20 @@ BOILERPLATE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "subscription", "signup", "login", "share", "sharing", "social", "related", "recommended", "widget", "toolbar", "legal",
                "disclaimer", "copyright", "skip", "paywall", "alert", "header", "form", "search", "tags"}
 READER_COMMENTS = {"comment", "comments", "disqus", "respond", "replies", "reply", "discussion"}
+USUAL_IN_ARTICLE = {"header", "discussion"}  # name parts of an article as often as others
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+FEW_POINTS = 2.0  # less than two short blocks
 
 
 class _Node:
-    __slots__ = ("tag", "names", "parent", "dropped", "score", "chars", "linked", "holds_article")
+    __slots__ = ("tag", "names", "parent", "hidden", "dropped", "score", "chars", "linked", "holds_article", "in_article",
+                 "all_points", "all_chars", "all_linked")
 
     def __init__(self, tag: str, names: frozenset, parent: _Node | None):
         self.tag, self.names, self.parent = tag, names, parent
-        self.dropped, self.score, self.chars, self.linked, self.holds_article = False, 0.0, 0, 0, False
+        self.hidden, self.dropped, self.score, self.chars, self.linked, self.holds_article = False, False, 0.0, 0, 0, False
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
+        self.all_points, self.all_chars, self.all_linked = 0.0, 0, 0
 
 
 def _names(attributes: str) -> frozenset:
@@ -54,14 +60,6 @@ def _names(attributes: str) -> frozenset:
     return frozenset(re.findall("[a-z]+", _CAMEL.sub("-", values).lower()))
 
 
-def _inside(node: _Node | None, tags: set[str]) -> bool:
-    while node is not None:
-        if node.tag in tags:
-            return True
-        node = node.parent
-    return False
-
-
 def _blocks(page: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
     """Text blocks in page order, each with its element and the characters of links, and all elements."""
     root = _Node("", frozenset(), None)
@@ -126,7 +124,7 @@ def _blocks(page: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
         if tag in VOID:
             continue
         current = _Node(tag, _names(mark[3]) if mark[3].strip() else frozenset(), current)
-        current.dropped = bool(mark[3]) and _HIDDEN.search(mark[3]) is not None
+        current.hidden = bool(mark[3]) and _HIDDEN.search(mark[3]) is not None
         links += tag == "a"
         nodes.append(current)
     if at < len(page):
@@ -135,16 +133,41 @@ def _blocks(page: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
     return blocks, nodes
 
 
-def _drop_boilerplate(nodes: list[_Node]) -> None:
-    for node in reversed(nodes):  # children follow their parents
-        if node.parent is not None and (node.holds_article or node.tag in ("article", "main")) and not node.names & READER_COMMENTS:
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3.0)
+
+
+def _measure(blocks: list[tuple[_Node, str, int]], nodes: list[_Node]) -> None:
+    """Sum up the text that each element holds, and find those that hold an article."""
+    for owner, text, linked in blocks:
+        owner.all_points += _points(text)
+        owner.all_chars += len(text)
+        owner.all_linked += linked
+    for node in reversed(nodes[1:]):  # children follow their parents
+        node.parent.all_points += node.all_points
+        node.parent.all_chars += node.all_chars
+        node.parent.all_linked += node.all_linked
+        if (node.holds_article or node.tag in ("article", "main")) and not node.names & READER_COMMENTS:
             node.parent.holds_article = True
+
+
+def _named_boilerplate(node: _Node, trust_names: bool) -> bool:
+    """Whether the element's names tell that it is no part of an article; where they may mislead, its text must agree."""
+    names = node.names & (BOILERPLATE | PAGE_PARTS)
+    if trust_names and not node.in_article:
+        return bool(names)
+    if node.in_article:
+        names -= USUAL_IN_ARTICLE
+    return bool(names) and (node.all_linked * 2 > node.all_chars or node.all_points < FEW_POINTS and node.tag not in HEADINGS)
+
+
+def _drop_boilerplate(nodes: list[_Node], trust_names: bool) -> None:
     for node in nodes[1:]:
         frame = node.tag in ("html", "body", "main", "article") or node.holds_article
-        node.dropped |= (node.parent.dropped or bool(node.names & READER_COMMENTS) and node.tag not in ("html", "body", "main")
-                         and not node.holds_article or not frame and (
-            node.tag in NOT_ARTICLE or bool(node.names & (BOILERPLATE | PAGE_PARTS))
-            or node.tag == "header" and not _inside(node.parent, {"article", "main"})))
+        comments = node.names & READER_COMMENTS - (USUAL_IN_ARTICLE if node.in_article else set())
+        node.dropped = (node.hidden or node.parent.dropped or bool(comments) and node.tag not in ("html", "body", "main")
+                        and not node.holds_article or not frame and (
+            node.tag in NOT_ARTICLE or _named_boilerplate(node, trust_names) or node.tag == "header" and not node.in_article))
 
 
 def main_text(page: str | None) -> str:
@@ -152,12 +175,16 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     blocks, nodes = _blocks(page)
-    _drop_boilerplate(nodes)
-    blocks = [b for b in blocks if not b[0].dropped]
+    _measure(blocks, nodes)
+    for trust_names in (True, False):  # names may mislead if they leave nothing
+        _drop_boilerplate(nodes, trust_names)
+        if left := [b for b in blocks if not b[0].dropped]:
+            break
+    blocks = left
     for owner, text, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3.0)
-        is_text = owner.tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "li")
-        holder = owner if owner.tag not in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td") else owner.parent
+        points = _points(text)
+        is_text = owner.tag not in HEADINGS and owner.tag != "li"
+        holder = owner if owner.tag not in HEADINGS | {"p", "pre", "blockquote", "li", "td"} else owner.parent
         share = 1.0
         while holder is not None:
             holder.score += points * share * (1.0 if is_text else 0.3)

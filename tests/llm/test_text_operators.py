@@ -51,6 +51,13 @@ def test_licences_match_in_any_layout(spark, documents):
      "<div class=comments><p>Nice, very nice, I agree, truly, with, all.</p></div>", "A first paragraph, long enough, to count.\nB."),
     ("<script>if (a<b) x='<p>no</p>'</script><p>Text.</p><!-- <p>no</p> --><style>p{}</style>", "Text."),
     ("<article><p>unclosed <a href='x'>link", "unclosed link"),
+    ("<article><header class='entry-header'><h1>Title</h1></header><h2 class='section-header'>Part</h2><p>One.</p><section class='related-work'>"
+     "<h2>Related work</h2><p>Others, too.</p></section><section id=discussion><p>So, it works.</p></section><div class='share'>Share this</div>"
+     "<ul class='related'><li><a href=1>More, and more, to read</a><li><a href=2>Again, more</a></ul></article>",
+     "Title\nPart\nOne.\nRelated work\nOthers, too.\nSo, it works."),
+    ("<div class='nav'><a href=1>Home</a></div><div class='side-by-side'><h1>Title</h1><p>A text, of some length, in a container.</p></div>",
+     "Title\nA text, of some length, in a container."),
+    ("<div class='nav'><a href=1>Home</a></div>", ""),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
