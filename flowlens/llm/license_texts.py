@@ -1,4 +1,10 @@
-"""Known licence texts and one-line licence notices, by SPDX identifier."""
+"""Known licence texts and licence notices, by SPDX identifier.
+
+The longer licences are files in ``licenses``, each named for its identifier.
+"""
+
+import re
+from importlib.resources import files
 
 _MIT_TERMS = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -87,3 +93,41 @@ LICENSE_TEXTS = {
     ],
     "Zlib": [_ZLIB, "zlib License\n\n" + _ZLIB, "SPDX-License-Identifier: Zlib"],
 }
+
+_NOTICES = {
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC0-1.0": ["Licensed under CC0 1.0."],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Licensed under the Mozilla Public License, version 2.0.",
+    ],
+}
+
+
+def _unwrapped(text: str) -> str:
+    """The text with each paragraph on one line; copyright lines stay apart."""
+    return re.sub(r"(?m)^(?![ \t]*Copyright \(C\))(.*\S)[ \t]*\n(?=[ \t]*\S)(?![ \t]*Copyright \(C\))", r"\1 ", text)
+
+
+def _usual_forms(text: str) -> list[str]:
+    """The whole text and its terms alone, wrapped or not, with either kind of link."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    forms = [text, terms, terms + end] if end else [text]
+    forms += [_unwrapped(form) for form in forms]
+    return [form.replace(f"{old}://", f"{new}://") for form in forms for old, new in (("https", "http"), ("http", "https"))]
+
+
+for _name, _texts in _NOTICES.items():
+    LICENSE_TEXTS.setdefault(_name, []).extend([*_texts, *(form.replace("http://", "https://") for form in _texts if "http://" in form)])
+for _file in sorted(files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name):
+    LICENSE_TEXTS.setdefault(_file.name.removesuffix(".txt"), []).extend(_usual_forms(_file.read_text("utf-8")))
+for _name in ("AGPL-3.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "GFDL-1.2", "GFDL-1.3"):
+    LICENSE_TEXTS[_name] = LICENSE_TEXTS.get(_name, []) + [f"SPDX-License-Identifier: {_name}{end}" for end in ("", "-only", "-or-later", "+")]
+for _name in ("Artistic-1.0-Perl", "CC-BY-SA-4.0", "CC0-1.0", "MPL-1.1", "MPL-2.0"):
+    LICENSE_TEXTS[_name].append(f"SPDX-License-Identifier: {_name}")

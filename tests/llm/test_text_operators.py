@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from importlib.resources import files
 from itertools import combinations
 
 import numpy as np
@@ -44,6 +45,15 @@ def test_licences_match_in_any_layout(spark, documents):
     assert {tuple(r) for r in got} == {(1, None, "MIT"), (2, 2, "Apache-2.0"), (7, 1, "MIT")}
 
 
+def test_whole_licences_are_found(spark, documents):
+    folder = files("flowlens.llm").joinpath("licenses")
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    whole = [folder.joinpath(f"{name}.txt").read_text("utf-8") for name in names]
+    terms = whole[0].partition("   APPENDIX")[0]
+    got = license_scan.scan_licenses(documents([*enumerate(whole), (90, terms), (91, whole[3][:9000])]), license_scan.known_digests(spark))
+    assert {(r["doc_id"], r["license"]) for r in got.where("line is null").collect()} == {*enumerate(names), (90, "Apache-2.0")}
+
+
 @pytest.mark.parametrize("page,text", [
     (None, ""), ("", ""), ("<html><body></body></html>", ""),
     ("<nav><a href=1>Home</a></nav><article><h1>Title</h1><p>One &amp; <b>two</b>,\n three.<p>Four.</article><footer>end</footer>", "Title\nOne & two, three.\nFour."),
