@@ -98,7 +98,12 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """IDF by hash bucket over all texts; the table has a fixed size at any input size."""
+    """IDF by hash bucket over all texts: from 2 for a shingle of hardly any text down to 1 for one that all texts hold.
+
+    It depends only on the share of texts that hold the shingle, so a pair is as
+    similar in a large table as in a small one.  Shingles that share a bucket add
+    about the same small share at any input size, so the table's size is fixed.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, n = np.zeros(IDF_BUCKETS, np.int64), 0
@@ -130,7 +135,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     for row in parts.toLocalIterator():
         frequency[row["part"]] = np.frombuffer(row["counts"], np.int64)
         n += row["n"]
-    return (1 + np.log(max(n, 1) / np.maximum(frequency.ravel(), 1)) / np.log(max(n, 2))).astype(np.float32)
+    return (2 - np.log2(1 + frequency.ravel() / max(n, 1))).astype(np.float32)
 
 
 def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:

@@ -86,6 +86,15 @@ def test_crowded_near_duplicates_equal_brute_force(documents, words):
         assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(group))
 
 
+def test_near_copies_link_however_many_there_are(documents, words):
+    base = words(204)
+    rows = [(i, " ".join(base + words(17) if i < 10 else words(200))) for i in range(30)]
+    got = near_duplicates.near_duplicate_classes(documents(rows)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: 0 if i < 10 else i for i in range(30)}
+    weights = [near_duplicates.document_frequencies(documents(rows * times)) for times in (1, 20)]
+    assert np.allclose(*weights)
+
+
 def test_signatures_agree_as_often_as_texts_are_similar(words):
     tokens, idf = words(400), np.ones(near_duplicates.IDF_BUCKETS, np.float32)
     a = near_duplicates.weighted_bag(" ".join(tokens), idf)
