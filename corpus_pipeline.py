@@ -19,8 +19,14 @@ from flowlens.sources.tables import read_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the classifier scores below one half."""
+    """Documents that the classifier scores below one half.
+
+    All documents stay if the labels of documents are not of both kinds, as when
+    there are none: the classifier then has nothing to tell them apart by.
+    """
     model = train_toxicity(docs, read_table(spark, root, "labels"))
+    if model.kinds < 2:
+        return docs
     return docs.where(toxicity_of(F.col("text"), model) < 0.5)
 
 

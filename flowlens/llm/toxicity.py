@@ -51,6 +51,7 @@ class ToxicityModel:
     features: np.ndarray  # sorted hashes of the features that count
     weights: np.ndarray
     bias: float
+    kinds: int = 2  # different labels among the training texts; from fewer than two, nothing can be told
 
 
 class _WordFeatures(dict):
@@ -151,7 +152,7 @@ def fit(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.
     stay small.  Adam, all rows in each step.
     """
     if not len(toxic):
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0), 0.0)
+        return ToxicityModel(np.empty(0, np.int32), np.empty(0), 0.0, kinds=0)
     chosen, odds = _evidence(features, toxic)
     rows = _Rows(features, chosen)
     paired = np.flatnonzero([s is not None for s in swapped])
@@ -170,7 +171,7 @@ def fit(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(chosen, w[:-1] * odds, float(w[-1]))
+    return ToxicityModel(chosen, w[:-1] * odds, float(w[-1]), kinds=len(np.unique(toxic)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:

@@ -134,6 +134,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, word
     assert docs.count() == 32
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None)], [(999, 1)], [(1, 1), (2, 1)]])
+def test_no_document_is_rejected_without_usable_labels(spark, documents, words, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents([(i, " ".join(words(20))) for i in range(5)] + [(None, None)])
+    assert corpus_pipeline.reject_toxic(spark, docs, str(tmp_path)).count() == 6
+
+
 def test_word_hashes_follow_the_words():
     texts = [None, "", " ", "One, two_2 ONE", "Ünï—x one \ud800two_2 日本 İ", "one " * 30000 + "x" * 90000 + "\tone", "é " * 70000]
     hashes = {}
