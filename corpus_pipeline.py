@@ -6,7 +6,7 @@ and read back before the next stage.  All but the last keep the columns of ``doc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.decontamination import find_benchmark_passages
@@ -18,6 +18,12 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame, *order: Column) -> DataFrame:
+    """Each document as ``doc``, with a ``row`` number of its own that rises in the given order; ids may repeat or be null."""
+    docs = docs.orderBy(*order) if order else docs
+    return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier scores below one half.
 
@@ -37,15 +43,18 @@ def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    copies = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each near-duplicate class: that with the smallest id, or any with a null id if there is no other."""
+    rows = _numbered(docs, F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without benchmark passages."""
-    leaks = find_benchmark_passages(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = _numbered(docs)
+    leaks = find_benchmark_passages(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, root, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

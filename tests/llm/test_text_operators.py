@@ -1,7 +1,7 @@
 """Decontamination, licences, page text, archives, toxicity, mixing and the whole pipeline."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from importlib.resources import files
 from itertools import combinations
 
@@ -141,6 +141,16 @@ def test_no_document_is_rejected_without_usable_labels(spark, documents, words,
     assert corpus_pipeline.reject_toxic(spark, docs, str(tmp_path)).count() == 6
 
 
+def test_copies_and_leaks_go_row_by_row(spark, documents, words, tmp_path):
+    a, b, c, leak = (" ".join(words(40)) for _ in range(4))
+    docs = documents([(1, a), (2, a), (2, b), (3, c), (3, c), (None, leak), (None, leak), (None, a), (4, None)])
+    once = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"]) for r in once.collect()) == Counter([(1, a), (2, b), (3, c), (None, leak), (4, None)])
+    spark.createDataFrame([(1, leak), (2, b)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter((r["doc_id"], r["text"]) for r in clean.collect()) == Counter([(1, a), (2, a), (3, c), (3, c), (None, a), (4, None)])
+
+
 def test_word_hashes_follow_the_words():
     texts = [None, "", " ", "One, two_2 ONE", "Ünï—x one \ud800two_2 日本 İ", "one " * 30000 + "x" * 90000 + "\tone", "é " * 70000]
     hashes = {}
