@@ -1,7 +1,7 @@
 """Turn raw documents into a training mix: filter, clean, deduplicate, decontaminate and weigh.
 
 Each stage takes (spark, docs, tables folder) and returns a DataFrame, which is written
-and read back before the next stage.  All but the last keep the columns of ``documents``.
+and read back before the next stage.  All keep the columns of ``documents``; the last adds some.
 """
 
 from __future__ import annotations
@@ -58,8 +58,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Words that the mix takes from each document."""
-    return mix_sources(docs)
+    """The documents in the mix, with all their columns and the words ``taken`` from each.
+
+    A document of which more words are taken than its ``size`` is repeated.
+    """
+    rows = _numbered(docs)
+    mix = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), carry=("row",)).where("taken > 0")
+    added = mix.select("row", "size", "source_size", "target", "taken")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added.columns[1:]]
+    return rows.join(added, "row").select(*kept, *added.columns[1:])
 
 
 STAGES = [

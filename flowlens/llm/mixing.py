@@ -58,18 +58,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = MAX_EPOCHS,
-                quality: Column | None = None, seed: int = 42) -> DataFrame:
+                quality: Column | None = None, seed: int = 42, carry: tuple[str, ...] = ()) -> DataFrame:
     """How many words a mix takes from each document: ``doc_id, source, size, source_size, target, taken``.
 
     Reads ``doc_id``, ``source`` and ``text``; other columns are not read unless
-    ``quality`` (a positive weight) names them.  ``taken`` is the document's size
+    ``quality`` (a positive weight) names them or ``carry`` lists them to be returned too.  ``taken`` is the document's size
     times the epochs it appears in; the document at which the source's budget
     ends is taken up to there.  A null text has size 0 and is never taken; a null
     source is a source; rows with equal ids are separate documents.  The draw depends on ``seed`` and the ids only.
     """
     quality = text_quality(F.col("text")) if quality is None else quality
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), quality.alias("quality"))
+    sized = (docs.select(*carry, "doc_id", "source", word_count(F.col("text")).alias("size"), quality.alias("quality"))
              .withColumn("key", -F.log(uniform) / F.col("quality")).drop("quality")
              .withColumn("slice", F.floor((1 - F.exp(-F.col("key") / 2)) * SLICES)))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-9)
     rest = F.col("target") - epochs * F.col("source_size")
     drawn = F.greatest(F.lit(0), F.least(F.col("size"), F.round(rest - F.col("offset") - F.col("before"))))
-    return placed.select("doc_id", "source", "size", "source_size", F.col("target").cast("double").alias("target"),
+    return placed.select(*carry, "doc_id", "source", "size", "source_size", F.col("target").cast("double").alias("target"),
                          (F.col("size") * epochs + drawn).cast("long").alias("taken"))
 
 

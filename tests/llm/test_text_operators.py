@@ -151,6 +151,13 @@ def test_copies_and_leaks_go_row_by_row(spark, documents, words, tmp_path):
     assert Counter((r["doc_id"], r["text"]) for r in clean.collect()) == Counter([(1, a), (2, a), (3, c), (3, c), (None, a), (4, None)])
 
 
+def test_mix_holds_the_texts(spark, documents):
+    rows = [(i, f"w{i} " * 10) for i in range(5)] + [(1, "other words"), (None, "x"), (9, None)]
+    got = corpus_pipeline.weigh_sources(spark, documents(rows), "")
+    assert {"text", "lang", "source", "keys", "size", "taken"} <= set(got.columns)
+    assert Counter((r["doc_id"], r["text"]) for r in got.where("taken > 0").collect()) == Counter(rows[:-1]) and got.count() == 7
+
+
 def test_word_hashes_follow_the_words():
     texts = [None, "", " ", "One, two_2 ONE", "Ünï—x one \ud800two_2 日本 İ", "one " * 30000 + "x" * 90000 + "\tone", "é " * 70000]
     hashes = {}
