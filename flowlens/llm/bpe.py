@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +24,8 @@ from tokenizers import Tokenizer
 from flowlens.sources.tables import read_table
 
 PIECE = 1 << 20  # characters split at once; bounds memory for very long texts
-REMEMBERED = 1 << 19  # runs between spaces whose tokens a task remembers
+REMEMBERED = 1 << 18  # words, pairs of tokens and runs between spaces that a task remembers
+ROWS = 1000  # rows encoded at once
 LAST = 1 << 10  # added to the code of a word's last symbol, which has tokens of its own
 NEVER = 1 << 60
 
@@ -41,10 +44,9 @@ class Vocabulary:
             self.ranks[ids[left], ids[right]] = rank
             self.halves[ids[left + right]] = rank, ids[left], ids[right]
         self.tokens = {s: ids[token] for token, s in symbols.items()}
-        self.sizes = {token: len(s) for s, token in self.tokens.items()}
-        self.longest = max(self.sizes.values())
+        self.longest = max(map(len, self.tokens))
         self.ends_words = bool(suffix)
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self.met: dict[tuple[int, int], bool] = {}  # answers of can_meet
 
     def _edge(self, token: int, side: int) -> Iterator[tuple[int, int]]:
         """The tokens that are at one edge of a token while it is being made, with the merge that ends each."""
@@ -57,13 +59,12 @@ class Vocabulary:
 
     def can_meet(self, left: int, right: int) -> bool:
         """Whether two tokens can follow each other: no merge across their border comes before those that made them."""
-        if (known := self._neighbours.get((left, right))) is None:
-            ends = list(self._edge(left, 2))
-            known = not any((rank := self.ranks.get((a, b))) is not None and rank < a_until and rank <= b_until
-                            for b, b_until in self._edge(right, 1) for a, a_until in ends)
-            if len(self._neighbours) > REMEMBERED:
-                self._neighbours.clear()
-            self._neighbours[left, right] = known
+        if len(self.met) > REMEMBERED:
+            self.met.clear()
+        ends = list(self._edge(left, 2))
+        known = self.met[left, right] = not any(
+            (rank := self.ranks.get((a, b))) is not None and rank < a_until and rank <= b_until
+            for b, b_until in self._edge(right, 1) for a, a_until in ends)
         return known
 
 
@@ -78,26 +79,42 @@ class WordTrie:
             size = min(len(before), len(word))
             self.shared[k] = next((i for i in range(size) if before[i] != word[i]), size)
 
-    def encode(self, vocabulary: Vocabulary) -> dict[str, list[int]]:
-        """The tokens of each word.  Every node of the trie is visited once, to find its last token."""
-        tokens, longest, can_meet = vocabulary.tokens, vocabulary.longest, vocabulary.can_meet
-        encoded, path = {}, []  # the last token of each prefix on the way to the current node
+    def encode(self, vocabulary: Vocabulary) -> Iterator[tuple[str, list[int]]]:
+        """Each word and its tokens.  Every node of the trie is visited once, to find its last token."""
+        token_of, met, can_meet = vocabulary.tokens.get, vocabulary.met, vocabulary.can_meet
+        path: list[int] = []  # the last token of each prefix on the way to the current node,
+        begins: list[int] = []  # and where it begins
         for word, shared in zip(self.words, self.shared, strict=True):
-            del path[shared:]
+            del path[shared:], begins[shared:]
             for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - longest), end):
-                    token = tokens.get(word[begin:end])
-                    if token is not None and (not begin or can_meet(path[begin - 1], token)):
+                for begin in range(end - 1, max(-1, end - 1 - vocabulary.longest), -1):
+                    token = token_of(word[begin:end])
+                    if token is not None and (not begin or (can_meet(path[begin - 1], token) if (known := met.get((path[begin - 1], token))) is None else known)):
                         path.append(token)
+                        begins.append(begin)
                         break
                 else:
                     raise ValueError(f"the vocabulary lacks the symbol {word[end - 1]!r}")
             found, end = [], len(word)
             while end:
                 found.append(path[end - 1])
-                end -= vocabulary.sizes[path[end - 1]]
-            encoded[word] = found[::-1]
-        return encoded
+                end = begins[end - 1]
+            yield word, found[::-1]
+
+
+def token_names(definition: str) -> np.ndarray:
+    """The name of each token id."""
+    rules = json.loads(definition)
+    named = [*rules["model"]["vocab"].items(), *((t["content"], t["id"]) for t in rules["added_tokens"])]
+    names = np.full(1 + max(token for _, token in named), "", object)
+    for name, token in named:
+        names[token] = name
+    return names
+
+
+def decode(ids: bytes, names: np.ndarray) -> str:
+    """The tokens' names with spaces between them, as files without a decoder ask for."""
+    return " ".join(names[np.frombuffer(ids, "<u4")])
 
 
 class Encoder:
@@ -108,28 +125,38 @@ class Encoder:
         model, added = rules["model"], rules["added_tokens"]
         if model["type"] != "BPE" or any(model.get(k) for k in ("unk_token", "dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")):
             raise ValueError("only plain byte-pair vocabularies are supported")
-        if any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")) or len(self._words("a b")) != 2 \
-                or "".join(self._words("a b")) != "ab" or rules["decoder"]:
-            raise ValueError("only tokenizers that drop white space, and special tokens without options, are supported")
+        steps = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if [s["type"] for s in steps] != ["Split", "ByteLevel"] or not steps[0]["invert"] or steps[0]["behavior"] != "Removed" \
+                or steps[1]["add_prefix_space"] or steps[1]["use_regex"] or self._split("a b") != ["a", "b"]:
+            raise ValueError("only tokenizers that find words by one pattern and drop white space are supported")
+        if rules["decoder"] or any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError("decoders and options of special tokens are not supported")
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
         self.vocabulary = Vocabulary(model)
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in added}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if added else None
-        self.names = np.full(1 + max([*model["vocab"].values(), *(t["id"] for t in added)]), "", object)
-        for name, token in [*model["vocab"].items(), *((t["content"], t["id"]) for t in added)]:
-            self.names[token] = name
-        self._known = dict(self.special)
+        self._known = dict(self.special)  # tokens of runs of characters between spaces
+        self._words: dict[str, bytes] = {}
+
+    def _normal(self, text: str) -> str:
+        return self.library.normalizer.normalize_str(text) if self.library.normalizer else text
 
-    def _words(self, run: str) -> list[str]:
-        normal = self.library.normalizer.normalize_str(run) if self.library.normalizer else run
-        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+    def _split(self, run: str) -> list[str]:
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self._normal(run))]
 
     def _learn(self, runs: set[str]) -> None:
         """Encode runs of characters between spaces and remember their tokens."""
+        # The pattern finds the same words as the library where no two versions of Unicode can differ.
+        plain = [run for run in runs if run.isascii() and run.isprintable()]
+        words = dict(zip(plain, map(self.pattern.findall, self._normal(" ".join(plain)).split(" ")), strict=bool(plain)))
+        words |= {run: self._split(run) for run in runs - words.keys()}
+        new = {word for found in words.values() for word in found if word not in self._words}
+        if len(self._words) + len(new) > REMEMBERED:
+            self._words, new = {}, {word for found in words.values() for word in found}
         last = LAST if self.vocabulary.ends_words else 0
-        words = {run: [w[:-1] + chr(ord(w[-1]) + last) for w in self._words(run)] for run in runs}
-        encoded = WordTrie(w for found in words.values() for w in found).encode(self.vocabulary)
-        packed = {word: np.array(tokens, "<u4").tobytes() for word, tokens in encoded.items()}
-        self._known.update((run, b"".join(packed[w] for w in found)) for run, found in words.items())
+        for word, tokens in WordTrie(w[:-1] + chr(ord(w[-1]) + last) for w in new).encode(self.vocabulary):
+            self._words[word[:-1] + chr(ord(word[-1]) - last)] = array("I", tokens).tobytes()
+        self._known.update((run, b"".join([self._words[w] for w in found])) for run, found in words.items())
 
     def _pieces(self, texts: Iterable[str | None]) -> Iterator[tuple[int, str]]:
         """Special tokens and the texts between them, long ones cut at spaces, with the number of the text."""
@@ -165,10 +192,6 @@ class Encoder:
         finish()
         return [b"".join(parts) for parts in encoded]
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' names with spaces between them, as files without a decoder ask for."""
-        return " ".join(self.names[np.frombuffer(ids, "<u4")])
-
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> Encoder:
@@ -182,37 +205,27 @@ def read_definition(tokenizer: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of each row's whole ``text`` as little-endian unsigned 32-bit integers.
+    """Each row's ``doc_id``, the token ``ids`` of its whole ``text``, and the text ``decoded`` from these.
 
-    ``definition`` is the text of a tokenizer file (a few megabytes), which every task
-    gets.  Special tokens count where a text spells them out; none are added.  A null
-    or empty text has no tokens.  Rows with equal or null ids stay apart; other columns
-    are not read.
+    The ids are little-endian unsigned 32-bit integers.  ``definition`` is the text of a
+    tokenizer file (a few megabytes), which every task gets.  Special tokens count where
+    a text spells them out; none are added.  A null or empty text has no tokens.  Rows
+    with equal or null ids stay apart; other columns are not read.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": encoder.encode(list(batch["text"]))})
-
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
-
-
-def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """The rows of ``encode_texts`` with the ``text`` that their ids stand for."""
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition)
+        encoder, names = _encoder(definition), token_names(definition)
         for batch in batches:
-            batch["text"] = [encoder.decode(ids) for ids in batch["ids"]]
-            yield batch
+            for begin in range(0, len(batch), ROWS):
+                rows = batch[begin:begin + ROWS]
+                ids = encoder.encode(list(rows["text"]))
+                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array, "ids": ids, "decoded": [decode(i, names) for i in ids]})
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, text string")
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, decoded string")
 
 
 def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Tokens of every document, with digests of the ids and of the text decoded from them."""
-    definition = read_definition(tokenizer)
-    decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), definition), definition)
-    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_texts(read_table(spark, root, "documents"), read_definition(tokenizer)).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -26,18 +26,18 @@ def _texts(names):
 def test_ids_and_decoded_texts_equal_the_library(spark, definition, monkeypatch):
     monkeypatch.setattr(bpe, "PIECE", 500)  # so that texts are cut and the memory is cleared
     monkeypatch.setattr(bpe, "REMEMBERED", 300)
-    encoder = bpe.Encoder(definition)
+    encoder, names = bpe.Encoder(definition), bpe.token_names(definition)
     texts = _texts(sorted(encoder.library.get_vocab()))
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         want = encoder.library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want
-        assert encoder.decode(ids) == encoder.library.decode(want, skip_special_tokens=False)
+        assert bpe.decode(ids, names) == encoder.library.decode(want, skip_special_tokens=False)
 
 
 def test_documents_with_odd_rows(spark, documents, definition):
     rows = [(1, "Hello, hello"), (1, None), (None, "hello"), (2, "")]
-    got = bpe.decode_ids(bpe.encode_texts(documents(rows), definition), definition).collect()
-    assert sorted((r["doc_id"] or 0, len(r["ids"]) // 4, r["text"]) for r in got) == [
+    got = bpe.encode_texts(documents(rows), definition).collect()
+    assert sorted((r["doc_id"] or 0, len(r["ids"]) // 4, r["decoded"]) for r in got) == [
         (0, 1, "hello</w>"), (1, 0, ""), (1, 3, "hello</w> ,</w> hello</w>"), (2, 0, "")]
     assert bpe.encode_texts(documents(rows).limit(0), definition).collect() == []
 
