@@ -175,7 +175,7 @@ def select_champion(runs: DataFrame, slot: str, candidates: list[str], exact_nam
     acc, _ = fallback(F.col("_doc"), acc_keys)
     scored = docs.select(
         "model_name", "_order", "run_name", F.col("_doc").isNotNull().alias("_readable"),
-        f1.alias("macro_f1"), F.coalesce(acc, F.lit(0.0)).alias("accuracy"),
+        f1.alias("macro_f1"), F.coalesce(acc, F.lit(0.0)).alias("accuracy"), _bundle(),
     )
     checked = {r["model_name"]: r for r in scored.collect()}
     for name in candidates:
@@ -189,6 +189,11 @@ def select_champion(runs: DataFrame, slot: str, candidates: list[str], exact_nam
     return _registry_row(scored, slot, promoted_at)
 
 
+def _bundle() -> Column:
+    """Where the run's model lies, if its document says so; runs known by their metrics alone have none."""
+    return F.try_element_at("_doc", F.lit("bundle")).alias("bundle")
+
+
 def _registry_row(scored: DataFrame, slot: str, promoted_at: dt.datetime | None) -> DataFrame:
     rank = Window.orderBy(F.desc("macro_f1"), F.desc("accuracy"), F.asc("_order"))
     ranked = scored.withColumn("_rank", F.row_number().over(rank))
@@ -202,10 +207,11 @@ def _registry_row(scored: DataFrame, slot: str, promoted_at: dt.datetime | None)
         F.max_by("macro_f1", -F.col("_rank")).alias("selected_score"),
         F.max_by("accuracy", -F.col("_rank")).alias("selected_accuracy"),
         F.sort_array(F.collect_list(F.struct(F.col("_rank"), cand.alias("c")))).alias("_c"),
+        F.max_by("bundle", -F.col("_rank")).alias("bundle"),
     ).select(
         F.lit(slot).alias("slot"), "run_name", "selected_score", "selected_accuracy",
         F.transform("_c", lambda x: x["c"]).cast(CANDIDATE_TYPE).alias("candidates"),
-        F.lit(when).cast("timestamp").alias("promoted_at"),
+        F.lit(when).cast("timestamp").alias("promoted_at"), "bundle",
     )
 
 
@@ -220,7 +226,8 @@ def pin_run(runs: DataFrame, slot: str, run_name: str, model_name: str = TUNED_P
     f1, _ = fallback(F.col("_doc"), TUNED_F1_KEYS)
     acc, _ = fallback(F.col("_doc"), TUNED_ACC_KEYS)
     scored = mine.where(F.col("file_name") == source).select(
-        F.lit(model_name).alias("model_name"), F.lit(0).alias("_order"), "run_name", f1.alias("macro_f1"), acc.alias("accuracy")
+        F.lit(model_name).alias("model_name"), F.lit(0).alias("_order"), "run_name", f1.alias("macro_f1"), acc.alias("accuracy"),
+        _bundle(),
     )
     return _registry_row(scored, slot, promoted_at)
 
@@ -236,7 +243,7 @@ def append_registry(row: DataFrame, registry_path: str) -> None:
 
 
 def current_registry(spark: SparkSession, registry_path: str) -> DataFrame:
-    """The serving registry: the newest row per slot."""
+    """The serving registry: the newest row per slot.  ``bundle`` tells where its model lies, if it has one."""
     reg = spark.read.schema(registry_schema()).parquet(registry_path)
     newest = Window.partitionBy("slot").orderBy(F.desc("promoted_at"))
     return reg.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")

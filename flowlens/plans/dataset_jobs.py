@@ -1,30 +1,34 @@
 """Jobs that build, describe, freeze and read dataset versions from the flow table.
 
 Dataset versions are written under the session's shared folder.  Within one
-application a version built from a given table folder is reused by later jobs
-(training, manifest, loading) instead of being rebuilt.
+application a version is reused by later jobs (training, manifest, loading) as long as
+the files of the flow table are the same.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.plans import datasets
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.session import new_work_dir
-from flowlens.sources import tables
+from flowlens.sources import storage, tables
 
 _BUILT: dict = {}
 
 
-def _key(spark: SparkSession, root: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, root, kind)
+def input_key(spark: SparkSession, root: str, *kind: str) -> tuple:
+    """Names what is made from the flow table as it is now: its files, their sizes and times are part of the key."""
+    files = storage.contents(spark, tables.table_path(root, "flow_records"))
+    return (spark.sparkContext.applicationId, root, *kind, hashlib.sha256(repr(files).encode()).hexdigest())
 
 
 def binary_dataset_dir(spark: SparkSession, root: str, n: int | None = None) -> str:
     """Folder of the binary dataset built from ``root`` (built once per application)."""
-    key = _key(spark, root, f"binary-{n}")
+    key = input_key(spark, root, f"binary-{n}")
     if key not in _BUILT:
         lines = tables.flow_lines(spark, root)
         out = new_work_dir(spark, "binary_v1")
@@ -34,7 +38,7 @@ def binary_dataset_dir(spark: SparkSession, root: str, n: int | None = None) ->
 
 
 def grouped_dataset_dir(spark: SparkSession, root: str) -> str:
-    key = _key(spark, root, "grouped")
+    key = input_key(spark, root, "grouped")
     if key not in _BUILT:
         out = new_work_dir(spark, "multiclass_v1")
         datasets.build_grouped_dataset(spark, tables.flow_lines(spark, root), out)
@@ -43,7 +47,7 @@ def grouped_dataset_dir(spark: SparkSession, root: str) -> str:
 
 
 def fine_dataset_dir(spark: SparkSession, root: str) -> str:
-    key = _key(spark, root, "fine")
+    key = input_key(spark, root, "fine")
     if key not in _BUILT:
         out = new_work_dir(spark, "multiclass_33_v1")
         datasets.build_fine_dataset(spark, tables.flow_lines(spark, root), out)
@@ -52,7 +56,7 @@ def fine_dataset_dir(spark: SparkSession, root: str) -> str:
 
 
 def frozen_split_dir(spark: SparkSession, root: str) -> str:
-    key = _key(spark, root, "frozen")
+    key = input_key(spark, root, "frozen")
     if key not in _BUILT:
         out = new_work_dir(spark, "binary_split")
         rows = datasets.read_rows(spark, binary_dataset_dir(spark, root))

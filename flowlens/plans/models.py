@@ -1,22 +1,24 @@
 """Model jobs: train per task and family, tune, promote, evaluate and score.
 
 Training data comes from the dataset versions built from the flow table.
-Within one application each (table folder, task, family) is trained once and
-reused by promotion, scoring and evaluation jobs.
+Within one application each task and family is trained once on the same files and
+reused by promotion and evaluation jobs.  Scoring loads the run that the registry names.
 """
 
 from __future__ import annotations
 
 import concurrent.futures as cf
+import datetime as dt
 import itertools
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import evaluation, registry, sampling
-from flowlens.plans import dataset_jobs, datasets, training
+from flowlens.plans import dataset_jobs, datasets, runs, training
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.session import new_work_dir
 from flowlens.sources import tables
@@ -38,6 +40,13 @@ RUN_PREFIXES = {
     ("mlp", "multiclass"): "mlp_multiclass_v1",
     ("mlp_tuned", "multiclass"): "mlp_tuned_multiclass_v1",
 }
+# Task and candidate families of each serving slot, in declared order.
+CANDIDATES = {
+    "binary": ("binary", ["logistic_regression", "random_forest"]),
+    "multiclass_best": ("multiclass", ["logistic_regression", "random_forest"]),
+    "multiclass_nn": ("multiclass", ["mlp"]),
+    "class33": ("class33", ["logistic_regression", "random_forest"]),
+}
 SLOTS = {"binary": "binary", "multiclass": "multiclass_best", "class33": "class33"}
 
 _RUNS: dict = {}
@@ -91,7 +100,7 @@ def spec_for(family: str, task: str) -> training.ModelSpec:
 
 
 def trained_run(spark: SparkSession, root: str, family: str, task: str) -> training.Run:
-    key = (spark.sparkContext.applicationId, root, family, task)
+    key = dataset_jobs.input_key(spark, root, family, task)
     if key not in _RUNS:
         data, classes, label_col = task_data(spark, root, task)
         dataset, _ = TASK_DATASETS[task]
@@ -143,24 +152,37 @@ def feature_importance_topk(spark: SparkSession, root: str, k: int = 10) -> Data
 
 # --- promotion over trained runs -------------------------------------------------
 
+def _promotions(spark: SparkSession, root: str, tasks: dict[str, tuple[str, list[str]]]) -> DataFrame:
+    """A registry row for each slot: the best of the runs trained on ``root``.  ``tasks`` names each slot's task and families."""
+    when = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = []
+    for slot, (task, families) in tasks.items():
+        trained = [spark.read.parquet(os.path.join(trained_run(spark, root, family, task).run_dir, "metrics")) for family in families]
+        rows.append(registry.select_champion(reduce(DataFrame.unionByName, trained), slot, [RUN_PREFIXES[(f, task)] for f in families],
+                                             exact_names=False, promoted_at=when))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def retrain_and_promote(spark: SparkSession, root: str, slots: dict[str, tuple[str, list[str]]] = CANDIDATES) -> DataFrame:
+    """Train the candidates of every slot, promote the best of each and return what now serves.
+
+    Nothing is promoted unless every winner has its whole bundle.  Runs trained in this
+    application on the same files are not trained again.
+    """
+    return runs.promote(spark, _promotions(spark, root, slots))
+
+
 def promoted_run_dir(spark: SparkSession, root: str, task: str) -> tuple[str, str]:
-    """Train both candidate families of a task, promote the better one, return (run_name, run_dir)."""
+    """Run name and folder of the model that the registry names for a task.
+
+    The best run trained on ``root`` is promoted first, unless this application did so before.
+    """
     if task not in SLOTS:
         raise TaskError(f"unknown task {task!r}; expected one of {sorted(SLOTS)}")
-    key = (spark.sparkContext.applicationId, root, "promoted", task)
+    key = dataset_jobs.input_key(spark, root, "promoted", task)
     if key not in _RUNS:
-        runs = [trained_run(spark, root, fam, task) for fam in ("logistic_regression", "random_forest")]
-        metrics = spark.read.parquet(os.path.join(runs[0].run_dir, "metrics"))
-        for r in runs[1:]:
-            metrics = metrics.unionByName(spark.read.parquet(os.path.join(r.run_dir, "metrics")))
-        candidates = [RUN_PREFIXES[(fam, task)] for fam in ("logistic_regression", "random_forest")]
-        row = registry.select_champion(metrics, SLOTS[task], candidates, exact_names=False)
-        winner = row.select("run_name").first()["run_name"]
-        run_dir = os.path.join(_work(spark, "runs"), winner)
-        training.load_bundle(spark, run_dir)
-        registry.append_registry(row, registry.registry_folder(spark))
-        _RUNS[key] = (winner, run_dir)
-    return _RUNS[key]
+        _RUNS[key] = retrain_and_promote(spark, root, {SLOTS[task]: CANDIDATES[SLOTS[task]]})
+    return runs.serving_bundle(spark, SLOTS[task])
 
 
 def score_table(spark: SparkSession, lines: DataFrame, run_dir: str, task: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.functions.frames import with_single_row
 from flowlens.operators import monitoring
+from flowlens.operators import slot_drift as drift
 from flowlens.plans.sql_fragments import VALID_EVENTS, BASELINE, element
 from flowlens.schema import FEATURES
 from flowlens.sources import tables
@@ -43,15 +44,19 @@ def running_monitor(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.running_monitor(_valid(spark, root), _baseline(spark, root))
 
 
+def slot_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.slot_drift(tables.prediction_log(spark, root), tables.flow_lines(spark, root), tables.split_assignments(spark, root))
+
+
 def monitor_status(spark: SparkSession, root: str) -> DataFrame:
     """The monitor's three statuses in one row: alert rate, attack spike and feature drift."""
     valid = _valid(spark, root)
     rate = monitoring.alert_rate(valid).withColumnRenamed("status", "alert_status")
     spike = monitoring.attack_spike(valid).withColumnRenamed("status", "spike_status")
-    drift = monitoring.drift_status(monitoring.feature_drift(valid, _baseline(spark, root))).withColumnRenamed(
+    drifted = monitoring.drift_status(monitoring.feature_drift(valid, _baseline(spark, root))).withColumnRenamed(
         "status", "drift_status"
     )
-    return with_single_row(with_single_row(rate, spike), drift)
+    return with_single_row(with_single_row(rate, spike), drifted)
 
 
 FEATURE_DRIFT_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.values import inf_to_null
-from flowlens.operators import profiling
+from flowlens.operators import equal_measurements, profiling
 from flowlens.plans.datasets import dedup_rows as _dedup_rows
 from flowlens.plans.sql_fragments import LINES
 from flowlens.schema import FEATURES, IDENTITY, TARGET
@@ -76,6 +76,10 @@ def approx_distinct_per_column(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_distinct_per_column(tables.flow_rows(spark, root))
 
 
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return equal_measurements.label_conflicts(tables.flow_lines(spark, root))
+
+
 def sanitize_non_finite(spark: SparkSession, root: str) -> DataFrame:
     """Every flow line with ±infinity turned to null; NaN and the row are kept."""
     lines = tables.flow_lines(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import registry
 from flowlens.plans import training
 from flowlens.sources import tables
+from flowlens.sources.run_files import registry_schema
 
 BINARY_CANDIDATES = ["logistic_regression_binary", "random_forest_binary"]
 GROUPED_CANDIDATES = ["logistic_regression_multiclass", "random_forest_multiclass"]
@@ -32,16 +33,38 @@ def best_tuned_run(spark: SparkSession, root: str) -> DataFrame:
     return registry.best_tuned_run(tables.run_metrics(spark, root)).select("run_name", "file_name", "macro_f1")
 
 
-def _record(spark: SparkSession, slot: str, row: DataFrame) -> DataFrame:
-    """Append the promotion to the registry and return the row that now serves the slot."""
+SERVING_VIEW = ["slot", "run_name", "selected_score", "selected_accuracy", "candidates", "promoted_at"]
+
+
+def promote(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Append promotions to the registry, all or none, and return the rows that now serve their slots.
+
+    Every run that says where its model lies must have its whole bundle there: model,
+    feature order and label index.  If a part is missing, the job fails and the registry
+    stays as it was.
+    """
+    rows = spark.createDataFrame(rows.collect(), rows.schema)  # one row per slot
+    slots = rows.select("slot", "bundle").collect()
+    for row in slots:
+        if row["bundle"] is not None:
+            training.load_bundle(spark, row["bundle"])
     path = registry.registry_folder(spark)
-    registry.append_registry(row, path)
-    return registry.current_registry(spark, path).where(F.col("slot") == slot)
+    registry.append_registry(rows.coalesce(1), path)
+    return registry.current_registry(spark, path).where(F.col("slot").isin([r["slot"] for r in slots])).select(*SERVING_VIEW)
+
+
+def serving_bundle(spark: SparkSession, slot: str) -> tuple[str, str]:
+    """Run name and model folder of the newest promotion to a slot that has a model."""
+    promoted = spark.read.schema(registry_schema()).parquet(registry.registry_folder(spark)).where((F.col("slot") == slot) & F.col("bundle").isNotNull())
+    row = promoted.orderBy(F.desc("promoted_at")).first()
+    if row is None:
+        raise registry.PromotionError(f"no model serves slot {slot}")
+    return row["run_name"], row["bundle"]
 
 
 def promote_binary_champion(spark: SparkSession, root: str) -> DataFrame:
     row = registry.select_champion(tables.run_metrics(spark, root), "binary", BINARY_CANDIDATES, exact_names=False)
-    return _record(spark, "binary", row)
+    return promote(spark, row)
 
 
 def promote_grouped_champion(spark: SparkSession, root: str) -> DataFrame:
@@ -50,12 +73,12 @@ def promote_grouped_champion(spark: SparkSession, root: str) -> DataFrame:
         f1_keys=registry.PROMOTION_F1_KEYS + ["best_val_macro_f1"],
         acc_keys=registry.PROMOTION_ACC_KEYS + ["best_val_accuracy"],
     )
-    return _record(spark, "multiclass_best", row)
+    return promote(spark, row)
 
 
 def promote_fine_champion(spark: SparkSession, root: str) -> DataFrame:
     row = registry.select_champion(tables.run_metrics(spark, root), "class33", FINE_CANDIDATES, exact_names=True)
-    return _record(spark, "class33", row)
+    return promote(spark, row)
 
 
 def pin_grouped_mlp(spark: SparkSession, root: str, run_name: str | None = None, runs_dir: str | None = None) -> DataFrame:
@@ -71,7 +94,7 @@ def pin_grouped_mlp(spark: SparkSession, root: str, run_name: str | None = None,
         run_name = best["run_name"]
     if runs_dir is not None:
         training.load_bundle(spark, os.path.join(runs_dir, run_name))
-    return _record(spark, "multiclass_nn", registry.pin_run(runs, "multiclass_nn", run_name))
+    return promote(spark, registry.pin_run(runs, "multiclass_nn", run_name))
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import evaluation, serving_log
+from flowlens.operators import evaluation, serving_log, thresholds
 from flowlens.sources import tables
 
 
@@ -53,6 +53,10 @@ def class_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return serving_log.class_probabilities(tables.prediction_log(spark, root))
 
 
+def detection_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    return thresholds.detection_threshold_curve(tables.prediction_log(spark, root))
+
+
 CLASS_PROBABILITIES_SQL = """
 WITH e AS (SELECT entry_id, predicted, confidence, probabilities,
                   list_filter(map_entries(probabilities), lambda x: x.value IS NOT NULL) AS kv FROM prediction_log

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import labels as L
 from flowlens.functions.values import inf_to_null
-from flowlens.operators import features, splits
+from flowlens.operators import equal_measurements, features, splits
 from flowlens.plans.sql_fragments import LINES, finite, TRAIN_ROWS
 from flowlens.schema import FEATURES, IDENTITY, TARGET
 from flowlens.session import materialize, new_work_dir
@@ -36,6 +36,10 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
     return splits.split_summary(tables.split_assignments(spark, root), tables.flow_lines(spark, root))
 
 
+def split_leakage(spark: SparkSession, root: str) -> DataFrame:
+    return equal_measurements.split_leakage(tables.split_assignments(spark, root), tables.flow_lines(spark, root))
+
+
 def apply_frozen_split(spark: SparkSession, root: str) -> DataFrame:
     """Flow rows of each split; the number of listings without a flow row goes to a report table."""
     matched, unmatched = splits.apply_frozen_split(tables.split_assignments(spark, root), tables.flow_lines(spark, root))

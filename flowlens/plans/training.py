@@ -280,6 +280,7 @@ def train_and_record(spark: SparkSession, data: DataFrame, spec: ModelSpec, task
         ]
     if spec.family == "mlp":
         extra["training"] = {k: notes[k] for k in ("epochs_run", "best_holdout_accuracy")}
+    extra["bundle"] = run_dir
     score_rows = scores.collect()
     body = _metrics_body(score_rows, spec.family, dataset, classes, extra)
     spark.createDataFrame(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.profiling import schema_alignment_rows
 from flowlens.schema import FEATURES, IDENTITY, TARGET
-from flowlens.sources import storage
+from flowlens.sources import csv_records, storage
 
 log = logging.getLogger(__name__)
 
@@ -47,41 +47,21 @@ def typed_rows(rows: DataFrame, features=FEATURES, target: str = TARGET) -> Data
 
 
 def read_csv_shards(spark: SparkSession, path: str, features=FEATURES, target: str = TARGET) -> DataFrame:
-    """Read headed CSV shards as typed flow rows with (source_file, line_no).
-
-    Cells are read as text and converted with ``try_cast`` so that 'inf',
-    '-inf' and 'nan' survive as values instead of becoming null.  Each file is
-    read whole to number its data lines from 1; shards are bounded capture
-    files, and lines are parsed in parallel across files.  Shards whose
-    headers differ are parsed per header and appended by column name, a
-    column missing from a shard becoming null; the declared columns must be
-    present in the result.
+    """Read a folder of headed CSV shards as typed flow rows with (source_file, line_no).
+
+    A large file is read in pieces, and ``line_no`` counts its records from 1 whatever
+    the pieces.  Columns are found by each file's header; one that a file lacks is null
+    there.  'inf', '-inf' and 'nan' are values, an empty cell is null, and quoted text
+    is kept as it is, line breaks included.  A folder without files fails, as does a
+    declared column that no file has.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"), "value"
-    )
-    lines = files.select("source_file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("idx", "text"))
-    headers = [r["text"] for r in lines.where(F.col("idx") == 0).select("text").distinct().limit(1001).collect()]
-    if not headers:
+    lines = csv_records.csv_lines(spark, path)
+    if lines.isEmpty():
         raise SchemaError(f"no CSV shard under {path}")
-    if len(headers) > 1000:
-        raise SchemaError("more than 1000 distinct shard headers")
-    header_of = lines.where(F.col("idx") == 0).select("source_file", F.col("text").alias("_header"))
-    data = lines.where((F.col("idx") > 0) & (F.length("text") > 0)).join(header_of, "source_file")
-    parts = []
-    for header in headers:
-        columns = [c.strip() for c in header.split(",")]
-        schema = ", ".join(f"`{c}` string" for c in columns)
-        parsed = data.where(F.col("_header") == header).select(
-            "source_file", F.col("idx").cast("long").alias("line_no"), F.from_csv("text", schema).alias("r")
-        )
-        parts.append(parsed.select("source_file", "line_no", *[F.col(f"r.`{c}`").alias(c) for c in columns]))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part, allowMissingColumns=True)
-    check_schema(union.columns, features, target)
-    cast = [F.col(f"`{c}`").try_cast("double").alias(c) for c in features]
-    return union.select("source_file", "line_no", *cast, F.col(f"`{target}`").alias(target))
+    rows, missing = csv_records.columns_by_name(csv_records.csv_records(lines), [*features, target])
+    if missing:
+        raise SchemaError(f"missing declared columns: {missing}")
+    return rows.select("source_file", "line_no", *[F.col(c).try_cast("double").alias(c) for c in features], target)
 
 
 def ingest_flow_shards(spark: SparkSession, rows: DataFrame, table_path: str, features=FEATURES,

@@ -27,3 +27,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file another path on the same store; fails if that is taken."""
+    fs, p = _fs_path(spark, old)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def contents(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file in a folder and below, or of the file itself."""
+    fs, p = _fs_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)

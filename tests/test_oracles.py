@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from flowlens.operators import evaluation, labels, monitoring, profiling, serving_log, splits
-from flowlens.plans import draws, labelling, monitor, quality, serving, split_jobs
+from flowlens.operators import equal_measurements, evaluation, labels, monitoring, profiling, serving_log, slot_drift, splits, thresholds
+from flowlens.plans import audit, draws, labelling, monitor, quality, serving, split_jobs
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     ("shard_label_mix", quality.shard_label_mix, quality.SHARD_LABEL_MIX_SQL, ["source_file", "label"]),
     ("model_calibration", serving.model_calibration, serving.MODEL_CALIBRATION_SQL, ["model", "band"]),
     ("encode_labels", labelling.encode_labels, labelling.ENCODE_LABELS_SQL, ["source_file", "line_no"]),
+    ("label_conflicts", quality.label_conflicts, equal_measurements.LABEL_CONFLICTS_SQL, ["source_file", "line_no"]),
+    ("split_leakage", split_jobs.split_leakage, equal_measurements.SPLIT_LEAKAGE_SQL, ["split", "source_file", "line_no"]),
+    ("slot_drift", monitor.slot_drift, slot_drift.SLOT_DRIFT_SQL, ["model", "position"]),
+    ("detection_threshold_curve", serving.detection_threshold_curve, thresholds.DETECTION_THRESHOLD_CURVE_SQL, ["threshold"]),
+    ("audit_inputs", audit.audit_inputs, audit.AUDIT_INPUTS_SQL, ["check"]),
     ("decode_labels", labelling.decode_labels, labelling.DECODE_LABELS_SQL, ["source_file", "line_no"]),
 ]
 

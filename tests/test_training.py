@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.plans import datasets, training
+from flowlens.operators import registry
+from flowlens.plans import dataset_jobs, datasets, models, runs, training
 from flowlens.schema import FEATURES
 from flowlens.sources import tables
 
@@ -51,3 +52,46 @@ def test_preprocessing_uses_training_rows_only(spark):
         spark.createDataFrame([(float("inf"),), (None,), (5.0,)], "a double")
     )
     assert [r["_p_a"] for r in out.collect()] == [0.0, 0.0, 3.0]
+
+
+def test_new_rows_in_the_same_folder_change_the_dataset(spark, data_dir, tmp_path):
+    flows = tables.flow_rows(spark, os.path.join(data_dir, "sf0.001"))
+    table = str(tmp_path / "flow_records.parquet")
+    flows.where("line_no % 2 = 0").write.parquet(table)
+    before = dataset_jobs.build_grouped_dataset(spark, str(tmp_path)).count()
+    assert dataset_jobs.grouped_dataset_dir(spark, str(tmp_path)) == dataset_jobs.grouped_dataset_dir(spark, str(tmp_path))
+    flows.where("line_no % 2 = 1").write.mode("append").parquet(table)
+    after = dataset_jobs.build_grouped_dataset(spark, str(tmp_path))
+    fresh = datasets.build_grouped_dataset(spark, tables.flow_lines(spark, str(tmp_path)), str(tmp_path / "fresh"))
+    assert after.count() > before and after.exceptAll(fresh.select(*after.columns)).isEmpty() and after.count() == fresh.count()
+
+
+def test_promotion_of_trained_runs_needs_every_bundle(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(models, "spec_for", lambda family, task: training.logistic_regression(max_iter=5) if family == "logistic_regression"
+                        else training.random_forest(num_trees=3, max_depth=4))
+    monkeypatch.setattr(models, "_RUNS", {})
+    root = os.path.join(data_dir, "sf0.001")
+    slots = {s: models.CANDIDATES[s] for s in ("binary", "multiclass_best")}
+    registry_path = registry.registry_folder(spark)
+    served = {r["slot"]: r for r in models.retrain_and_promote(spark, root, slots).collect()}
+    assert served.keys() == slots.keys()
+    for row in served.values():
+        ranked = [(c["macro_f1"], c["accuracy"]) for c in row["candidates"]]
+        assert ranked == sorted(ranked, reverse=True) and len(ranked) == 2 and row["run_name"] == row["candidates"][0]["run_name"]
+        assert row["selected_score"] == ranked[0][0]
+    rows = spark.read.parquet(registry_path).count()
+    again = models.retrain_and_promote(spark, root, slots)
+    assert again.count() == 2 and spark.read.parquet(registry_path).count() == rows + 2
+    assert again.agg(F.min("promoted_at")).first()[0] > max(r["promoted_at"] for r in served.values())
+
+    # Scoring follows the registry, also to a run that another job promoted.
+    loser = next(r for r in models._RUNS.values() if r.run_name == served["binary"]["candidates"][1]["run_name"])
+    runs.promote(spark, registry.select_champion(spark.read.parquet(os.path.join(loser.run_dir, "metrics")), "binary", [loser.run_name], exact_names=True))
+    assert runs.serving_bundle(spark, "binary") == (loser.run_name, loser.run_dir)
+
+    view = registry.current_registry(spark, registry_path).orderBy("slot").collect()
+    winner = next(r for r in models._RUNS.values() if r.run_name == served["multiclass_best"]["run_name"])
+    os.rename(os.path.join(winner.run_dir, "label_index"), os.path.join(winner.run_dir, "label_index_lost"))
+    with pytest.raises(training.BundleError):
+        models.retrain_and_promote(spark, root, slots)
+    assert registry.current_registry(spark, registry_path).orderBy("slot").collect() == view
