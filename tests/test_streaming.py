@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import monitoring, serving_log
 from flowlens.sources import tables
-from flowlens.streaming import batches, events, flows, recent
+from flowlens.streaming import batches, events, flows, hourly, recent, seen
+from tests.conftest import assert_same, duck
 
 
 def _land(df, folder, parts):
@@ -151,3 +152,35 @@ def test_recent_log_reset_keeps_only_later_entries(spark, data_dir):
     assert got.where(F.col("entry_id") <= cut).count() == 0
     want = serving_log.recent_predictions(log.where(F.col("entry_id") > cut))
     assert got.count() == want.count()
+
+
+def test_hourly_alerts_correct_published_hours(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(hourly, "ROLL_UP", 3)
+    monkeypatch.setattr(hourly, "SEQ_BLOCK", 50)
+    root = os.path.join(data_dir, "sf0.01")
+    work = tempfile.mkdtemp(prefix="hourly-")
+    landing = os.path.join(work, "landing")
+    events_ = tables.monitor_events(spark, root)
+    assert hourly.hourly_alerts(spark, work).collect() == []
+    seen_counts = []
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # half an hour off full hours
+    try:
+        for k in [4, 0, 2, 2, 1, 3, 0]:  # out of order, and some delivered again
+            _land(events_, landing, [F.pmod(F.xxhash64("event_time"), F.lit(5)) == k])
+            got = hourly.keep_hourly_alerts(spark, landing, os.path.join(work, "w"), os.path.join(work, "c"))
+            seen_counts.append(got.agg(F.sum("events")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen_counts == sorted(seen_counts) and seen_counts[2] == seen_counts[3] and seen_counts[5] == seen_counts[6]
+    assert_same(hourly.hourly_alerts(spark, os.path.join(work, "w")), duck(root).execute(hourly.HOURLY_ALERTS_SQL).df(), ["hour_start"])
+
+
+def test_redelivered_rows_are_found_in_their_block(spark):
+    store = tempfile.mkdtemp(prefix="seen-")
+    frame = lambda rows: spark.createDataFrame([(k, k // 10, "x") for k in rows], "id long, part long, value string")
+    ids = lambda df: sorted(r["id"] for r in df.collect())
+    assert ids(seen.write_new(frame([1, 2, 2, 15]), store, 0, ["id"], "part")) == [1, 2, 15]
+    assert ids(seen.write_new(frame([2, 3, 15, 27]), store, 1, ["id"], "part")) == [3, 27]
+    assert ids(seen.write_new(frame([2, 3, 15, 27]), store, 1, ["id"], "part")) == [3, 27]  # the same batch, tried again
+    assert ids(seen.write_new(frame([27, 1]), store, 2, ["id"], "part")) == []
+    assert ids(seen.write_new(frame([27, 28]), store, 3, ["id"], "part")) == [28]
