@@ -1,7 +1,7 @@
 """Streaming monitor: the event log and the running monitor.
 
-Events are deduplicated by ``seq`` in stream state, so a redelivered event is
-ignored whichever batch it arrives in.  The running monitor is kept in
+A redelivered event is ignored whichever batch it arrives in: new events are looked up
+among the stored ones of their own block of sequence numbers.  The running monitor is kept in
 per-batch output folders: a batch appends its valid events to the event
 store, carries in the totals of all earlier events, and emits rows for every
 event from its smallest ``seq`` on.  The newest version of each event's row is
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,9 @@ from flowlens.functions.frames import with_single_row
 from flowlens.operators import monitoring
 from flowlens.schema import FEATURES
 from flowlens.streaming import batches
+from flowlens.streaming.seen import run_batches, write_new
 
+SEQ_BLOCK = 1 << 16  # sequence numbers whose stored events are looked through together
 ROLL_UP = 50  # batches after which the totals of all earlier ones are summed up
 
 
@@ -33,39 +35,35 @@ def event_schema() -> T.StructType:
     ])
 
 
+def _block(size: int) -> Column:
+    return F.floor(F.col("seq") / F.lit(size)).cast("long").alias("block")
+
+
 def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    raw = spark.readStream.schema(event_schema()).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    return raw.dropDuplicates(["seq"])
+    return spark.readStream.schema(event_schema()).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
 
 def log_events(spark: SparkSession, landing: str, table_path: str, checkpoint: str, n_features: int = len(FEATURES),
                max_files_per_trigger: int = 1) -> DataFrame:
     """Append each new event once, classified: accepted ones form the event log, the rest the rejects.
 
-    The sink is partitioned by ``accepted``: ``accepted=true`` is the event
-    log (events unchanged), ``accepted=false`` the rejects with their reason.
+    ``accepted`` rows are the event log, unchanged; the others have a ``reason``.
     """
-    events = event_stream(spark, landing, max_files_per_trigger)
     n = F.size("features")
     ok = n == n_features
-    out = events.select(
-        "seq", "event_time", "features", "prediction", "confidence", n.cast("int").alias("n_features"),
-        ok.alias("accepted"), F.when(~ok, F.lit("bad_feature_count")).alias("reason"),
-    )
-    query = (
-        out.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-        .partitionBy("accepted").outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_new(batch.select(
+            "seq", "event_time", "features", "prediction", "confidence", n.cast("int").alias("n_features"), ok.alias("accepted"),
+            F.when(~ok, F.lit("bad_feature_count")).alias("reason"), _block(SEQ_BLOCK)), table_path, batch_id, ["seq"], "block")
+
+    run_batches(event_stream(spark, landing, max_files_per_trigger), process, checkpoint)
     return read_event_table(spark, table_path)
 
 
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """All logged events with their acceptance flag (typed as boolean)."""
-    rows = spark.read.parquet(table_path)
-    return rows.withColumn("accepted", F.col("accepted").cast("boolean"))
+    """All logged events with their acceptance flag."""
+    return batches.read(spark, table_path).drop("batch_id", "block")
 
 
 def accepted_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -79,7 +77,7 @@ def rejected_events(spark: SparkSession, table_path: str) -> DataFrame:
 
 def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame, work: str, checkpoint: str,
                           n_features: int = len(FEATURES), max_files_per_trigger: int = 1,
-                          block_size: int = 65536) -> DataFrame:
+                          block_size: int = SEQ_BLOCK) -> DataFrame:
     """Keep the running monitor, totals and statuses current while events stream in.
 
     Per batch: the batch's valid events are stored partitioned by sequence
@@ -100,9 +98,7 @@ def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        block = F.floor(F.col("seq") / F.lit(block_size)).cast("long")
-        batches.write(batch.where(F.size("features") == n_features).withColumn("block", block), store, batch_id, "block")
-        mine = batches.read(spark_, store, batch_id, batch_id, stored_schema)
+        mine = write_new(batch.where(F.size("features") == n_features).select("*", _block(block_size)), store, batch_id, ["seq"], "block")
         own_totals = mine.groupBy("block").agg(*_total_aggs(n_all))
         since = batch_id - batch_id % ROLL_UP
         if since == batch_id > 0:
@@ -124,13 +120,7 @@ def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame
         batches.write(rows, out, batch_id)
         batches.write(_status_from_totals(totals.agg(*sums), base, n_all), status, batch_id)
 
-    query = (
-        event_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_batches(event_stream(spark, landing, max_files_per_trigger), process, checkpoint)
     return latest_monitor_rows(spark, out)
 
 

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from flowlens.operators.monitoring import ALERT_RATE_THRESHOLD, SPIKE_THRESHOLD, is_alert
 from flowlens.schema import FEATURES
 from flowlens.streaming import batches
-from flowlens.streaming.events import ROLL_UP, event_schema
-from flowlens.streaming.seen import write_new
-
-SEQ_BLOCK = 1 << 16  # sequence numbers whose stored events are looked through together
+from flowlens.streaming.events import ROLL_UP, SEQ_BLOCK, event_schema
+from flowlens.streaming.seen import run_batches, write_new
 
 
 def keep_hourly_alerts(spark: SparkSession, landing: str, work: str, checkpoint: str, n_features: int = len(FEATURES),
@@ -39,10 +37,7 @@ def keep_hourly_alerts(spark: SparkSession, landing: str, work: str, checkpoint:
         batches.write(added, hours, batch_id)
 
     stream = spark.readStream.schema(event_schema()).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_batches(stream, process, checkpoint)
     return hourly_alerts(spark, work)
 
 
