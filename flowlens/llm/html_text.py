@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.sources.tables import read_table
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
+_TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+# An attribute with its value, which may hold quotes and ">" only if it is quoted; quotes never closed are part of the value.
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+_REST_OF_TAG = re.compile(rf"(?:{_ATTRIBUTE.pattern}|[\s/=]++)*+>")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-UNREAD = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "math", "object", "xmp"}
+UNREAD = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "object", "xmp",
+          "annotation", "annotation-xml"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html",
           "legend", "li", "main", "menu", "nav", "ol", "option", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
@@ -42,178 +45,198 @@ READER_COMMENTS = {"comment", "comments", "disqus", "respond", "replies", "reply
 USUAL_IN_ARTICLE = {"header", "discussion"}  # name parts of an article as often as others
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 FEW_POINTS = 2.0  # less than two short blocks
+ARTICLE_PARTS = HEADINGS | {"p", "section", "article", "blockquote", "pre", "figure", "table", "ul", "ol", "dl"}
 
 
 class _Node:
-    __slots__ = ("tag", "names", "parent", "hidden", "dropped", "score", "chars", "linked", "holds_article", "in_article",
-                 "all_points", "all_chars", "all_linked")
-
-    def __init__(self, tag: str, names: frozenset, parent: _Node | None):
-        self.tag, self.names, self.parent = tag, names, parent
-        self.hidden, self.dropped, self.score, self.chars, self.linked, self.holds_article = False, False, 0.0, 0, 0, False
+    __slots__ = ("tag", "names", "parent", "hidden", "dropped", "kept", "score", "holds_article", "in_article", "in_quote",
+                 "points", "chars", "linked")
+
+    def __init__(self, tag: str, attributes: dict[str, str], parent: _Node | None):
+        self.tag, self.parent = tag, parent
+        values = _CAMEL.sub("-", " ".join(attributes.get(a, "") for a in ("class", "id", "role")))
+        self.names = frozenset(re.findall("[a-z]+", values.lower())) if attributes else frozenset()
+        style = "".join(attributes.get("style", "").lower().split())
+        self.hidden = "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or "display:none" in style
+        self.dropped, self.kept, self.holds_article, self.score = False, False, False, 0.0
         self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
-        self.all_points, self.all_chars, self.all_linked = 0.0, 0, 0
+        self.in_quote = parent is not None and (parent.in_quote or parent.tag == "blockquote")
+        self.points, self.chars, self.linked = 0.0, 0, 0  # of all the text that it holds
 
+    @property
+    def is_links(self) -> bool:
+        return self.linked * 2 > self.chars
 
-def _names(attributes: str) -> frozenset:
-    values = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
-    return frozenset(re.findall("[a-z]+", _CAMEL.sub("-", values).lower()))
 
+class _Tree:
+    """Elements and text blocks of a page, built in one pass over its tags.
 
-def _blocks(page: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
-    """Text blocks in page order, each with its element and the characters of links, and all elements."""
-    root = _Node("", frozenset(), None)
-    nodes, blocks, pieces = [root], [], []
-    current, at, links = root, 0, 0
+    The depths of open elements are kept by tag, so that no step searches the open
+    elements, however deeply they are nested.
+    """
 
-    def end_block() -> None:
-        text = " ".join("".join(p for p, _ in pieces).split())
+    def __init__(self, page: str):
+        self.root = _Node("", {}, None)
+        self.nodes = [self.root]
+        self.blocks: list[tuple[_Node, str, int]] = []  # element, text and characters of links
+        self._open = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [0]
+        self._pieces: list[tuple[str, bool]] = []
+        self._read(page)
+        self._end_block()
+
+    def _depth(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element of these tags; 0 if there is none."""
+        return max((d[-1] for t in tags if (d := self._depths.get(t))), default=0)
+
+    def _end_block(self) -> None:
+        text = " ".join("".join(p for p, _ in self._pieces).split())
         if text:
-            owner = current
-            while owner.parent is not None and owner.tag not in BLOCKS:
-                owner = owner.parent
-            blocks.append((owner, text, min(len(text), sum(len(p.strip()) for p, linked in pieces if linked))))
-        pieces.clear()
-
-    def close(tags: set[str], bounds: set[str]) -> None:
-        nonlocal current, links
-        node = current
-        while node.parent is not None and node.tag not in tags:
-            if node.tag in bounds:
-                return
-            node = node.parent
-        if node.parent is None:
-            return
-        end_block()
-        while current is not node.parent:
-            links -= current.tag == "a"
-            current = current.parent
-
-    while (mark := _MARKUP.search(page, at)) is not None:
-        if mark.start() > at:
-            pieces.append((html.unescape(page[at:mark.start()]), links > 0))
-        at = mark.end()
-        if not mark[2]:
-            continue
-        tag = mark[2].lower()
-        if mark[1]:
+            linked = sum(len(p.strip()) for p, linked in self._pieces if linked)
+            self.blocks.append((self._open[self._block_depths[-1]], text, min(len(text), linked)))
+        self._pieces.clear()
+
+    def _close_to(self, depth: int) -> None:
+        """Close all elements from this depth on."""
+        while len(self._open) > depth:
+            tag = self._open.pop().tag
+            self._depths[tag].pop()
             if tag in BLOCKS:
-                close({tag}, set())
-            else:
-                node = current
-                while node.parent is not None and node.tag != tag and node.tag not in BLOCKS:
-                    node = node.parent
-                if node.tag == tag:
-                    while current is not node.parent:
-                        links -= current.tag == "a"
-                        current = current.parent
-            continue
-        if tag in UNREAD:
-            if not mark[3].endswith("/"):
-                end = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            continue
+                self._block_depths.pop()
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            pieces.append((" ", False))
+            self._pieces.append((" ", False))
         if tag in BLOCKS:
-            if tag in ENDS:
-                close(*ENDS[tag])
+            ended, bounds = ENDS.get(tag, ({"p"}, {"td", "th", "button"}))
+            self._end_block()
+            if (depth := self._depth(ended)) > self._depth(bounds):
+                self._close_to(depth)
+        if tag not in VOID:
+            self._depths[tag].append(len(self._open))
+            if tag in BLOCKS:
+                self._block_depths.append(len(self._open))
+            self._open.append(_Node(tag, attributes, self._open[-1]))
+            self.nodes.append(self._open[-1])
+
+    def _end(self, tag: str) -> None:
+        depth = self._depth([tag])
+        if depth and (tag in BLOCKS or depth > self._block_depths[-1]):
+            if tag in BLOCKS:
+                self._end_block()
+            self._close_to(depth)
+
+    def _read(self, page: str) -> None:
+        at = begin = 0  # next place to look at, and where the text before it begins
+        while (at := page.find("<", at)) >= 0:
+            name = _TAG.match(page, at)
+            if name is None and page[at + 1:at + 2] not in ("!", "?"):
+                at += 1
+                continue
+            if name is None:
+                mark = "-->" if page.startswith("<!--", at) else ">"
+                end = page.find(mark, at + 2)
+                end = len(page) if end < 0 else end + len(mark)
+            elif (rest := _REST_OF_TAG.match(page, name.end())) is None:
+                break  # no tag ends from here on
             else:
-                close({"p"}, {"td", "th", "button"})
-            end_block()
-        if tag in VOID:
-            continue
-        current = _Node(tag, _names(mark[3]) if mark[3].strip() else frozenset(), current)
-        current.hidden = bool(mark[3]) and _HIDDEN.search(mark[3]) is not None
-        links += tag == "a"
-        nodes.append(current)
-    if at < len(page):
-        pieces.append((html.unescape(page[at:]), links > 0))
-    end_block()
-    return blocks, nodes
+                end = rest.end()
+            self._pieces.append((html.unescape(page[begin:at]), bool(self._depths.get("a"))))
+            if name is not None:
+                tag = name[1].lower()
+                if page[at + 1] == "/":
+                    self._end(tag)
+                elif tag in UNREAD:
+                    if page[end - 2] != "/":
+                        close = re.compile(f"</{re.escape(tag)}[^>]*+>", re.I).search(page, end)
+                        end = close.end() if close else len(page)
+                else:
+                    found = _ATTRIBUTE.findall(page, name.end(), end - 1) if end > name.end() + 1 else []
+                    self._start(tag, {a.lower(): html.unescape(x or y or z) for a, x, y, z in reversed(found)})
+            at = begin = end
+        self._pieces.append((html.unescape(page[begin:]), bool(self._depths.get("a"))))
 
 
 def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3.0)
 
 
-def _measure(blocks: list[tuple[_Node, str, int]], nodes: list[_Node]) -> None:
+def _measure(tree: _Tree) -> None:
     """Sum up the text that each element holds, and find those that hold an article."""
-    for owner, text, linked in blocks:
-        owner.all_points += _points(text)
-        owner.all_chars += len(text)
-        owner.all_linked += linked
-    for node in reversed(nodes[1:]):  # children follow their parents
-        node.parent.all_points += node.all_points
-        node.parent.all_chars += node.all_chars
-        node.parent.all_linked += node.all_linked
+    for owner, text, linked in tree.blocks:
+        owner.points += _points(text)
+        owner.chars += len(text)
+        owner.linked += linked
+    for node in reversed(tree.nodes[1:]):  # children follow their parents
+        node.parent.points += node.points
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
         if (node.holds_article or node.tag in ("article", "main")) and not node.names & READER_COMMENTS:
             node.parent.holds_article = True
 
 
-def _named_boilerplate(node: _Node, trust_names: bool) -> bool:
-    """Whether the element's names tell that it is no part of an article; where they may mislead, its text must agree."""
-    names = node.names & (BOILERPLATE | PAGE_PARTS)
-    if trust_names and not node.in_article:
+def _named_boilerplate(node: _Node, page: _Node) -> bool:
+    """Whether an element's names tell that it is no part of the article, and its text agrees."""
+    names = node.names & (BOILERPLATE | PAGE_PARTS) - (USUAL_IN_ARTICLE if node.in_article else set())
+    if not names or node.is_links:
         return bool(names)
     if node.in_article:
-        names -= USUAL_IN_ARTICLE
-    return bool(names) and (node.all_linked * 2 > node.all_chars or node.all_points < FEW_POINTS and node.tag not in HEADINGS)
+        return node.points < FEW_POINTS and node.tag not in HEADINGS
+    return node.points * 2 <= page.points  # what holds most of the page's text is the article, whatever its name
 
 
-def _drop_boilerplate(nodes: list[_Node], trust_names: bool) -> None:
-    for node in nodes[1:]:
+def _drop_boilerplate(tree: _Tree) -> None:
+    for node in tree.nodes[1:]:
         frame = node.tag in ("html", "body", "main", "article") or node.holds_article
         comments = node.names & READER_COMMENTS - (USUAL_IN_ARTICLE if node.in_article else set())
-        node.dropped = (node.hidden or node.parent.dropped or bool(comments) and node.tag not in ("html", "body", "main")
-                        and not node.holds_article or not frame and (
-            node.tag in NOT_ARTICLE or _named_boilerplate(node, trust_names) or node.tag == "header" and not node.in_article))
+        page_part = node.tag in NOT_ARTICLE and not (node.tag == "footer" and node.in_quote) or node.tag == "header" and not node.in_article
+        node.dropped = (node.hidden or node.parent.dropped or bool(comments) and node.tag not in ("html", "body", "main") and not node.holds_article
+                        or not frame and (page_part or _named_boilerplate(node, tree.root)))
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks, one per line; empty if the page has none."""
-    if not page:
-        return ""
-    blocks, nodes = _blocks(page)
-    _measure(blocks, nodes)
-    for trust_names in (True, False):  # names may mislead if they leave nothing
-        _drop_boilerplate(nodes, trust_names)
-        if left := [b for b in blocks if not b[0].dropped]:
-            break
-    blocks = left
+def _score(tree: _Tree, blocks: list[tuple[_Node, str, int]]) -> None:
+    """Each block gives its points to the element around it, which passes half of its own on to the next."""
+    for node in tree.nodes:
+        node.chars = node.linked = 0
     for owner, text, linked in blocks:
-        points = _points(text)
         is_text = owner.tag not in HEADINGS and owner.tag != "li"
         holder = owner if owner.tag not in HEADINGS | {"p", "pre", "blockquote", "li", "td"} else owner.parent
-        share = 1.0
-        while holder is not None:
-            holder.score += points * share * (1.0 if is_text else 0.3)
-            holder.chars += len(text)
-            holder.linked += linked
-            holder, share = holder.parent, share / 2
-    worth = {id(n): n.score * (1 - n.linked / n.chars) for n in nodes if n.chars and not n.dropped}
-    if not worth:
+        holder.score += _points(text) * (1.0 if is_text else 0.3)
+        owner.chars += len(text)
+        owner.linked += linked
+    for node in reversed(tree.nodes[1:]):
+        node.parent.score += node.score / 2
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
+    for node in tree.nodes:
+        node.score *= 1 - node.linked / node.chars if node.chars else 0.0
+
+
+def main_text(page: str | None) -> str:
+    """The article's blocks, one per line; empty if the page has none."""
+    tree = _Tree(page or "")
+    _measure(tree)
+    _drop_boilerplate(tree)
+    blocks = [b for b in tree.blocks if not b[0].dropped]
+    if not blocks:
         return ""
-    best = max((n for n in nodes if id(n) in worth), key=lambda n: worth[id(n)])
-    outer = best
+    _score(tree, blocks)
+    best = outer = max((n for n in tree.nodes if n.chars and not n.dropped), key=lambda n: n.score)
     while outer is not None:  # all parts of an article belong together
         if outer.tag == "article":
             best = outer
         outer = outer.parent
-    enough = max(1.0, worth[id(best)] * 0.2)
-    kept = {id(best)} | {id(n) for n in nodes if n.parent is best.parent and n.parent is not None and worth.get(id(n), 0) >= enough}
-    beside = best.parent if best.tag not in ("html", "body", "") else None
-
-    def belongs(node: _Node | None) -> bool:
-        if beside is not None and node.parent is beside and node.tag in ("h1", "h2", "p"):
-            return True  # a title or paragraph beside the container
-        while node is not None:
-            if id(node) in kept:
-                return True
-            node = node.parent
-        return False
-
-    return "\n".join(text for owner, text, _ in blocks if belongs(owner))
+    enough = max(1.0, best.score * 0.2)
+    for node in tree.nodes:
+        if node is best or node.parent is not None and node.parent.kept:
+            node.kept = True
+        elif node.parent is best.parent and node.parent is not None and best.tag not in ("html", "body"):
+            # Beside the best element stand other parts of the article: those that look like parts, are built alike or score well.
+            alike = node.tag == best.tag and node.names == best.names
+            node.kept = not node.is_links and (node.tag in ARTICLE_PARTS or alike or node.score >= enough)
+    beside = best.parent if best.parent is not None and best.parent.tag not in ("html", "body", "") else None
+    return "\n".join(text for owner, text, _ in blocks if owner.kept or owner is beside)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
