@@ -1,8 +1,10 @@
 """Link near-duplicate embeddings by lattice hashing.
 
-Each table projects unit vectors to eight dimensions and decodes the result to the
-nearest point of the E8 lattice.  Vectors that share a point, or whose neighbouring
-points meet, are compared by cosine.  Only vectors with the same label are compared.
+Each table projects unit vectors to a few groups of eight dimensions and decodes each group
+to the nearest point of the E8 lattice.  These points together are the vector's cell.
+Vectors that share a cell, or whose neighbouring cells meet, are compared by cosine.  More
+vectors get cells of more points, so that cells stay small, and as many tables as it takes
+to find nearly all close pairs.  Only vectors with the same label are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 SIMILARITY = 0.98
-TABLES = 6
+RECALL = 0.99  # share of pairs at the least similarity that must meet in a cell
+CELLS = 700  # about as many cells as one lattice point can tell apart
 PROBED = 2  # neighbouring lattice points looked up in each table
 SCALE = 5.0  # lattice units per unit of the vectors' space, for 8 of about 64 dimensions
 TILE = 1500  # vectors of a crowded cell compared with as many others in one task
@@ -56,25 +59,57 @@ def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
 
 
 def _cell(points: np.ndarray, table: int) -> np.ndarray:
-    doubled = np.rint(points * 2).astype(np.int64).view(np.uint64)
-    factors = mix(np.arange(1, 9, dtype=np.uint64) + np.uint64(100 * (table + 1))) | np.uint64(1)
+    """One key for each row of lattice points."""
+    doubled = np.rint(points * 2).astype(np.int64).view(np.uint64).reshape(len(points), -1)
+    factors = mix(np.arange(1, doubled.shape[1] + 1, dtype=np.uint64) + np.uint64(1000 * (table + 1))) | np.uint64(1)
     return mix((doubled * factors).sum(axis=-1, dtype=np.uint64) + np.uint64(table)).view(np.int64)
 
 
-def lattice_cells(vectors: np.ndarray, tables: int = TABLES, probed: int = PROBED, scale: float = SCALE) -> np.ndarray:
-    """For each unit vector, the cells it is filed under: its own and the ``probed`` next nearest of every table."""
+def lattice_cells(vectors: np.ndarray, tables: int, points: int = 1, probed: int = PROBED, scale: float = SCALE) -> np.ndarray:
+    """For each unit vector, the cells it is filed under: its own and the ``probed`` next nearest of every table.
+
+    A cell is made of ``points`` lattice points, each from eight dimensions of its own.
+    """
+    rows, size = vectors.shape
     cells = []
     for table in range(tables):
-        basis = np.linalg.qr(np.random.default_rng(table).standard_normal((vectors.shape[1], min(8, vectors.shape[1]))))[0]
-        flat = np.zeros((len(vectors), 8))
-        flat[:, :basis.shape[1]] = vectors @ basis * scale * np.sqrt(vectors.shape[1] / 64)
-        point = nearest_lattice_point(flat)
-        towards = (flat - point) @ _neighbours().T
+        basis = np.linalg.qr(np.random.default_rng(table).standard_normal((size, min(8 * points, size))))[0]
+        flat = np.zeros((rows, 8 * points))
+        flat[:, :basis.shape[1]] = vectors @ basis * scale * np.sqrt(size / 64)
+        point = nearest_lattice_point(flat.reshape(-1, 8))
+        towards = ((flat.reshape(-1, 8) - point) @ _neighbours().T).reshape(rows, -1)
+        point = point.reshape(rows, points, 8)
         near = np.argpartition(-towards, probed, axis=1)[:, :probed]
-        cells += [_cell(point, table), *(_cell(point + _neighbours()[near[:, k]], table) for k in range(probed))]
+        cells.append(_cell(point, table))
+        for step in near.T:
+            moved = point.copy()
+            moved[np.arange(rows), step // 240] += _neighbours()[step % 240]
+            cells.append(_cell(moved, table))
     return np.stack(cells, axis=1)
 
 
+def points_for(count: int) -> int:
+    """Lattice points in a cell, so that the number of cells keeps up with the number of vectors."""
+    return max(1, int(np.ceil(np.log(max(count, 1)) / np.log(CELLS))))
+
+
+@lru_cache(maxsize=64)
+def tables_for(size: int, points: int, similarity: float, recall: float = RECALL) -> int:
+    """Tables needed to find pairs of just this similarity, measured on random pairs of vectors of this size."""
+    draw = np.random.default_rng(1)
+    first, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.standard_normal((2, 2000, size)))
+    across = other - (other * first).sum(axis=1, keepdims=True) * first
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
+    second = similarity * first + np.sqrt(max(0.0, 1 - similarity ** 2)) * across
+    second /= np.linalg.norm(second, axis=1, keepdims=True)  # one-dimensional vectors have nothing across
+    tables = 1
+    while True:
+        left, right = (lattice_cells(x, tables, points) for x in (first, second))
+        if (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).mean() >= recall:
+            return tables
+        tables += 1
+
+
 def unit_vector(vector) -> np.ndarray | None:
     """The vector at length 1 in double precision; None if it is null, empty, zero or not finite throughout."""
     if vector is None:
@@ -128,10 +163,11 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, tile: in
     ``similarity`` or more.  ``component_id`` is the smallest vec_id reachable by
     links.  Null vectors, zero vectors, those with null or non-finite parts and those
     with a null label or id link with nothing, nor do vectors of different lengths.
-    Rows that repeat an id count once.  A crowded cell is compared in tiles of
+    Of rows that repeat an id, that with the smallest label, then vector, counts.  A crowded cell is compared in tiles of
     ``tile`` by ``tile`` vectors, spread over tasks.  Other columns are not read.
     """
     every = vectors.select("vec_id", "embedding", "label")
+    points = points_for(every.count())
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,9 +176,10 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, tile: in
                 rows = [k for k, u in enumerate(units) if u is not None and len(u) == size]
                 block = np.stack([units[k] for k in rows])
                 yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy(np.int64)[rows], "label": batch["label"].to_numpy(np.int64)[rows],
-                                    "size": size, "unit": [u.tobytes() for u in block], "cells": list(lattice_cells(block))})
+                                    "size": size, "unit": [u.tobytes() for u in block], "cells": list(lattice_cells(block, tables_for(size, points, similarity), points))})
 
-    units = materialize(every.where("vec_id is not null and label is not null and embedding is not null").dropDuplicates(["vec_id"])
+    units = materialize(every.where("vec_id is not null and label is not null and embedding is not null")
+                        .groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
                         .mapInPandas(prepare, "vec_id long, label long, size int, unit binary, cells array<long>"), "units")
     place = ["label", "size", "cell"]
     filed = units.select("vec_id", "label", "size", F.explode("cells").alias("cell"))

@@ -133,3 +133,28 @@ def test_empty_tables(spark, documents):
     assert line_dedup.drop_repeated_lines(none).count() == substring_dedup.drop_repeated_runs(none).count() == 0
     assert near_duplicates.near_duplicate_classes(none).count() == 0
     assert embedding_links.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_cells_stay_small_and_close_pairs_meet():
+    draw = np.random.default_rng(3)
+    met = {}
+    for count in (20_000, 100_000):
+        vectors = draw.standard_normal((count, 64))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        points = embedding_links.points_for(count)
+        tables = embedding_links.tables_for(64, points, 0.98)
+        sizes = np.unique(embedding_links.lattice_cells(vectors, tables, points), return_counts=True)[1].astype(float)
+        met[count] = (sizes * (sizes - 1)).sum() / count
+    assert met[20_000] < 5 and met[100_000] < 5  # comparisons for each vector
+    near = vectors[:2000] + 0.9 * 0.2 / 8 * draw.standard_normal((2000, 64))
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    close = (near * vectors[:2000]).sum(axis=1) >= 0.98
+    cells = [embedding_links.lattice_cells(x[:2000], tables, points)[close] for x in (vectors, near)]
+    assert close.sum() > 1000 and (cells[0][:, :, None] == cells[1][:, None, :]).any(axis=(1, 2)).mean() > 0.97
+
+
+def test_one_rule_picks_the_vector_of_a_repeated_id(spark):
+    rows = [(1, [1.0, 0.0], 2), (1, [0.0, 1.0], 1), (2, [0.0, 1.0], 1), (3, [1.0, 0.0], 2)]
+    for k in (1, 3):
+        got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(k))
+        assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
