@@ -39,18 +39,16 @@ def order_bucket(v: F.Column) -> F.Column:
 def exact_medians(train: DataFrame, features=FEATURES) -> DataFrame:
     """Median of the finite values of each feature (mean of the two middle ones); 0 if none.
 
-    Values are counted per (feature, value) with map-side combining.  Distinct
-    values fall into monotone magnitude buckets; running counts over each
-    feature's buckets locate the one or two buckets holding the middle ranks,
-    and only those buckets' values are ordered.  No task sorts a whole column.
+    Rows are counted per monotone magnitude bucket first.  Running counts over each
+    feature's buckets locate the one or two buckets holding the middle ranks, and only
+    the values of those buckets are shuffled and ordered.
     """
     spark = train.sparkSession
     long = train.select(_rows_of(list(features), finite_or_null).alias("e")).select(
         F.col("e.position").alias("position"), F.col("e.value").alias("value")
     )
-    values = long.where(F.col("value").isNotNull()).groupBy("position", "value").agg(F.count(F.lit(1)).alias("c"))
-    values = values.withColumn("k", order_bucket(F.col("value")))
-    buckets = values.groupBy("position", "k").agg(F.sum("c").alias("bc"))
+    long = long.where(F.col("value").isNotNull()).withColumn("k", order_bucket(F.col("value")))
+    buckets = long.groupBy("position", "k").agg(F.count(F.lit(1)).alias("bc"))
     upto = Window.partitionBy("position").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("position")
     cum = buckets.select(
@@ -61,7 +59,9 @@ def exact_medians(train: DataFrame, features=FEATURES) -> DataFrame:
     holding = cum.where(((F.col("lo") <= k1) & (k1 < F.col("hi"))) | ((F.col("lo") <= k2) & (k2 < F.col("hi")))).select(
         F.col("position").alias("_p"), F.col("k").alias("_k"), "lo", k1.alias("k1"), k2.alias("k2")
     )
-    inside = values.join(F.broadcast(holding), (F.col("position") == F.col("_p")) & (F.col("k") == F.col("_k")))
+    # At most two rows for each feature are broadcast.
+    inside = long.join(F.broadcast(holding), (F.col("position") == F.col("_p")) & (F.col("k") == F.col("_k"))).groupBy(
+        "position", "k", "value", "lo", "k1", "k2").agg(F.count(F.lit(1)).alias("c"))
     within = Window.partitionBy("position", "k").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("vhi", F.col("lo") + F.sum("c").over(within)).withColumn("vlo", F.col("vhi") - F.col("c"))
     middle = ranked.where(

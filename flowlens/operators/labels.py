@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import labels as L
 from flowlens.schema import BENIGN, IDENTITY, TARGET, TAXONOMY
+from flowlens.session import new_work_dir
 
 
 class UnmappedLabelsError(ValueError):
@@ -23,21 +24,19 @@ def binarize(flows: DataFrame, label_col: str = TARGET) -> DataFrame:
     return flows.withColumn("binary_label", L.binary_label(F.col(label_col)))
 
 
-def check_known_labels(flows: DataFrame, label_col: str = TARGET, max_listed: int = 50) -> None:
-    """Fail, naming them, if any label is null or outside the taxonomy.
+def fail_if_any(bad: DataFrame, problem: str) -> None:
+    """Fail if there are bad labels.  All of them are written to a table that the error names, with the first few."""
+    if not bad.isEmpty():
+        path = new_work_dir(bad.sparkSession, "bad_labels")
+        bad.distinct().write.mode("append").parquet(path)
+        listed = bad.sparkSession.read.parquet(path)
+        some = [repr(r[0]) for r in listed.orderBy(*listed.columns).limit(5).collect()]
+        raise UnmappedLabelsError(f"{listed.count()} {problem}, listed in {path}: {', '.join(some)} ...")
 
-    Only the label column is scanned and at most ``max_listed`` distinct bad
-    values reach the driver.
-    """
-    bad = (
-        flows.select(label_col)
-        .where(F.col(label_col).isNull() | ~L.known_label(F.col(label_col)))
-        .distinct()
-        .limit(max_listed)
-        .collect()
-    )
-    if bad:
-        raise UnmappedLabelsError(f"labels outside the taxonomy: {sorted(repr(r[0]) for r in bad)}")
+
+def check_known_labels(flows: DataFrame, label_col: str = TARGET) -> None:
+    """Fail if any label is null or outside the taxonomy."""
+    fail_if_any(flows.select(label_col).where(F.col(label_col).isNull() | ~L.known_label(F.col(label_col))), "labels outside the taxonomy")
 
 
 def map_label_taxonomy(flows: DataFrame, label_col: str = TARGET, check: bool = True) -> DataFrame:
@@ -118,20 +117,15 @@ FROM (SELECT DISTINCT label AS label_name FROM flow_records WHERE label IS NOT N
 """
 
 
-def encode_labels(flows: DataFrame, index: DataFrame, label_col: str = TARGET, keep=IDENTITY,
-                  max_listed: int = 50) -> tuple[DataFrame, DataFrame]:
+def encode_labels(flows: DataFrame, index: DataFrame, label_col: str = TARGET, keep=IDENTITY) -> tuple[DataFrame, DataFrame]:
     """Replace labels by their index ids.
 
     Returns the encoded rows (null labels left out) and a one-row report of the
-    null labels.  Labels absent from the index fail the job, listed by name.
+    null labels.  Labels absent from the index fail the job.
     """
     idx = index.select(F.col("label_name").alias("_l"), "label_idx")
     labelled = flows.where(F.col(label_col).isNotNull())
-    missing = (
-        labelled.select(label_col).distinct().join(idx, F.col(label_col) == F.col("_l"), "left_anti").limit(max_listed).collect()
-    )
-    if missing:
-        raise UnmappedLabelsError(f"labels missing from the index: {sorted(r[0] for r in missing)}")
+    fail_if_any(labelled.select(label_col).distinct().join(idx, F.col(label_col) == F.col("_l"), "left_anti"), "labels missing from the index")
     encoded = labelled.join(idx, F.col(label_col) == F.col("_l"), "inner").select(*keep, "label_idx")
     report = flows.agg(F.count_if(F.col(label_col).isNull()).alias("null_labels"))
     return encoded, report

@@ -126,29 +126,32 @@ DUPLICATE_PROFILE_SQL = (
 )
 
 
+HASH_BUCKETS = 4096
+
+
 def low_cardinality_columns(flows: DataFrame, k: int = 10, features=FEATURES, label_col: str = TARGET) -> DataFrame:
-    """The k columns with the fewest distinct non-missing values."""
-    spark = flows.sparkSession
-    values = (
-        flows.select(_rows_of(list(features), normalized).alias("e"))
-        .select(F.col("e.position").alias("position"), F.col("e.value").alias("v"))
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
-    per_feature = values.distinct().groupBy("position").agg(F.count(F.lit(1)).alias("n_distinct"))
-    per_label = flows.agg(F.count_distinct(label_col).alias("n_distinct")).select(
-        F.lit(len(features) + 1).alias("position"), "n_distinct"
-    )
-    names = spark.createDataFrame(
-        [(i + 1, c) for i, c in enumerate(list(features) + [label_col])], "position int, column string"
-    )
-    counts = names.join(per_feature.unionByName(per_label), "position", "left").select(
-        "column", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")
-    )
-    order = Window.orderBy(F.asc("n_distinct"), F.asc("column"))
-    return (
-        counts.select(F.row_number().over(order).cast("int").alias("rank"), "column", "n_distinct")
-        .where(F.col("rank") <= k)
-    )
+    """The k columns with the fewest distinct non-missing values.
+
+    The hash buckets that a column's values fill are never more than its distinct values,
+    and few enough to count for every column.  Only columns that can still be among the k
+    lowest have their distinct values counted one by one.
+    """
+    names = [*features, label_col]
+
+    def values(columns: list[str]) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("column"), (normalized(c) if c in features else F.col(c)).cast("string").alias("v")) for c in columns]
+        return flows.select(F.explode(F.array(*cells)).alias("e")).select("e.*").where((F.col("v").isNotNull()) & ((F.col("v") != "NaN") | (F.col("column") == label_col)))
+
+    buckets = values(names).select("column", F.pmod(F.xxhash64("v"), F.lit(HASH_BUCKETS)).alias("v")).distinct()
+    least = {c: 0 for c in names} | {r["column"]: r["count"] for r in buckets.groupBy("column").count().collect()}
+
+    def exact(columns: list[str]) -> dict[str, int]:
+        return {c: 0 for c in columns} | {r["column"]: r["count"] for r in values(columns).distinct().groupBy("column").count().collect()} if columns else {}
+
+    counts = exact(sorted(names, key=least.get)[:k])
+    counts |= exact([c for c in names if c not in counts and least[c] <= max(counts.values())])
+    ranked = sorted(counts.items(), key=lambda item: (item[1], item[0]))[:k]
+    return flows.sparkSession.createDataFrame([(r, c, n) for r, (c, n) in enumerate(ranked, 1)], "rank int, column string, n_distinct long")
 
 
 def _low_card_sql() -> str:

@@ -65,11 +65,9 @@ def number(text: Column) -> Column:
 
 
 def lookup(doc: Column, key: str) -> Column:
-    """A counting value of a top-level key, or of 'object.key' inside a nested object."""
-    if "." in key:
-        obj, inner = key.split(".", 1)
-        return number(F.try_element_at(parsed(F.try_element_at(doc, F.lit(obj))), F.lit(inner)))
-    return number(F.try_element_at(doc, F.lit(key)))
+    """A counting value of a top-level key of ``with_doc``'s document, or of 'object.key' inside a nested object."""
+    obj, inner = key.split(".", 1) if "." in key else ("top", key)
+    return number(F.try_element_at(doc[obj], F.lit(inner)))
 
 
 def fallback(doc: Column, keys: list[str], nested: bool = False) -> tuple[Column, Column]:
@@ -77,13 +75,16 @@ def fallback(doc: Column, keys: list[str], nested: bool = False) -> tuple[Column
     paths = list(keys)
     if nested:
         paths += [f"{o}.{k}" for o in NESTED_OBJECTS for k in keys]
-    value = F.coalesce(*[lookup(doc, p) for p in paths])
-    key = F.coalesce(*[F.when(lookup(doc, p).isNotNull(), F.lit(p)) for p in paths])
-    return value, key
+    values = F.array(*[F.struct(lookup(doc, p).alias("value"), F.lit(p).alias("key")) for p in paths])
+    first = F.get(F.filter(values, lambda v: v["value"].isNotNull()), F.lit(0))
+    return first["value"], first["key"]
 
 
 def with_doc(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("_doc", parsed(F.col("body")))
+    """Add ``_doc``: the body's ``top`` level and its nested objects as maps, each parsed once; null if unreadable."""
+    top = F.col("_top")
+    objects = [parsed(F.try_element_at(top, F.lit(o))).alias(o) for o in NESTED_OBJECTS]
+    return runs.withColumn("_top", parsed(F.col("body"))).withColumn("_doc", F.when(top.isNotNull(), F.struct(top.alias("top"), *objects))).drop("_top")
 
 
 def scan_run_metrics(runs: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def select_champion(runs: DataFrame, slot: str, candidates: list[str], exact_nam
 
 def _bundle() -> Column:
     """Where the run's model lies, if its document says so; runs known by their metrics alone have none."""
-    return F.try_element_at("_doc", F.lit("bundle")).alias("bundle")
+    return F.try_element_at("_doc.top", F.lit("bundle")).alias("bundle")
 
 
 def _registry_row(scored: DataFrame, slot: str, promoted_at: dt.datetime | None) -> DataFrame:
@@ -268,7 +269,8 @@ def model_leaderboard(runs: DataFrame) -> DataFrame:
     latest = latest_run_per_family(runs, [p for _, _, p in LEADERBOARD_ROWS]).where(F.col("run_name").isNotNull())
     picked = rows.join(latest.select("prefix", "run_name"), "prefix").join(
         runs.where(F.col("file_name") == METRICS_FILE).select("run_name", "body"), "run_name"
-    ).select("task", "family", "run_name", parsed(F.col("body")).alias("_doc"))
+    )
+    picked = with_doc(picked).select("task", "family", "run_name", "_doc")
     tuned = best_tuned_run(runs).select(F.lit("grouped").alias("task"), F.lit("mlp_tuned").alias("family"), "run_name", "_doc")
     both = picked.unionByName(tuned)
     doc = F.col("_doc")

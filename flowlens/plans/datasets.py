@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowlens.functions import labels as L
 from flowlens.functions.values import inf_to_null
 from flowlens.operators import profiling, sampling
-from flowlens.operators.labels import UnmappedLabelsError, check_known_labels
+from flowlens.operators.labels import check_known_labels, fail_if_any
 from flowlens.schema import BENIGN, FEATURES, IDENTITY, TARGET
 
 SPLIT_NAMES = ("train", "test", "full")
@@ -197,9 +197,7 @@ def load_dataset_split(spark: SparkSession, dataset_dir: str, split: str, target
     if split != "full":
         rows = rows.where(F.col("split") == split)
     index = F.broadcast(read_label_index(spark, dataset_dir).select(F.col("label_name").alias("_l"), "label_idx"))
-    unknown = rows.select(target).distinct().join(index, F.col(target) == F.col("_l"), "left_anti").limit(50).collect()
-    if unknown:
-        raise UnmappedLabelsError(f"labels missing from the index: {sorted(repr(r[0]) for r in unknown)}")
+    fail_if_any(rows.select(target).distinct().join(index, F.col(target) == F.col("_l"), "left_anti"), "labels missing from the index")
     return rows.join(index, F.col(target) == F.col("_l")).select(
         *IDENTITY, *[inf_to_null(c).alias(c) for c in features], F.col("label_idx").cast("int").alias("label_idx")
     )
