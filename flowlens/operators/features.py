@@ -16,24 +16,13 @@ from flowlens.operators.profiling import _rows_of
 from flowlens.schema import FEATURES
 
 
-MANTISSA_BUCKETS = 1024
+BUCKETS_PER_DOUBLING = 1024
 
 
 def order_bucket(v: F.Column) -> F.Column:
-    """A long that never decreases as the value grows: sign, binary exponent and top mantissa bits.
-
-    Zero maps to 0, positives above it and negatives below it.  The exponent
-    is corrected for rounding in ``log2`` so the key stays monotone.
-    """
-    a = F.abs(v)
-    e0 = F.floor(F.log2(a))
-    e = (
-        e0
-        + F.when(a >= F.pow(F.lit(2.0), e0 + 1), F.lit(1)).when(a < F.pow(F.lit(2.0), e0), F.lit(-1)).otherwise(F.lit(0))
-    )
-    m = F.least(F.greatest(F.floor((a / F.pow(F.lit(2.0), e) - 1) * MANTISSA_BUCKETS), F.lit(0)), F.lit(MANTISSA_BUCKETS - 1))
-    magnitude = (e + 1100) * MANTISSA_BUCKETS + m + 1
-    return (F.when(v == 0, F.lit(0)).when(v > 0, magnitude).otherwise(-magnitude)).cast("long")
+    """A long that never decreases as the value grows, from its sign and logarithm; zero maps to 0."""
+    magnitude = F.floor((F.log2(F.abs(v)) + 1100) * BUCKETS_PER_DOUBLING)  # the smallest double is 2 ** -1074
+    return F.when(v == 0, F.lit(0)).otherwise(magnitude * F.signum(v)).cast("long")
 
 
 def exact_medians(train: DataFrame, features=FEATURES) -> DataFrame:

@@ -126,30 +126,31 @@ DUPLICATE_PROFILE_SQL = (
 )
 
 
-HASH_BUCKETS = 4096
+HASH_BUCKETS = 1 << 15  # bits of the map kept for each column
 
 
 def low_cardinality_columns(flows: DataFrame, k: int = 10, features=FEATURES, label_col: str = TARGET) -> DataFrame:
     """The k columns with the fewest distinct non-missing values.
 
     The hash buckets that a column's values fill are never more than its distinct values,
-    and few enough to count for every column.  Only columns that can still be among the k
-    lowest have their distinct values counted one by one.
+    and one pass marks them for all columns in small bitmaps.  Only columns that can still
+    be among the k lowest have their distinct values counted one by one.
     """
     names = [*features, label_col]
-
-    def values(columns: list[str]) -> DataFrame:
-        cells = [F.struct(F.lit(c).alias("column"), (normalized(c) if c in features else F.col(c)).cast("string").alias("v")) for c in columns]
-        return flows.select(F.explode(F.array(*cells)).alias("e")).select("e.*").where((F.col("v").isNotNull()) & ((F.col("v") != "NaN") | (F.col("column") == label_col)))
-
-    buckets = values(names).select("column", F.pmod(F.xxhash64("v"), F.lit(HASH_BUCKETS)).alias("v")).distinct()
-    least = {c: 0 for c in names} | {r["column"]: r["count"] for r in buckets.groupBy("column").count().collect()}
+    value = {c: F.when(~F.isnan(c), normalized(c)) for c in features} | {label_col: F.col(label_col)}
+    bucket = {c: F.when(v.isNotNull(), F.pmod(F.xxhash64(v), F.lit(HASH_BUCKETS)) + 1) for c, v in value.items()}
+    least = flows.agg(*[F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(bucket[c]))).alias(c) for c in names]).first().asDict()
 
     def exact(columns: list[str]) -> dict[str, int]:
-        return {c: 0 for c in columns} | {r["column"]: r["count"] for r in values(columns).distinct().groupBy("column").count().collect()} if columns else {}
+        found = {label_col: flows.agg(F.count_distinct(label_col)).first()[0]} if label_col in columns else {}
+        if numbers := [F.struct(F.lit(c).alias("column"), value[c].alias("v")) for c in columns if c != label_col]:
+            cells = flows.select(F.explode(F.array(*numbers)).alias("e")).select("e.*").where("v is not null").distinct()
+            found |= {r["column"]: r["count"] for r in cells.groupBy("column").count().collect()}
+        return {c: found.get(c, 0) for c in columns}
 
     counts = exact(sorted(names, key=least.get)[:k])
-    counts |= exact([c for c in names if c not in counts and least[c] <= max(counts.values())])
+    others = [c for c in names if c not in counts and least[c] <= max(counts.values())]
+    counts |= exact(others) if others else {}
     ranked = sorted(counts.items(), key=lambda item: (item[1], item[0]))[:k]
     return flows.sparkSession.createDataFrame([(r, c, n) for r, (c, n) in enumerate(ranked, 1)], "rank int, column string, n_distinct long")
 
