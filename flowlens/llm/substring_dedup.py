@@ -44,31 +44,34 @@ def _in_chunks(rows: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
 
 
-def _texts(batches: Iterator[pd.DataFrame], window: int) -> Iterator[tuple[int, WindowHashes]]:
+def _texts(batches: Iterator[pd.DataFrame], window: int) -> Iterator[tuple[int, int, WindowHashes]]:
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
             words = raw_words(text)
             if len(words) >= window:
-                yield doc_id, WindowHashes(word_hashes(words))
+                yield doc_id, text_hash, WindowHashes(word_hashes(words))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, start) of each window of words that also starts in a document with a smaller id."""
+    """(doc_id, text_hash, start) of each window of words that also starts in a document with a smaller id.
+
+    The hash tells the texts of rows with equal ids apart.
+    """
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"a window needs at least {PERIOD} words")
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    docs = docs.select("doc_id", "text", F.hash("text").alias("text_hash")).where(F.col("doc_id").isNotNull())
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _in_chunks({"anchor": np.unique(runs.at(anchor_starts(runs.n, anchor), anchor)).view(np.int64)}
-                          for _, runs in _texts(batches, window))
+                          for _, _, runs in _texts(batches, window))
 
     counted = docs.mapInPandas(anchors, "anchor long").groupBy("anchor").count()
     shared = filter_of(counted.where("count > 1").select("anchor"))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def around() -> Iterator[dict[str, np.ndarray]]:
-            for doc_id, runs in _texts(batches, window):
+            for doc_id, text_hash, runs in _texts(batches, window):
                 starts = anchor_starts(runs.n, anchor)
                 hits = starts[maybe_in(shared.value, runs.at(starts, anchor))]
                 # A window that starts up to PERIOD - 1 words before an anchor holds all of it.
@@ -77,14 +80,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 np.add.at(edges, hits + 1, -1)
                 inside = np.flatnonzero(np.cumsum(edges)[:runs.n - window + 1])
                 if len(inside):
-                    yield {"run": runs.at(inside, window).view(np.int64), "doc_id": np.full(len(inside), doc_id, np.int64), "start": inside}
+                    yield {"run": runs.at(inside, window).view(np.int64), "doc_id": np.full(len(inside), doc_id, np.int64),
+                           "text_hash": np.full(len(inside), text_hash, np.int32), "start": inside.astype(np.int32)}
 
         return _in_chunks(around())
 
     # Computed once to find the first documents and once to compare with them: cheaper on disk than keeping all windows.
-    found = docs.mapInPandas(windows, "run long, doc_id long, start long")
+    found = docs.mapInPandas(windows, "run long, doc_id long, text_hash int, start int")
     first = found.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return found.join(first, "run").where("doc_id > first").select("doc_id", "start")
+    return found.join(first, "run").where("doc_id > first").select("doc_id", "text_hash", "start")
 
 
 def drop_repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -94,10 +98,11 @@ def drop_repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     text`` (the kept words, joined by one space), ``n_words`` and ``n_removed``, one
     row for each input row.  The document with the smallest id keeps a run, however
     often it repeats it.  A null or empty text has no words.  Rows with a null id are
-    returned whole and take no part; rows with equal ids count as one document.
-    Other columns are not read.
+    returned whole and take no part.  Rows with equal ids take no words from each
+    other, but each loses what smaller ids hold.  Other columns are not read.
     """
-    starts = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_set("start").alias("starts")).withColumnRenamed("doc_id", "of")
+    starts = repeated_windows(docs, window).groupBy(
+        F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.collect_set("start").alias("starts"))
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,7 +121,8 @@ def drop_repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 texts.append(b" ".join(words).decode("utf-8", "surrogatepass"))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": texts, "n_words": totals, "n_removed": removed})
 
-    rows = docs.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "starts")
+    rows = docs.select("doc_id", "text").join(
+        starts, (F.col("doc_id") == F.col("of")) & (F.hash("text") == F.col("of_text")), "left").select("doc_id", "text", "starts")
     return rows.mapInPandas(clean, "doc_id long, text string, n_words long, n_removed long")
 
 

@@ -158,3 +158,10 @@ def test_one_rule_picks_the_vector_of_a_repeated_id(spark):
     for k in (1, 3):
         got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(k))
         assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
+def test_rows_with_equal_ids_keep_their_own_words(documents, words):
+    shared, own = words(60), words(60)
+    rows = [(1, " ".join(shared)), (5, " ".join(shared)), (5, " ".join(own)), (5, " ".join(own))]
+    got = substring_dedup.drop_repeated_runs(documents(rows)).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0), (5, 0), (5, 0), (5, 60)]
