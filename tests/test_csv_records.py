@@ -1,7 +1,6 @@
 """CSV files read in small pieces against Python's csv module, on made-up records with odd text."""
 
 import csv
-import os
 import random
 
 import pytest
