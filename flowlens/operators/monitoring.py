@@ -157,54 +157,48 @@ FROM v, r
 """
 
 
-def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, block_size: int = 65536,
-                    carry: DataFrame | None = None) -> DataFrame:
+def _running_names(n_drift: int) -> list[str]:
+    return ["n", "a", *[f"s{i}" for i in range(1, n_drift + 1)], *[f"c{i}" for i in range(1, n_drift + 1)]]
+
+
+def _measured(valid: DataFrame, n_drift: int, block_size: int) -> DataFrame:
+    """What each event adds to the running values, with its block of sequence numbers."""
+    values = [feature_value(i) for i in range(1, n_drift + 1)]
+    return valid.select(
+        F.floor(F.col("seq") / F.lit(block_size)).cast("long").alias("block"), "seq", "prediction", "confidence",
+        F.lit(1).cast("long").alias("n"), is_alert(F.col("prediction")).cast("long").alias("a"),
+        *[F.coalesce(v, F.lit(0.0)).alias(f"s{i}") for i, v in enumerate(values, 1)],
+        *[v.isNotNull().cast("long").alias(f"c{i}") for i, v in enumerate(values, 1)])
+
+
+def running_in_blocks(valid: DataFrame, n_drift: int = 5, block_size: int = 65536) -> DataFrame:
+    """Counts and sums of each event and those before it in its own block: n, a (alerts), s1.. (sums), c1.. (counts)."""
+    upto = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _measured(valid, n_drift, block_size).select(
+        "block", "seq", "prediction", "confidence", *[F.sum(m).over(upto).alias(m) for m in _running_names(n_drift)])
+
+
+def after_earlier_blocks(running: DataFrame, totals: DataFrame, baseline: DataFrame, n_drift: int = 5) -> DataFrame:
+    """The monitor's rows from running values within blocks and each block's totals (``block, n, a, s1.., c1..``)."""
+    names = _running_names(n_drift)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("block").alias("_of"), *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_{m}") for m in names])
+    summed = running.join(offsets, F.col("block") == F.col("_of")).select(
+        "seq", "prediction", "confidence", *[(F.col(f"_{m}") + F.col(m)).alias(m) for m in names])
+    summed = with_single_row(summed, baseline.select(*[f"b{i}" for i in range(1, n_drift + 1)]))
+    rate = F.col("a").cast("double") / F.col("n")
+    drifts = [F.abs(F.try_divide(F.col(f"s{i}"), F.col(f"c{i}")) - F.col(f"b{i}")).alias(f"drift_{i}") for i in range(1, n_drift + 1)]
+    return summed.select(
+        "seq", F.col("n").cast("long").alias("n_events"), F.col("a").cast("long").alias("n_alerts"), rate.alias("alert_rate"), *drifts,
+        risk(F.col("prediction"), F.col("confidence"), rate).alias("risk"))
+
+
+def running_monitor(valid: DataFrame, baseline: DataFrame, n_drift: int = 5, block_size: int = 65536) -> DataFrame:
     """For each event, counts, alert rate, first drift scores and risk over all events up to it.
 
     Blocked prefix sums: totals per block of ``block_size`` sequence numbers
     are accumulated over the block table, then a window inside each block
-    adds the event's own running sums.  No step orders the whole log in one
-    task.  ``carry`` (one row of totals) adds the totals of events
-    that precede all of ``valid``, as a stream does across micro-batches.
+    adds the event's own running sums.  No step orders the whole log in one task.
     """
-    cols = [F.col("seq"), F.col("prediction"), F.col("confidence"),
-            F.floor(F.col("seq") / F.lit(block_size)).alias("_blk"),
-            is_alert(F.col("prediction")).cast("long").alias("_a")]
-    for i in range(1, n_drift + 1):
-        v = feature_value(i)
-        cols.append(F.coalesce(v, F.lit(0.0)).alias(f"_s{i}"))
-        cols.append(v.isNotNull().cast("long").alias(f"_c{i}"))
-    ev = valid.select(*cols)
-    measures = ["_a"] + [f"_s{i}" for i in range(1, n_drift + 1)] + [f"_c{i}" for i in range(1, n_drift + 1)]
-    blocks = ev.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(m).alias(m) for m in measures])
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        F.col("_blk").alias("_ob"),
-        *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_o{m}") for m in ["_n"] + measures],
-    )
-    if carry is not None:
-        carried = with_single_row(offsets, carry)
-        offsets = carried.select(
-            "_ob", *[(F.col(f"_o{m}") + F.coalesce(F.col(f"t{m}"), F.lit(0))).alias(f"_o{m}") for m in ["_n"] + measures]
-        )
-    joined = ev.join(offsets, F.col("_blk") == F.col("_ob"))
-    upto = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n_events = F.col("_o_n") + F.count(F.lit(1)).over(upto)
-    n_alerts = F.col("_o_a") + F.sum("_a").over(upto)
-    running = joined.select(
-        "seq", "prediction", "confidence",
-        n_events.alias("n_events"), n_alerts.alias("n_alerts"),
-        *[(F.col(f"_o_s{i}") + F.sum(f"_s{i}").over(upto)).alias(f"_rs{i}") for i in range(1, n_drift + 1)],
-        *[(F.col(f"_o_c{i}") + F.sum(f"_c{i}").over(upto)).alias(f"_rc{i}") for i in range(1, n_drift + 1)],
-    )
-    running = with_single_row(running, baseline.select(*[f"b{i}" for i in range(1, n_drift + 1)]))
-    rate = F.col("n_alerts").cast("double") / F.col("n_events")
-    drifts = [
-        F.abs(F.try_divide(F.col(f"_rs{i}"), F.col(f"_rc{i}")) - F.col(f"b{i}")).alias(f"drift_{i}")
-        for i in range(1, n_drift + 1)
-    ]
-    return running.select(
-        "seq", F.col("n_events").cast("long").alias("n_events"), F.col("n_alerts").cast("long").alias("n_alerts"),
-        rate.alias("alert_rate"), *drifts,
-        risk(F.col("prediction"), F.col("confidence"), rate).alias("risk"),
-    )
+    totals = _measured(valid, n_drift, block_size).groupBy("block").agg(*[F.sum(m).alias(m) for m in _running_names(n_drift)])
+    return after_earlier_blocks(running_in_blocks(valid, n_drift, block_size), totals, baseline, n_drift)

@@ -8,9 +8,8 @@ classes x buckets), their running offsets are joined back, and only a
 bucket's rows are sorted together.  A class that holds a third of the table
 is therefore split over all buckets.
 
-Per-class quotas come from class counts, which are bounded by the label
-vocabulary; they are collected and turned into literal lookups, so applying a
-quota is a projection, not a join.
+Per-class quotas come from class counts: one number per class, worked out on the
+driver and joined back as a small table, which Spark broadcasts while it is small.
 """
 
 from __future__ import annotations
@@ -18,15 +17,16 @@ from __future__ import annotations
 import math
 from itertools import chain
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.schema import IDENTITY
 
 DEFAULT_SEED = 42
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 64
-MAX_CLASSES = 100_000
 
 
 class QuotaError(ValueError):
@@ -76,11 +76,18 @@ def ranked(df: DataFrame, group_cols, key_cols=IDENTITY, seed: int = DEFAULT_SEE
 
 
 def class_counts(df: DataFrame, class_col: str) -> dict:
-    """Rows per class, collected; the class set is bounded by the vocabulary."""
-    rows = df.groupBy(class_col).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {class_col}")
-    return {r[0]: int(r[1]) for r in rows}
+    """Rows per class, collected: one number per class."""
+    return {r[0]: int(r[1]) for r in df.groupBy(class_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def below_quota(df: DataFrame, class_col: str, quotas: dict, name: str) -> DataFrame:
+    """Add ``name``: whether the row's rank is below its class's quota; classes without one have none."""
+    kind = df.schema[class_col].dataType
+    # From a pandas frame, Spark knows the table's size and can broadcast it.
+    rows = pd.DataFrame({"_class": pd.Series(list(quotas), dtype=object), "_quota": pd.Series(list(quotas.values()), dtype="int64")})
+    table = df.sparkSession.createDataFrame(rows, T.StructType().add("_class", kind).add("_quota", T.LongType()))
+    joined = df.join(table, F.col(class_col).eqNullSafe(F.col("_class")), "left")
+    return joined.withColumn(name, F.col("_rank") < F.coalesce("_quota", F.lit(0))).drop("_class", "_quota", "_rank")
 
 
 def literal_lookup(mapping: dict, key: Column, default=None) -> Column:
@@ -140,7 +147,7 @@ def draw_quota(df: DataFrame, class_col: str, quotas: dict, key_cols=IDENTITY, s
     if n_buckets is None and counts is not None:
         n_buckets = buckets_for(max(counts.values(), default=0))
     r = ranked(df, [class_col], key_cols, seed, purpose, n_buckets)
-    return r.where(F.col("_rank") < literal_lookup(quotas, F.col(class_col), 0)).drop("_rank")
+    return below_quota(r, class_col, quotas, "_drawn").where("_drawn").drop("_drawn")
 
 
 def balanced_sample(df: DataFrame, class_col: str, n: int, key_cols=IDENTITY, seed: int = DEFAULT_SEED,
@@ -194,10 +201,8 @@ def stratified_holdout(df: DataFrame, class_col: str, fraction: float | None = N
     if n_buckets is None:
         n_buckets = buckets_for(max(counts.values(), default=0))
     r = ranked(df, [class_col], key_cols, seed, purpose, n_buckets)
-    assigned = r.withColumn(
-        split_col,
-        F.when(F.col("_rank") < literal_lookup(keep, F.col(class_col), 0), F.lit(kept)).otherwise(F.lit(held)),
-    ).drop("_rank")
+    placed = below_quota(r, class_col, keep, "_kept")
+    assigned = placed.withColumn(split_col, F.when(F.col("_kept"), F.lit(kept)).otherwise(F.lit(held))).drop("_kept")
     return assigned, counts, keep
 
 
@@ -214,10 +219,8 @@ def stratified_three_way(df: DataFrame, class_col: str, test_fraction: float = 0
     if n_buckets is None:
         n_buckets = buckets_for(max(kept_counts.values(), default=0))
     r = ranked(first.where(F.col("_s1") == "train"), [class_col], key_cols, seed, "val", n_buckets)
-    second = r.withColumn(
-        split_col,
-        F.when(F.col("_rank") < literal_lookup(keep2, F.col(class_col), 0), F.lit("train")).otherwise(F.lit("val")),
-    ).drop("_rank", "_s1")
+    placed = below_quota(r.drop("_s1"), class_col, keep2, "_kept")
+    second = placed.withColumn(split_col, F.when(F.col("_kept"), F.lit("train")).otherwise(F.lit("val"))).drop("_kept")
     tests = first.where(F.col("_s1") == "test").withColumn(split_col, F.lit("test")).drop("_s1")
     return second.unionByName(tests)
 

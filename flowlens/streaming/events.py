@@ -1,19 +1,18 @@
 """Streaming monitor: the event log and the running monitor.
 
 A redelivered event is ignored whichever batch it arrives in: new events are looked up
-among the stored ones of their own block of sequence numbers.  The running monitor is kept in
-per-batch output folders: a batch appends its valid events to the event
-store, carries in the totals of all earlier events, and emits rows for every
-event from its smallest ``seq`` on.  The newest version of each event's row is
-the result, so late events re-emit only what they change and nothing is ever
-deleted.  A retried batch keeps what it had finished and writes the rest anew.
+among the stored ones of their own block of sequence numbers.  The running monitor is kept by
+block too: a batch appends its valid events to the event store and writes the running values of
+the blocks it touches anew, counted from the start of each block.  Readers take each block's newest
+version and add the totals of the blocks before it.  So a late event costs work for its own block
+only, and nothing is ever deleted.  A retried batch keeps what it had finished and writes the rest anew.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,15 +81,11 @@ def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame
 
     Per batch: the batch's valid events are stored partitioned by sequence
     block, with the batch's totals per block (event and alert counts, finite
-    sums and counts of every feature).  The carry-in for the batch's smallest
-    ``seq`` is the stored totals of earlier blocks plus the earlier events of
-    its own block; only events from that ``seq`` on are re-read and emitted.
-    Statuses come from the totals table alone.
+    sums and counts of every feature).  Only the events of those blocks are read
+    again.  Statuses come from the totals table alone.  Returns ``monitor_rows``.
     """
     store = os.path.join(work, "events")
     totals_root = os.path.join(work, "block_totals")
-    out = os.path.join(work, "monitor")
-    status = os.path.join(work, "status")
     base = baseline.persist()
     n_all = len(FEATURES)
     sums = [F.sum(c).alias(c) for c in _total_names(n_all)]
@@ -100,28 +95,24 @@ def monitor_events_stream(spark: SparkSession, landing: str, baseline: DataFrame
         spark_ = batch.sparkSession
         mine = write_new(batch.where(F.size("features") == n_features).select("*", _block(block_size)), store, batch_id, ["seq"], "block")
         own_totals = mine.groupBy("block").agg(*_total_aggs(n_all))
-        since = batch_id - batch_id % ROLL_UP
+        since = _roll_up_of(batch_id)
         if since == batch_id > 0:
             earlier = batches.read(spark_, totals_root, batch_id - ROLL_UP, batch_id - 1).drop("batch_id")
             own_totals = own_totals.unionByName(earlier).groupBy("block").agg(*sums)
         batches.write(own_totals, totals_root, batch_id)
+        touched = [r[0] for r in mine.select("block").distinct().collect()]  # a batch holds few blocks
+        stored = batches.read(spark_, store, last=batch_id, schema=stored_schema).where(F.col("block").isin(touched))
+        batches.write(monitoring.running_in_blocks(stored, block_size=block_size), os.path.join(work, "running"), batch_id, "block")
         totals = batches.read(spark_, totals_root, since, batch_id)
-        lo = mine.agg(F.min("seq")).first()[0]
-        if lo is None:
-            rows = monitoring.running_monitor(mine, base)
-        else:
-            lo_block = lo // block_size
-            stored = batches.read(spark_, store, last=batch_id, schema=stored_schema)
-            before = totals.where(F.col("block") < lo_block).agg(*sums)
-            same_block = stored.where((F.col("block") == lo_block) & (F.col("seq") < lo)).agg(*_total_aggs(n_all))
-            carry = before.unionByName(same_block).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _total_names(n_all)])
-            affected = stored.where((F.col("block") >= lo_block) & (F.col("seq") >= lo))
-            rows = monitoring.running_monitor(affected, base, carry=carry, block_size=block_size)
-        batches.write(rows, out, batch_id)
-        batches.write(_status_from_totals(totals.agg(*sums), base, n_all), status, batch_id)
+        batches.write(_status_from_totals(totals.agg(*sums), base, n_all), os.path.join(work, "status"), batch_id)
 
     run_batches(event_stream(spark, landing, max_files_per_trigger), process, checkpoint)
-    return latest_monitor_rows(spark, out)
+    return monitor_rows(spark, work, base)
+
+
+def _roll_up_of(batch_id: int) -> int:
+    """The batch whose totals hold those of all batches before it."""
+    return batch_id - batch_id % ROLL_UP
 
 
 def _total_names(n: int) -> list[str]:
@@ -154,11 +145,17 @@ def _status_from_totals(totals: DataFrame, baseline: DataFrame, n: int) -> DataF
     )
 
 
-def latest_monitor_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The newest emitted row of every event."""
-    rows = batches.read(spark, out)
-    newest = Window.partitionBy("seq").orderBy(F.desc("batch_id"))
-    return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+def monitor_rows(spark: SparkSession, work: str, baseline: DataFrame) -> DataFrame:
+    """The running monitor's row of every event stored so far."""
+    running_root = os.path.join(work, "running")
+    last = max(batches.finished(spark, running_root))
+    sums = ["n long", "a long", *[f"s{i} double" for i in range(1, 6)], *[f"c{i} long" for i in range(1, 6)]]
+    schema = T.StructType.fromDDL(f"seq long, prediction string, confidence double, {', '.join(sums)}, block long, batch_id long")
+    versions = batches.read(spark, running_root, last=last, schema=schema)
+    newest = versions.groupBy("block").agg(F.max("batch_id").alias("batch_id"))
+    totals = batches.read(spark, os.path.join(work, "block_totals"), _roll_up_of(last), last).groupBy("block").agg(
+        *[F.sum(f"t_{name}").alias(name) for name in (s.split()[0] for s in sums)])
+    return monitoring.after_earlier_blocks(versions.join(newest, ["block", "batch_id"]), totals, baseline)
 
 
 def latest_status(spark: SparkSession, work: str) -> DataFrame:

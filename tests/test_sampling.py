@@ -81,3 +81,11 @@ def test_key_positions_follow_file_then_line(spark):
 def test_bucket_count_grows_with_the_largest_class():
     assert sampling.buckets_for(10) == sampling.MIN_BUCKETS
     assert sampling.buckets_for(3_000_000_000) == 3000
+
+
+def test_quotas_of_very_many_classes(spark):
+    # Every class but one has a single row; half the table is benign.
+    df = spark.range(240_000).selectExpr("'f' as source_file", "id as line_no", "if(id < 120000, 'BENIGN', concat('attack', id)) as label")
+    sample, counts, quotas = sampling.proportional_downsample(df, "label", n_buckets=4)
+    assert len(counts) == len(quotas) == 120_001 and sample.count() == 240_000
+    assert sampling.draw_quota(df, "label", {"BENIGN": 7, "attack130000": 1}, n_buckets=4).count() == 8

@@ -75,6 +75,9 @@ def test_monitor_rolls_up_totals_and_takes_batches_without_valid_events(spark, m
     assert rows == [(1, 1, 1), (2, 2, 1), (4, 3, 1), (5, 4, 2), (7, 5, 3), (8, 6, 3)]
     status = events.latest_status(spark, os.path.join(work, "m")).first()
     assert (status["events"], status["alerts"]) == (6, 3)
+    # Each batch wrote the blocks of its own new events only: the late event 1 left those of 4 to 8 alone.
+    written = batches.read(spark, os.path.join(work, "m", "running")).select("batch_id", "block").distinct().collect()
+    assert sorted(map(tuple, written)) == [(1, 1), (1, 2), (2, 0), (3, 0), (3, 1)]
 
 
 def test_flow_replay_keeps_each_line_once(spark, data_dir):
