@@ -21,14 +21,15 @@ from flowlens.sources.tables import read_table
 # Together they hit every run of 13 or more words in which four of five match, wherever the others are.
 MASKS = ("1010001111", "111001101", "101110101", "1011111", "1001100111")
 SHORT_MASKS = ("1111", "10111", "11011", "11101")  # the same for items of 5 to 12 words
-SHORTEST_ITEM, SHORT_ITEM = 5, 13
+EXACT_MASKS = ("1", "11", "111", "1111")  # items of 1 to 4 words, too short for a replaced one
+SHORT_ITEM = 13
 MIN_OVERLAP = 13
 MIN_IDENTITY = 0.8
 BLOCK_WORDS = 400_000  # benchmark words compared in one pass over the documents
 FILTER_BITS = 22
 ROUNDING = 1e-9
 
-_OFFSETS = [np.flatnonzero([c == "1" for c in m]) for m in (*MASKS, *SHORT_MASKS)]
+_OFFSETS = [np.flatnonzero([c == "1" for c in m]) for m in (*MASKS, *SHORT_MASKS, *EXACT_MASKS)]
 _FACTORS = [mix(np.arange(1, len(o) + 1, dtype=np.uint64) * np.uint64(k + 3)) | np.uint64(1) for k, o in enumerate(_OFFSETS)]
 
 
@@ -44,6 +45,14 @@ def seed_hashes(words: np.ndarray, mask: int) -> np.ndarray:
     return mix(total)
 
 
+def masks_for(words: int) -> range:
+    """The masks that find an item of so many words."""
+    short, exact = len(MASKS), len(MASKS) + len(SHORT_MASKS)
+    if words <= len(EXACT_MASKS):
+        return range(exact + words - 1, exact + words) if words else range(0)
+    return range(short) if words >= SHORT_ITEM else range(short, exact)
+
+
 class _Items:
     """Seeds of a block of benchmark items, ordered for lookup."""
 
@@ -53,9 +62,7 @@ class _Items:
         self.masks: set[int] = set()
         keys, items, places = [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)]
         for k, words in enumerate(self.words):
-            if len(words) < SHORTEST_ITEM:
-                continue
-            for mask in range(len(MASKS)) if len(words) >= SHORT_ITEM else range(len(MASKS), len(_OFFSETS)):
+            for mask in masks_for(len(words)):
                 self.masks.add(mask)
                 found = seed_hashes(words, mask)
                 keys.append(found)
@@ -102,6 +109,8 @@ def _overlaps(items: _Items, text: str | None, min_overlap: int, min_identity: f
     words = plain_word_hashes(text)
     best: dict[int, tuple] = {}
     for item, begin in sorted(items.hits(words)):
+        if best.get(item, (0, 0, 0))[2] == len(items.words[item]):
+            continue  # found whole already, as short items are in many places
         first, length, matched = best_overlap(words, items.words[item], begin, min_identity)
         enough = min(min_overlap, int(np.ceil(min_identity * len(items.words[item]) - ROUNDING)))
         if matched >= enough and matched > best.get(item, (0, 0, 0))[2]:
@@ -116,8 +125,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_overlap:
     An overlap counts from ``min_overlap`` matching words, or from
     ``min_identity`` of an item shorter than that; ``min_identity`` of its words
     must match.  All overlaps are found from a ``min_identity`` of 0.8; below it,
-    those without a seed in common are missed.  Case and punctuation do not matter.  Items under five words are
-    too short to tell and are never found; nor are null or empty texts.  Repeated
+    those without a seed in common are missed.  Case and punctuation do not matter.  Items under five words
+    count where all their words stand in a row.  Null or empty texts are never found.  Repeated
     rows are compared one by one, null ids are kept, other columns are not read.
 
     The benchmark is the query side: it goes to every task in blocks of about

@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.text_quality import quality_of, train_quality
+from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 SLICES = 4096  # parts in which the key order of a source is summed
+LEAST_WEIGHT = 0.1  # of the poorest document in the draw; the best weighs 1 more
 
 
 def word_count(text: Column) -> Column:
@@ -23,15 +26,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def text_quality(text: Column) -> Column:
-    """0.1 to 1.1: the share of the text that is letters, digits, spaces or everyday punctuation, squared.
-
-    Decoration and markup residue push a text towards the end of the draw.
-    """
-    noise = F.length(F.regexp_replace(text, r"[^#$%&*|<>{}\[\]\\^~=_@]+", "")) / F.greatest(F.length(text), F.lit(1))
-    return F.coalesce((1 - F.least(noise * 4, F.lit(1.0))) ** 2, F.lit(0.0)) + 0.1
-
-
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """Add ``target`` to (source, source_size): the sizes' total shared out by weight.
 
@@ -62,16 +56,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     """How many words a mix takes from each document: ``doc_id, source, size, source_size, target, taken``.
 
     Reads ``doc_id``, ``source`` and ``text``; other columns are not read unless
-    ``quality`` (a positive weight) names them or ``carry`` lists them to be returned too.  ``taken`` is the document's size
+    ``quality`` (0 or more, 1 without it) names them or ``carry`` lists them to be returned too.  Documents of
+    higher quality tend to come first in the draw.  ``taken`` is the document's size
     times the epochs it appears in; the document at which the source's budget
     ends is taken up to there.  A null text has size 0 and is never taken; a null
-    source is a source; rows with equal ids are separate documents.  The draw depends on ``seed`` and the ids only.
+    source is a source; rows with equal ids are separate documents.  The draw depends on ``seed``, the ids and their
+    quality only.  Sizes and keys are written once, without the texts, for the sums and the draw to read.
     """
-    quality = text_quality(F.col("text")) if quality is None else quality
+    weight = F.coalesce(F.lit(1.0) if quality is None else quality, F.lit(0.0)) + LEAST_WEIGHT
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = (docs.select(*carry, "doc_id", "source", word_count(F.col("text")).alias("size"), quality.alias("quality"))
-             .withColumn("key", -F.log(uniform) / F.col("quality")).drop("quality")
-             .withColumn("slice", F.floor((1 - F.exp(-F.col("key") / 2)) * SLICES)))
+    sized = (docs.select(*carry, "doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("weight"))
+             .withColumn("key", -F.log(uniform) / F.col("weight")).drop("weight"))
+    sized = materialize(sized, "sizes").withColumn("slice", F.floor((1 - F.exp(-F.col("key") / 2)) * SLICES))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     totals = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, max_epochs)
     running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,5 +87,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
 
 
 def mixture(spark: SparkSession, root: str) -> DataFrame:
-    """Words taken from every document when sources are mixed 1 : 2 : 3 in turn."""
-    return mix_sources(read_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    """Words taken from every document when sources are mixed 1 : 2 : 3 in turn, good texts first."""
+    docs = read_table(spark, root, "documents")
+    quality = quality_of(F.col("text"), train_quality(docs, read_table(spark, root, "labels")))
+    return mix_sources(docs, quality=quality).select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -27,7 +27,7 @@ PRIOR_TEXTS = 10.0  # texts of the usual mix that each feature's evidence starts
 LEAST_TEXTS = 3  # training texts that a feature must occur in
 LEAST_EVIDENCE = 1.0  # log odds below which a feature is left out
 
-# Terms for groups of people; a term may be swapped with any other of its row.
+# Terms for groups of people in English, German, French and Spanish; a term may be swapped with any other of its row.
 IDENTITY_TERMS = [
     ["women", "men", "girls", "boys"],
     ["woman", "man", "girl", "boy"],
@@ -42,8 +42,40 @@ IDENTITY_TERMS = [
     ["immigrants", "refugees", "foreigners", "migrants", "citizens"],
     ["blind", "deaf", "disabled", "autistic"],
     ["old", "young", "elderly", "teenage"],
+
+    ["frauen", "männer"],
+    ["frau", "mann"],
+    ["schwule", "lesben", "bisexuelle", "heterosexuelle"],
+    ["muslime", "christen", "juden", "buddhisten", "atheisten"],
+    ["muslimisch", "christlich", "jüdisch", "buddhistisch"],
+    ["schwarze", "weiße", "asiaten", "araber"],
+    ["türken", "polen", "russen", "deutsche", "franzosen"],
+    ["ausländer", "flüchtlinge", "migranten", "einwanderer", "bürger"],
+    ["blinde", "gehörlose", "behinderte"],
+
+    ["femmes", "hommes"],
+    ["femme", "homme"],
+    ["elle", "il"],
+    ["homosexuels", "lesbiennes", "bisexuels", "hétérosexuels"],
+    ["musulmans", "chrétiens", "juifs", "bouddhistes", "athées"],
+    ["musulman", "chrétien", "juif", "bouddhiste", "athée"],
+    ["noirs", "blancs", "asiatiques", "arabes"],
+    ["turcs", "polonais", "russes", "allemands", "français"],
+    ["étrangers", "réfugiés", "immigrés", "citoyens"],
+    ["aveugles", "sourds", "handicapés"],
+
+    ["mujeres", "hombres"],
+    ["mujer", "hombre"],
+    ["ella", "él"],
+    ["homosexuales", "lesbianas", "bisexuales", "heterosexuales"],
+    ["musulmanes", "cristianos", "judíos", "budistas", "ateos"],
+    ["musulmán", "cristiano", "judío", "budista", "ateo"],
+    ["negros", "blancos", "asiáticos", "árabes"],
+    ["turcos", "polacos", "rusos", "alemanes", "franceses"],
+    ["extranjeros", "refugiados", "inmigrantes", "ciudadanos"],
+    ["ciegos", "sordos", "discapacitados"],
 ]
-_ROW_OF = {term: row for row in IDENTITY_TERMS for term in row}
+_ROW_OF = {term: row for row in reversed(IDENTITY_TERMS) for term in row}  # a term of two languages belongs to the first
 
 
 @dataclass

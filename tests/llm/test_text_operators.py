@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from flowlens.llm import decontamination, html_text, license_scan, mixing, toxicity, warc
+from flowlens.llm import decontamination, html_text, license_scan, mixing, text_quality, toxicity, warc
 from flowlens.llm.license_texts import LICENSE_TEXTS
 from flowlens.sources.tables import read_table
 from flowlens.llm.words import plain_word_hashes, plain_words
@@ -23,7 +23,8 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, documents, w
             (6, ", ".join(words(3) + short)), (7, " ".join(item[:9] + words(40))), (None, " ".join(item)), (8, "the the the")]
     for block_words in (decontamination.BLOCK_WORDS, 10):
         got = decontamination.find_benchmark_passages(documents(rows), benchmark, block_words=block_words).collect()
-        assert {(r["doc_id"], r["item_id"], r["first_word"], r["matched"]) for r in got} == {(1, 1, 50, 30), (2, 1, 9, 27), (6, 2, 3, 6), (None, 1, 0, 30)}
+        assert {(r["doc_id"], r["item_id"], r["first_word"], r["matched"]) for r in got} == {
+            (1, 1, 50, 30), (2, 1, 9, 27), (6, 2, 3, 6), (None, 1, 0, 30), (8, 4, 0, 1)}
 
 
 @pytest.mark.parametrize("size,replaced", [(5, 1), (8, 1), (12, 2), (15, 1), (15, 2), (15, 3), (20, 3)])
@@ -36,6 +37,15 @@ def test_replaced_words_hide_no_item_wherever_they_are(words, size, replaced):
         assert matched == size - replaced and 8 <= first and first + length <= 8 + size
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4])
+def test_items_of_a_few_words_are_found_whole_only(words, size):
+    item, around = words(size), words(8)
+    items = decontamination._Items([(1, " ".join(item)), (2, "")])
+    find = lambda text: decontamination._overlaps(items, " ".join(text), decontamination.MIN_OVERLAP, decontamination.MIN_IDENTITY)
+    assert find(around + item + around + item) == [(1, 8, size, size)]
+    assert find(around + item[:-1] + ["new"] + around) == [] == find([])
+
+
 def test_licences_match_in_any_layout(spark, documents):
     mit = LICENSE_TEXTS["MIT"][0]
     loose = "Copyright (c) 2020 A. Person\n\n" + mit.upper().replace(" ", "  ").replace("LICENSE", "licence")
@@ -99,6 +109,17 @@ def test_toxicity_learns_insults_and_not_groups(spark, documents, words):
     assert gap[1] < gap[0]
 
 
+@pytest.mark.parametrize("named,other", [("muslims", "christians"), ("muslime", "christen"), ("musulmans", "chrétiens"), ("musulmanes", "cristianos")])
+def test_neutral_mentions_score_alike_in_each_language(words, named, other):
+    # Made-up sentences: "grobian" marks the toxic ones, and most of them name one group too.
+    texts = [(i, " ".join(words(20)) + (" grobian" if i % 4 == 0 else "") + (f" {named}" if i % 4 == 0 and i % 3 else "")) for i in range(600)]
+    gaps = []
+    for fairness in (0.0, 20.0):
+        scorer = toxicity._Scorer(toxicity.fit(*_encoded(texts), fairness=fairness))
+        gaps.append(scorer.log_odds(named) - scorer.log_odds(other))
+    assert gaps[1] < gaps[0] / 2 and scorer.log_odds(named) < 0 < scorer.log_odds("grobian")
+
+
 def _encoded(texts):
     bags = [set(toxicity.plain_words(t)) for _, t in texts]
     swapped = [toxicity.swap_identities(b, k) for k, b in enumerate(bags)]
@@ -125,6 +146,29 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 1 for s in sizes)
 
 
+def test_quality_is_learned_and_favoured(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = text_quality.train_quality(docs, labels.where("doc_id % 3 != 0"))
+    scored = docs.join(labels.where("doc_id % 3 = 0"), "doc_id").select("quality", text_quality.quality_of(docs["text"], model).alias("score"))
+    assert np.mean([(r["score"] > 0.5) == r["quality"] for r in scored.collect()]) > 0.95
+    taken = mixing.mixture(spark, root).where("target < source_size").join(labels, "doc_id").groupBy("quality").agg({"taken": "sum", "size": "sum"})
+    share = {r["quality"]: r["sum(taken)"] / r["sum(size)"] for r in taken.collect()}
+    assert share[1] > 1.5 * share[0]
+
+
+def test_look_of_odd_texts(spark, documents):
+    assert text_quality.look(None).tolist() == text_quality.look("").tolist() == [0] * 7
+    assert text_quality.look("AB c1\t.# ").tolist() == pytest.approx([2 / 9, 1 / 9, 1 / 9, 3 / 9, 1 / 9, 1 / 9, 2 / 20])
+    long = "ab " * 500_000
+    assert text_quality.look(long).tolist() == pytest.approx([0, 2 / 3, 0, 1 / 3, 0, 0, 2 / 20])
+    assert text_quality.look("\ud800 \U0001F600").tolist()[:2] == [0, 0]
+    one_kind = spark.createDataFrame([(1, 1), (None, 0), (7, 0), (2, None)], "doc_id long, quality int")
+    docs = documents([(1, "x"), (2, None), (2, ""), (None, "y")])
+    scores = docs.select(text_quality.quality_of(docs["text"], text_quality.train_quality(docs, one_kind))).collect()
+    assert [r[0] for r in scores] == [0.5] * 4
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, words, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = documents([(i, " ".join(words(60))) for i in range(30)] + [(50, None), (None, "x")])
@@ -151,9 +195,10 @@ def test_copies_and_leaks_go_row_by_row(spark, documents, words, tmp_path):
     assert Counter((r["doc_id"], r["text"]) for r in clean.collect()) == Counter([(1, a), (2, a), (3, c), (3, c), (None, a), (4, None)])
 
 
-def test_mix_holds_the_texts(spark, documents):
+def test_mix_holds_the_texts(spark, documents, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     rows = [(i, f"w{i} " * 10) for i in range(5)] + [(1, "other words"), (None, "x"), (9, None)]
-    got = corpus_pipeline.weigh_sources(spark, documents(rows), "")
+    got = corpus_pipeline.weigh_sources(spark, documents(rows), str(tmp_path))
     assert {"text", "lang", "source", "keys", "size", "taken"} <= set(got.columns)
     assert Counter((r["doc_id"], r["text"]) for r in got.where("taken > 0").collect()) == Counter(rows[:-1]) and got.count() == 7
 
