@@ -6,21 +6,24 @@ and read back before the next stage.  All keep the columns of ``documents``; the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.decontamination import find_benchmark_passages
 from flowlens.llm.line_dedup import drop_repeated_lines
 from flowlens.llm.mixing import mix_sources
 from flowlens.llm.near_duplicates import near_duplicate_classes
+from flowlens.llm.text_quality import quality_of, train_quality
 from flowlens.llm.toxicity import toxicity_of, train_toxicity
 from flowlens.session import materialize
 from flowlens.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame, *order: Column) -> DataFrame:
-    """Each document as ``doc``, with a ``row`` number of its own that rises in the given order; ids may repeat or be null."""
-    docs = docs.orderBy(*order) if order else docs
+LEAST_LEAK = 5  # words; fewer occur in clean texts too
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, with a ``row`` number of its own; ids may repeat or be null."""
     return materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
 
 
@@ -37,33 +40,38 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Texts without the lines that ten or more documents share; ``n_chars`` follows the text."""
+    """Texts without the lines that ten or more documents share; ``n_chars`` follows the text.
+
+    A null text becomes an empty one, like that of a document all of whose lines go.
+    """
     cleaned = drop_repeated_lines(docs).drop("line_counts")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each near-duplicate class: that with the smallest id, or any with a null id if there is no other."""
-    rows = _numbered(docs, F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
-    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row"))
-    return rows.join(copies, "row", "left_anti").select("doc.*")
+    rows = _numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"), "row")
+    kept = classes.join(rows.select("row", order.alias("order")), "row").groupBy("class_id").agg(F.min("order")["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages of five words or more; those with a null or empty text stay."""
     rows = _numbered(docs)
     leaks = find_benchmark_passages(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, root, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
+    return rows.join(leaks.where(F.col("words") >= LEAST_LEAK).select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents in the mix, with all their columns and the words ``taken`` from each.
+    """The documents in the mix, good texts first, with all their columns and the words ``taken`` from each.
 
     A document of which more words are taken than its ``size`` is repeated.
     """
     rows = _numbered(docs)
-    mix = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), carry=("row",)).where("taken > 0")
+    quality = quality_of(F.col("text"), train_quality(docs, read_table(spark, root, "labels")))
+    mix = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), quality=quality, carry=("row",)).where("taken > 0")
     added = mix.select("row", "size", "source_size", "target", "taken")
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added.columns[1:]]
     return rows.join(added, "row").select(*kept, *added.columns[1:])
