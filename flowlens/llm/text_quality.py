@@ -11,16 +11,13 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.session import materialize
-
 MAX_TRAINING_ROWS = 20_000  # labelled rows used to fit, drawn by a hash of their id
 CAPITAL, LETTER, DIGIT, SPACE, PAUSE, SYMBOL = range(6)
 PAUSES = ".,;:?!'\"-()¿¡«»…"
+RIDGE, STEPS = 1e-4, 30
 LONGEST_WORD = 20  # mean characters per word that count as the highest
 _PIECE = 1 << 20  # characters looked at together; bounds memory for very long texts
 
@@ -59,6 +56,23 @@ def look(text: str | None) -> np.ndarray:
     return np.append(counts / len(text), min(length / LONGEST_WORD, 1.0))
 
 
+def _fit(looks: np.ndarray, good: np.ndarray) -> QualityModel:
+    """Logistic regression by Newton's method."""
+    rows = np.column_stack([looks, np.ones(len(looks)), good])
+    rows = rows[np.lexsort(rows.T)]  # the same rows in any order give the same model
+    x, good = rows[:, :-1], rows[:, -1]
+    w = np.zeros(x.shape[1])
+    for _ in range(STEPS):
+        p = _sigmoid(x @ w)
+        slope = x.T @ (p - good) / len(x) + RIDGE * w
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + RIDGE * np.eye(len(w)), slope)
+    return QualityModel(w[:-1], float(w[-1]))
+
+
+def _sigmoid(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
     """Fit on the texts of at most ``max_rows`` of the labels (``doc_id, quality``), drawn by a hash of the id.
 
@@ -74,12 +88,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
 
     seen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(  # max_rows bounds what is broadcast
         F.col("quality").cast("double").alias("label"), looks("text").alias("look"))
-    # In one partition and in order, so that the same rows give the same model to the last digit.
-    rows = materialize(seen.repartition(1).sortWithinPartitions("label", "look"), "quality")
-    if rows.select("label").distinct().count() < 2:
+    rows = seen.toPandas()
+    good = rows["label"].to_numpy(float)
+    if len(np.unique(good)) < 2:
         return QualityModel(np.zeros(SYMBOL + 2), 0.0)
-    fitted = LogisticRegression(regParam=1e-3, maxIter=50).fit(rows.select("label", array_to_vector("look").alias("features")))
-    return QualityModel(fitted.coefficients.toArray(), float(fitted.intercept))
+    return _fit(np.stack(rows["look"].to_numpy()), good)
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:
@@ -89,6 +102,6 @@ def quality_of(text: Column, model: QualityModel) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         odds = np.array([look(t) @ weights for t in texts], float) + bias
-        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        return pd.Series(_sigmoid(odds))
 
     return score(text)
