@@ -89,3 +89,21 @@ def test_quotas_of_very_many_classes(spark):
     sample, counts, quotas = sampling.proportional_downsample(df, "label", n_buckets=4)
     assert len(counts) == len(quotas) == 120_001 and sample.count() == 240_000
     assert sampling.draw_quota(df, "label", {"BENIGN": 7, "attack130000": 1}, n_buckets=4).count() == 8
+
+
+def test_quota_takes_the_first_ranks_without_moving_rows(spark, capsys):
+    df = _frame(spark, {"x": 500, "y": 37, "z": 1})
+    quotas = {"x": 123, "y": 40, "z": 0}
+    drawn = sampling.draw_quota(df, "label", quotas, purpose="test")
+    ranks = sampling.ranked(df, ["label"], purpose="test").collect()
+    assert {(r["source_file"], r["line_no"], r["label"]) for r in drawn.collect()} == {
+        (r["source_file"], r["line_no"], r["label"]) for r in ranks if r["_rank"] < quotas[r["label"]]}
+    drawn.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_quota_is_exact_among_equal_keys(spark):
+    df = spark.createDataFrame([("f", None, c) for c in "xxxxxyyy"], "source_file string, line_no long, label string")
+    drawn = sampling.draw_quota(df, "label", {"x": 2, "y": 3})
+    assert {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()} == {"x": 2, "y": 3}
