@@ -107,3 +107,9 @@ def test_quota_is_exact_among_equal_keys(spark):
     df = spark.createDataFrame([("f", None, c) for c in "xxxxxyyy"], "source_file string, line_no long, label string")
     drawn = sampling.draw_quota(df, "label", {"x": 2, "y": 3})
     assert {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()} == {"x": 2, "y": 3}
+
+
+def test_shuffled_rows_are_written_in_their_order(spark, tmp_path):
+    sampling.seeded_shuffle(_frame(spark, {"x": 500, "y": 37})).write.parquet(str(tmp_path / "rows"))
+    files = sorted((tmp_path / "rows").glob("*.parquet"))
+    assert [r["position"] for f in files for r in spark.read.parquet(str(f)).collect()] == list(range(537))
