@@ -95,3 +95,18 @@ def test_promotion_of_trained_runs_needs_every_bundle(spark, data_dir, monkeypat
     with pytest.raises(training.BundleError):
         models.retrain_and_promote(spark, root, slots)
     assert registry.current_registry(spark, registry_path).orderBy("slot").collect() == view
+
+
+def test_each_row_is_scored_once(spark, grouped, monkeypatch):
+    rows, classes = grouped
+    scored, predict = spark.sparkContext.accumulator(0), training.predict
+
+    @F.udf("string")
+    def counted(name):
+        scored.add(1)
+        return name
+
+    monkeypatch.setattr(training, "predict", lambda *given: predict(*given).withColumn("predicted", counted("predicted")))
+    training.train_and_record(spark, rows, training.logistic_regression(max_iter=3), "multiclass", "multiclass_v1", "final_label",
+                              classes, tempfile.mkdtemp(prefix="runs-"), "logistic_regression_multiclass")
+    assert scored.value == rows.count()
