@@ -110,3 +110,19 @@ def test_each_row_is_scored_once(spark, grouped, monkeypatch):
     training.train_and_record(spark, rows, training.logistic_regression(max_iter=3), "multiclass", "multiclass_v1", "final_label",
                               classes, tempfile.mkdtemp(prefix="runs-"), "logistic_regression_multiclass")
     assert scored.value == rows.count()
+
+
+def test_forest_depends_on_rows_not_on_their_layout(spark, grouped, tmp_path, monkeypatch):
+    rows, classes = grouped
+    monkeypatch.setattr(training, "TREES_PER_GROUP", 4)
+    spec = training.random_forest(num_trees=10, max_depth=6)
+    train = rows.where(F.col("split") == "train")
+    models_ = [training.fit_model(t, spec, "final_label", classes)[0] for t in (train.repartition(7), train.repartition(2, "rate"))]
+    forests = [m.stages[-1] for m in models_]
+    assert [t.toDebugString.split("\n", 1)[1] for t in forests[0].trees] == [t.toDebugString.split("\n", 1)[1] for t in forests[1].trees]
+    assert forests[0].getNumTrees == 10 and len({t.toDebugString.split("\n", 1)[1] for t in forests[0].trees}) == 10
+    models_[0].write().save(str(tmp_path / "model"))
+    again = training.PipelineModel.load(str(tmp_path / "model"))
+    votes = [[r["probability"] for r in m.transform(train).orderBy("source_file", "line_no").select("probability").collect()]
+             for m in (models_[0], again)]
+    assert votes[0] == votes[1]
