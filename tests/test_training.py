@@ -97,6 +97,19 @@ def test_promotion_of_trained_runs_needs_every_bundle(spark, data_dir, monkeypat
     assert registry.current_registry(spark, registry_path).orderBy("slot").collect() == view
 
 
+def test_families_of_a_task_share_its_rows_and_preprocessing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(models, "spec_for", lambda family, task: training.logistic_regression(max_iter=5) if family == "logistic_regression"
+                        else training.random_forest(num_trees=3, max_depth=4))
+    for name in ("_RUNS", "_ROWS"):
+        monkeypatch.setattr(models, name, {})
+    calls, task_data, medians = [], models.task_data, training.feats.exact_medians
+    monkeypatch.setattr(models, "task_data", lambda *given: calls.append("rows") or task_data(*given))
+    monkeypatch.setattr(training.feats, "exact_medians", lambda *given: calls.append("medians") or medians(*given))
+    for family in ("logistic_regression", "random_forest"):
+        assert models.trained_run(spark, os.path.join(data_dir, "sf0.001"), family, "multiclass").scores.count() == 3
+    assert calls == ["rows", "medians"]
+
+
 def test_each_row_is_scored_once(spark, grouped, monkeypatch):
     rows, classes = grouped
     scored, predict = spark.sparkContext.accumulator(0), training.predict
